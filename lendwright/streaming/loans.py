@@ -1,0 +1,55 @@
+"""Streams of raw loan files."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from lendwright.operators.cleaning import clean_loans
+from lendwright.operators.scorecard import build_scorecard, segment_totals
+from lendwright.operators.scoring import with_scores
+from lendwright.plans import outputs
+from lendwright.plans.outputs import Outputs
+from lendwright.plans.portfolio import open_portfolio
+from lendwright.sources.loan_file import STANDARD_HEADER, stream_loan_files
+from lendwright.streaming.runner import append_to, republish
+
+_HEADER_LINE = ",".join(STANDARD_HEADER)
+
+
+def _arriving_loans(spark: SparkSession, landing_dir: str, header: str) -> DataFrame:
+    return clean_loans(stream_loan_files(spark, landing_dir, header.split(",")))
+
+
+def follow_loan_files(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    header: str = _HEADER_LINE,
+) -> StreamingQuery:
+    """Clean loan CSVs as they land, and append them to the stored loan table exactly once."""
+    loans = _arriving_loans(spark, landing_dir, header)
+    return append_to(loans, Outputs(spark, output_dir), outputs.LOANS, interval)
+
+
+def follow_scorecard(
+    spark: SparkSession,
+    landing_dir: str,
+    data_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    header: str = _HEADER_LINE,
+) -> StreamingQuery:
+    """Keep the scorecard of all loan CSVs landed so far, scored with the portfolio's live model.
+
+    The state is one row of totals per segment. Every batch decides all actions afresh, because
+    the loss threshold moves even for segments that the batch did not touch.
+    """
+    portfolio = open_portfolio(spark, data_dir)
+    scored = with_scores(_arriving_loans(spark, landing_dir, header), portfolio.model)
+    report = partial(build_scorecard, policy=portfolio.policy)
+    out = Outputs(spark, output_dir)
+    return republish(segment_totals(scored), report, out, outputs.SCORECARD, interval)

@@ -1,0 +1,75 @@
+"""Streams of reissued loan records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lendwright.operators import alerts
+from lendwright.operators.updates import start_tracking, usable_updates
+from lendwright.plans.outputs import Outputs
+from lendwright.plans.portfolio import open_portfolio
+from lendwright.plans.updates import UPDATED_LOANS, updated_loans_table
+from lendwright.schemas import LOAN_VALUES
+from lendwright.sources.feeds import stream_loan_updates
+from lendwright.sources.merged_table import MergedTable
+from lendwright.sources.scratch import materialized
+from lendwright.streaming.runner import for_each_batch, large_state
+
+DEFAULT_ALERTS = "default_alerts"
+
+
+def _alerts_table(out: Outputs) -> MergedTable:
+    return MergedTable(out.spark, out.table(DEFAULT_ALERTS), alerts.latest_alerts)
+
+
+def follow_loan_updates(
+    spark: SparkSession,
+    landing_dir: str,
+    data_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Merge updates into a stored copy of the book as they land; late ones never beat newer ones.
+
+    The stream keeps no state: the table itself knows which update each loan holds.
+    """
+    out = Outputs(spark, output_dir)
+    table = updated_loans_table(out)
+    table.create_if_absent(start_tracking(open_portfolio(spark, data_dir).loans()))
+    usable = usable_updates(stream_loan_updates(spark, landing_dir))
+    return for_each_batch(usable, "append", table.merge, out, UPDATED_LOANS, interval)
+
+
+def updated_loans(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The book with all updates merged so far, and the update that each loan holds."""
+    loans = updated_loans_table(Outputs(spark, output_dir)).read()
+    return loans.select("loan_id", *LOAN_VALUES, "last_update_id", "as_of_date")
+
+
+def follow_defaults(
+    spark: SparkSession,
+    landing_dir: str,
+    data_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep one alert per newly defaulted loan, with the probability the model had given it."""
+    out = Outputs(spark, output_dir)
+    table, book = _alerts_table(out), open_portfolio(spark, data_dir).scored_loans()
+
+    def update_alerts(batch: DataFrame) -> None:
+        with materialized(batch) as changed:
+            raised = alerts.new_defaults(changed, book)
+            if not table.create_if_absent(raised):
+                table.merge(raised)
+
+    reports = alerts.default_reports(usable_updates(stream_loan_updates(spark, landing_dir)))
+    with large_state(spark):
+        return for_each_batch(reports, "update", update_alerts, out, DEFAULT_ALERTS, interval)
+
+
+def default_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts raised so far. A cured loan keeps its row, with ``still_default`` false."""
+    return _alerts_table(Outputs(spark, output_dir)).read().drop("updates_seen")
