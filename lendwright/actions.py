@@ -17,7 +17,7 @@ MAX_COLLECTED_ROWS = 200_000
 
 def collect_bounded(frame: DataFrame, subject: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Fetch a model-sized result whole, or fail rather than exhaust memory or cut it short."""
-    rows = frame.repartition(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise JobError(f"more than {limit:,} {subject}; check the input for corrupt codes")
     return rows

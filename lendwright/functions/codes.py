@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendwright.functions.text import strip
-from lendwright.schemas import CURRENT, DEFAULTED, PAID, UNKNOWN_CODE
+from lendwright.schemas import CURRENT, DEFAULTED, PAID
 
 # Words that mark a status wherever they stand in it, so 'UNPAID' counts as paid. Defaults win.
 DEFAULT_WORDS = ("CHGOFF", "DEFAULT")
@@ -16,16 +16,14 @@ PAID_WORDS = ("P I F", "PIF", "PAID")
 def parse_sector(industry_code: Column) -> Column:
     """The two leading characters of an industry code such as ``'722511.0'``.
 
-    A code that starts with 0, or has fewer than two characters before a point, gives 'Unknown'.
+    A code that starts with 0, or has fewer than two characters before a point, gives null.
     """
-    sector = F.regexp_substr(strip(industry_code), F.lit(r"\A[^0.][^.]"))
-    return F.coalesce(sector, F.lit(UNKNOWN_CODE))
+    return F.regexp_substr(strip(industry_code), F.lit(r"\A[^0.][^.]"))
 
 
 def parse_state(text: Column) -> Column:
-    """An upper-cased two-character state, or 'Unknown'."""
-    state = F.regexp_substr(F.upper(strip(text)), F.lit(r"(?s)\A..\z"))
-    return F.coalesce(state, F.lit(UNKNOWN_CODE))
+    """The trimmed, upper-cased state; null unless that is two characters long."""
+    return F.regexp_substr(F.upper(strip(text)), F.lit(r"(?s)\A..\z"))
 
 
 def parse_status(text: Column) -> Column:

@@ -30,6 +30,8 @@ MONTHS = (
     "december",
 )
 _MONTH_NUMBERS = {name[:3]: str(number) for number, name in enumerate(MONTHS, start=1)}
+_SHORT_NAMES = "|".join(_MONTH_NUMBERS)
+_NAME_ENDINGS = "|".join(f"(?<={name[:3]}){name[3:]}" for name in MONTHS)
 
 # Years from 1678 to 2261. Others, such as 9999, are placeholders and not dates.
 _PLAUSIBLE_YEAR = r"167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01]"
@@ -42,8 +44,8 @@ _FIELDS = {
     "yy_or_yyyy": ("year", r"(\d{4}|\d\d)"),
     "m": ("month", r"(1[0-2]|0?[1-9])"),
     "mm": ("month", r"(\d\d)"),
-    "mon": ("month", f"((?i:{'|'.join(_MONTH_NUMBERS)}))"),
-    "month": ("month", f"(?=(...))(?i:{'|'.join([*MONTHS, *_MONTH_NUMBERS])})"),
+    "mon": ("month", f"((?i:{_SHORT_NAMES}))"),
+    "month": ("month", f"((?i:{_SHORT_NAMES}))(?i:{_NAME_ENDINGS})?"),
     "d": ("day", r"(\d\d?)"),
     "dd": ("day", r"(\d\d)"),
 }

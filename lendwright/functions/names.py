@@ -7,7 +7,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.functions.text import strip
+from lendwright.functions.text import matches, strip
 from lendwright.schemas import UNKNOWN_BORROWER
 
 # Legal forms that may end a firm's name, as they read once punctuation is gone.
@@ -31,8 +31,10 @@ LEGAL_FORMS = (
 # What is typed when the borrower is not known, as it reads once punctuation is gone.
 NAMELESS = ("", "N A", "NA", "NAN", "NONE", "NULL", "UNKNOWN", UNKNOWN_BORROWER.upper())
 
-_LEGAL_ENDING = rf"(?: AND)?(?: (?:{'|'.join(LEGAL_FORMS)})){{1,3}}\z"
-_TRADING_AS = r"(?<=\S) (?:DBA|D B A|DOING BUSINESS AS|TRADING AS|AKA|A K A|FKA|F K A) "
+_LEGAL_FORM = f"(?:{'|'.join(LEGAL_FORMS)})"
+_LEGAL_ENDING = rf" (?:AND )?{_LEGAL_FORM}(?: {_LEGAL_FORM}){{0,2}}\z"
+_TRADING_AS = " (?:DBA|D B A|DOING BUSINESS AS|TRADING AS|AKA|A K A|FKA|F K A) "
+_PLAIN_WORDS = "[A-Z0-9]++(?: [A-Z0-9]++)*+"
 
 
 def _accented_capitals() -> dict[str, str]:
@@ -60,19 +62,19 @@ def firm_names(name: Column) -> Column:
 
     Co-borrowers, listed after ``'; also'``, are other firms and so no part of either.
     """
-    own = F.regexp_replace(F.upper(name), r"(?sU);\s*ALSO\b.*", "")
-    plain = F.translate(own, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    joined = F.regexp_replace(plain, r"[.'\u2019\u0300-\u036f]", "")
-    spelled = F.replace(joined, F.lit("&"), F.lit(" AND "))
-    words = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{M}\p{N}]+", " "))
+    text = F.replace(F.replace(F.upper(name), F.lit(".")), F.lit(", "), F.lit(" "))
+    # Most names are plain words already and skip the costly steps.
+    words = F.when(matches(text, _PLAIN_WORDS), text).otherwise(_as_plain_words(text))
     return F.split(words, _TRADING_AS)
 
 
-def has_legal_form(words: Column) -> Column:
-    """Whether one of ``firm_names`` ends in a legal form such as LLC."""
-    return words.rlike(_LEGAL_ENDING)
+def _as_plain_words(text: Column) -> Column:
+    own = F.regexp_replace(text, r"(?sU);\s*ALSO\b.*|['\x{2019}\x{300}-\x{36f}]", "")
+    plain = F.translate(own, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    spelled = F.replace(plain, F.lit("&"), F.lit(" AND "))
+    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def core_name(words: Column) -> Column:
     """One of ``firm_names`` without a leading article and without its legal form."""
-    return F.regexp_replace(words, rf"\ATHE |{_LEGAL_ENDING}", "")
+    return F.regexp_replace(F.regexp_replace(words, r"\ATHE ", ""), _LEGAL_ENDING, "")

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.modeling.evaluation import auc_of_runs
+from lendwright.modeling.evaluation import area_of_slices, score_order
 from lendwright.operators.sampling import SEED, ticket
 
-_RUNS = "resample bigint, score double, defaulted_loans bigint, paid_loans bigint, net_wins double"
-_CHUNK_ROWS = 10_000
+_SLICES = "resample bigint, slice bigint, marks bigint, paid bigint, wins double"
+# A chunk's draws for all resamples fit the processor's cache.
+_CHUNK_ROWS = 2048
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,10 +28,8 @@ def auc_interval(
     scored: DataFrame, resamples: int = 200, confidence: float = 0.95, seed: int = SEED
 ) -> DataFrame:
     """One row: the exact ``roc_auc`` and the percentile interval of the resamples' areas."""
-    loans = scored.select(F.col("predicted_pd").alias("score"), "target", ticket(seed).alias("key"))
-    # The key lets a score that very many loans share spread over several tasks.
-    ordered = loans.repartitionByRange("score", "key").sortWithinPartitions("score")
-    areas = auc_of_runs(ordered.mapInArrow(_run_summariser(resamples), _RUNS), "resample")
+    entries = score_order(scored).select(F.spark_partition_id(), "target", ticket(seed))
+    areas = area_of_slices(entries.mapInArrow(_slice_counter(resamples), _SLICES), "resample")
 
     original = F.col("resample") == 0
     resampled = F.when(~original, F.col("roc_auc"))
@@ -43,53 +42,39 @@ def auc_interval(
     return interval.fillna(0, ["defaulted_loans", "paid_loans"])
 
 
-def _run_summariser(resamples: int) -> Callable[[Batches], Batches]:
-    """The task that turns sorted loans into runs for ``auc_of_runs``; resample 0 is the original.
+def _slice_counter(resamples: int) -> Callable[[Batches], Batches]:
+    """The task that sums up one slice for ``area_of_slices``; resample 0 is the original.
 
     It is a closure, so Spark ships it by value and executors need only NumPy and Arrow.
     """
     poisson_cdf = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    poisson = np.searchsorted(poisson_cdf, (np.arange(2**16) + 0.5) / 2**16).astype(np.int32)
+    poisson = np.searchsorted(poisson_cdf, (np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
 
-    def draw_counts(keys: np.ndarray) -> np.ndarray:
-        """SplitMix64 from each loan's key, so that its draws are the same in any task or retry."""
+    def draw_counts(tickets: np.ndarray) -> np.ndarray:
+        """SplitMix64 from each loan's ticket, so its draws are the same in any task or retry."""
         steps = np.arange(1, resamples // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        bits = keys.view(np.uint64)[:, None] + steps
+        bits = tickets.view(np.uint64)[:, None] + steps
         bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
         bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
         counts = poisson[(bits ^ (bits >> 31)).view(np.uint16)[:, : resamples + 1]]
         counts[:, 0] = 1
         return counts
 
-    def summarise(scores: np.ndarray, targets: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        default = targets == 1
-        defaults, paid = draw_counts(keys[default]), draw_counts(keys[~default])
-        paid_ahead = np.zeros((len(paid) + 1, resamples + 1), np.int32)
-        np.cumsum(paid, axis=0, out=paid_ahead[1:])
-        lower, not_higher = (
-            paid_ahead[np.searchsorted(scores[~default], scores[default], side)]
-            for side in ("left", "right")
-        )
-        net_wins = defaults * (lower - (paid_ahead[-1] - not_higher))
-        return pa.record_batch(
-            {
-                "resample": np.arange(resamples + 1, dtype=np.int64),
-                "score": np.full(resamples + 1, scores[0]),
-                "defaulted_loans": defaults.sum(axis=0, dtype=np.int64),
-                "paid_loans": paid_ahead[-1].astype(np.int64),
-                "net_wins": net_wins.sum(axis=0, dtype=np.float64),
-            }
-        )
-
-    def summarise_batches(batches: Batches) -> Batches:
+    def count_slice(batches: Batches) -> Batches:
+        marks, paid = np.zeros((2, resamples + 1), np.int64)
+        wins = np.zeros(resamples + 1)
+        number = None
         for batch in batches:
             for start in range(0, batch.num_rows, _CHUNK_ROWS):
-                chunk = [column.to_numpy() for column in batch.slice(start, _CHUNK_ROWS).columns]
-                scores = chunk[0]
-                # The first and last score may go on in a neighbouring chunk, so each is a run.
-                inner = scores.searchsorted(scores[0], "right"), scores.searchsorted(scores[-1])
-                cuts = sorted({0, *inner, len(scores)})
-                for low, high in zip(cuts, cuts[1:]):
-                    yield summarise(*(column[low:high] for column in chunk))
-
-    return summarise_batches
+                chunk = batch.slice(start, _CHUNK_ROWS).columns
+                numbers, targets, tickets = (column.to_numpy() for column in chunk)
+                number, is_mark = numbers[0], targets == 1
+                mark_counts = draw_counts(tickets[is_mark])
+                paid_ahead = np.vstack([paid, draw_counts(tickets[~is_mark])]).cumsum(axis=0)
+                wins += (mark_counts * paid_ahead[np.cumsum(~is_mark)[is_mark]]).sum(axis=0)
+                marks, paid = marks + mark_counts.sum(axis=0), paid_ahead[-1]
+        if number is not None:
+            keys = {"resample": np.arange(resamples + 1), "slice": np.full_like(paid, number)}
+            yield pa.record_batch({**keys, "marks": marks, "paid": paid, "wins": wins})
+
+    return count_slice

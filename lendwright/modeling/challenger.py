@@ -11,12 +11,13 @@ from lendwright.modeling.features import labelled
 from lendwright.modeling.splitting import balancing_weight
 from lendwright.modeling.training import Training
 from lendwright.operators.scoring import with_explained_scores
+from lendwright.operators.skew import spread
 
 _INPUTS = ("predicted_pd", "loan_amount", "term_months", "sector_coefficient", "state_coefficient")
 
 
 def challenger_scores(
-    loans: DataFrame, baseline: Training, trees: int = 20, depth: int = 6
+    loans: DataFrame, baseline: Training, trees: int = 10, depth: int = 6
 ) -> DataFrame:
     """Each resolved loan's ``baseline_pd`` and the ``challenger_pd`` of a random forest.
 
@@ -25,7 +26,7 @@ def challenger_scores(
     that the linear model knows and spends its depth on curves and interactions. A forest grows all
     its trees in the same few passes, where boosting would need those passes for every tree.
     """
-    explained = with_explained_scores(baseline.with_split(labelled(loans)), baseline.model)
+    explained = with_explained_scores(baseline.with_split(spread(labelled(loans))), baseline.model)
     inputs = explained.withColumn("features", array_to_vector(F.array(*_INPUTS)))
     weight = balancing_weight(baseline.holdout.train_sizes)
     # A regression leaf holds the weighted share of defaults, which is the probability wanted.
@@ -35,6 +36,7 @@ def challenger_scores(
         numTrees=trees,
         maxDepth=depth,
         maxBins=64,
+        featureSubsetStrategy="4",
         minInstancesPerNode=25,
         seed=baseline.holdout.seed,
     ).fit(inputs.where("split = 'train'").withColumn("weight", weight))

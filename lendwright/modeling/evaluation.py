@@ -1,21 +1,20 @@
-"""How well scores tell defaults from paid loans. Inputs hold ``target`` and ``predicted_pd``."""
+"""How well scores tell defaults from paid loans.
+
+Inputs are resolved loans with ``loan_id``, ``target`` and ``predicted_pd``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lendwright.functions.literals import constant
-from lendwright.functions.measures import ratio_or_zero
+from lendwright.functions.measures import ratio_or_zero, total
 from lendwright.operators.skew import with_tiles
 
 FLAG_ABOVE = 0.5
 
-# Bands of log(score), fine then coarse. A fine band spans about 2**21 different doubles, a coarse
-# one 2**20 fine ones, and the doubles from 0 to 1 span about 2**22 coarse ones.
-_BANDS_PER_UNIT = (2.0**32, 2.0**12)
-
 _SKETCH_POINTS = 1000
 _SKETCH_ACCURACY = 10_000
 
@@ -38,53 +37,59 @@ def classification_metrics(scored: DataFrame, *groups: str) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, *groups: str) -> DataFrame:
-    """The exact area under the ROC curve, ties counting half; null if a class is absent."""
-    loans = scored.selectExpr(
-        *groups,
-        "predicted_pd AS score",
-        "bigint(target) AS defaulted_loans",
-        "bigint(1 - target) AS paid_loans",
-        "0D AS net_wins",
-    )
-    return auc_of_runs(loans, *groups)
+    """The exact area under the ROC curve, ties counting half; null if a class is absent.
 
+    It takes one range sort and no window over loans. Within a slice of ``score_order``, the
+    positions of the marks tell how many paid loans precede them.
+    """
+    # The low 33 bits of this id count the rows of a partition.
+    position = F.expr("monotonically_increasing_id() & 8589934591")
+    entries = score_order(scored, *groups).withColumns(
+        {"slice": F.spark_partition_id(), "position": position}
+    )
+    slices = entries.groupBy(*groups, "slice").agg(
+        F.sum("target").alias("marks"),
+        F.expr("sum(1 - target) AS paid"),
+        F.expr("sum(target * position) AS mark_positions"),
+        F.min("position").alias("start"),
+    )
+    wins = F.expr("double(mark_positions - marks * start - marks * (marks - 1) div 2)")
+    return area_of_slices(slices.withColumn("wins", wins), *groups)
 
-def auc_of_runs(runs: DataFrame, *groups: str) -> DataFrame:
-    """The exact area from summaries of runs of loans that are adjacent in score.
 
-    A run has its lowest ``score``, its ``defaulted_loans`` and ``paid_loans``, and its
-    ``net_wins``: its pairs of a default and a paid loan that are in the right order, less those
-    in the wrong one. Runs may overlap only if they all hold a single, equal score.
+def score_order(scored: DataFrame, *groups: str) -> DataFrame:
+    """The loans by rising score in even slices, each default appearing as two marks.
 
-    Adjacent runs merge into one such summary. Equal scores merge first, in a partial aggregate,
-    and then bands of growing width. No window can see more than a few million rows, however many
-    loans there are and however their scores bunch.
+    One mark stands before the paid loans of equal score and one after them. Counting the paid
+    loans ahead of every mark thus gives 2 for a pair in the right order and 1 for a tie, even when
+    the loans that share a score fill many slices.
     """
-    runs = runs.groupBy(*groups, "score").agg(*_run_sums())
-    for per_unit in _BANDS_PER_UNIT:
-        banded = runs.withColumn("band", F.floor(F.log("score") * per_unit))
-        runs = _merge_runs(banded, *groups, "band")
-    return _merge_runs(runs, *groups).selectExpr(
+    tie_places = "explode(if(target = 1, array(0, 2), array(1))) AS tie_place"
+    entries = scored.selectExpr(*groups, "predicted_pd", tie_places, "loan_id", "target")
+    order = [*groups, "predicted_pd", "tie_place"]
+    return entries.repartitionByRange(*order, "loan_id").sortWithinPartitions(*order)
+
+
+def area_of_slices(slices: DataFrame, *groups: str) -> DataFrame:
+    """The area from each ``slice``'s ``marks``, ``paid`` loans and ``wins`` within the slice."""
+    so_far = Window.partitionBy(*groups).orderBy("slice")
+    totals = (
+        slices.withColumn("paid_so_far", F.sum("paid").over(so_far))
+        .groupBy(*groups)
+        .agg(
+            total("marks").alias("marks"),
+            total("paid").alias("paid_loans"),
+            F.expr("sum(wins + double(marks) * (paid_so_far - paid)) AS wins"),
+        )
+    )
+    return totals.selectExpr(
         *groups,
-        "coalesce(defaulted_loans, 0) AS defaulted_loans",
-        "coalesce(paid_loans, 0) AS paid_loans",
-        "(1 + try_divide(net_wins, double(defaulted_loans) * paid_loans)) / 2 AS roc_auc",
+        "marks div 2 AS defaulted_loans",
+        "paid_loans",
+        "try_divide(wins, double(marks) * paid_loans) AS roc_auc",
     )
 
 
-def _run_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("defaulted_loans", "paid_loans", "net_wins")]
-
-
-def _merge_runs(runs: DataFrame, *keys: str) -> DataFrame:
-    """One run per key, adding the pairs that reach from each run into the lower ones."""
-    so_far = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
-    wins = F.expr("double(defaulted_loans)") * F.sum("paid_loans").over(so_far)
-    losses = F.expr("double(paid_loans)") * F.sum("defaulted_loans").over(so_far)
-    paired = runs.withColumn("net_wins", F.col("net_wins") + (wins - losses))
-    return paired.groupBy(*keys).agg(F.min("score").alias("score"), *_run_sums())
-
-
 def sketched_separation(scored: DataFrame, group: str) -> DataFrame:
     """Per group with both classes, estimates of the ROC area and the Kolmogorov-Smirnov gap.
 

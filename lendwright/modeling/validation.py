@@ -20,6 +20,7 @@ from lendwright.modeling.logistic import fit_default_model, fit_default_models,
 from lendwright.modeling.splitting import plan_folds
 from lendwright.operators.lookups import with_lookup
 from lendwright.operators.scoring import with_probability
+from lendwright.operators.skew import spread
 from lendwright.operators.totals import loan_totals
 
 
@@ -40,7 +41,7 @@ def cross_validate(
 
     memberships = F.get(constant(trained, "array<array<int>>"), fold)
     strengths = {number: 10.0**power for number, (power, _) in settings.items()}
-    fits = fit_default_models(resolved, space, memberships, strengths)
+    fits = fit_default_models(spread(resolved), space, memberships, strengths)
 
     tested_by = F.explode(F.get(constant(tested, "array<array<int>>"), fold))
     left_out = encode(resolved, space).withColumn("model", tested_by)

@@ -27,7 +27,7 @@ def repeat_borrowers(scored_loans: DataFrame) -> DataFrame:
     return by_borrower.agg(
         F.count("*").alias("total_loans"),
         F.count_if(is_defaulted()).alias("defaulted_loans"),
-        F.count_distinct("state").alias("states"),
+        F.size(F.collect_set("state")).cast("bigint").alias("states"),
         F.sum("loan_amount").alias("total_amount"),
         total(F.when(is_open(), F.col("loan_amount"))).alias("open_amount"),
         total(F.when(is_open(), F.col("expected_loss"))).alias("open_expected_loss"),
@@ -58,11 +58,14 @@ def _trade_name_owners(parsed: DataFrame) -> DataFrame:
     That rules out a name which several firms trade under, as franchisees do, and one that is a
     firm in its own right, having a legal form or trade names of its own.
     """
-    claims = parsed.selectExpr("explode(trade_names) AS claimed", "name AS owner")
-    own_names = parsed.where("registered OR size(trade_names) > 0").select("name", "name")
-    by_name = claims.union(own_names).groupBy(F.col("claimed").alias("name"))
-    owners = by_name.agg(F.min("owner").alias("owner"), F.max("owner").alias("rival"))
-    return owners.where("owner = rival AND owner != name").drop("rival")
+    traded = parsed.selectExpr("explode(trade_names) AS traded_as", "name AS owner")
+    claims = traded.groupBy(names.core_name(F.col("traded_as")).alias("name")).agg(
+        F.min("owner").alias("owner"), F.max("owner").alias("rival")
+    )
+    undisputed = claims.where("owner = rival").where(~F.col("name").isin(*names.NAMELESS))
+    undisputed = materialize(undisputed.drop("rival"))
+    firms = parsed.where("has_legal_form OR size(trade_names) > 0").select("name")
+    return undisputed.join(firms.join(undisputed, "name").distinct(), "name", "left_anti")
 
 
 def link_firms(loans: DataFrame) -> DataFrame:
@@ -73,32 +76,30 @@ def link_firms(loans: DataFrame) -> DataFrame:
     keys, so no pairs of names are ever compared. Names that merely look alike stay apart. The
     ``firm_id`` is the firm's smallest ``loan_id``; a nameless loan is a firm of its own.
     """
-    own = F.get("spellings", 0)
-    traded_as = F.slice("spellings", 2, F.size("spellings"))
+    spelled = loans.withColumn("spellings", names.firm_names(F.col("borr_name")))
     parsed = materialize(
-        loans.withColumn("spellings", names.firm_names(F.col("borr_name"))).select(
+        spelled.withColumn("name", names.core_name(F.get("spellings", 0))).selectExpr(
             "loan_id",
             "borr_name",
             "loan_amount",
             "status",
-            names.core_name(own).alias("name"),
-            names.has_legal_form(own).alias("registered"),
-            F.transform(traded_as, names.core_name).alias("trade_names"),
+            "name",
+            "NOT endswith(spellings[0], name) AS has_legal_form",
+            "slice(spellings, 2, size(spellings)) AS trade_names",
         )
     )
 
-    owned = parsed.join(materialize(_trade_name_owners(parsed)), "name", "left")
     name = F.coalesce("owner", "name")
-    keyed = owned.withColumn("firm_name", F.when(~name.isin(*names.NAMELESS), name)).withColumn(
-        "firm", F.expr("coalesce(firm_name, concat('#', loan_id))")
+    keyed = (
+        parsed.join(materialize(_trade_name_owners(parsed)), "name", "left")
+        .withColumn("firm_name", F.when(~name.isin(*names.NAMELESS), name))
+        .withColumn("firm", F.expr("coalesce(firm_name, concat('#', loan_id))"))
     )
     totals = {
         "firm_id": F.min("loan_id"),
         "firm_loans": F.count("*"),
-        "firm_defaults": F.count_if(is_defaulted()),
         "firm_amount": F.sum("loan_amount"),
-        "firm_open_amount": total(F.when(is_open(), F.col("loan_amount"))),
+        "firm_open_amount": F.sum(F.when(is_open(), F.col("loan_amount")).otherwise(0.0)),
     }
-    named_totals = [value.alias(column) for column, value in totals.items()]
-    linked = with_group_totals(keyed, "firm", "loan_id", *named_totals)
+    linked = with_group_totals(keyed, ["firm"], "loan_id", totals)
     return linked.select("loan_id", "borr_name", "loan_amount", "firm_name", *totals)

@@ -17,20 +17,12 @@ from lendwright.schemas import (
     FALLBACK_TERM,
     LOAN_VALUES,
     UNKNOWN_BORROWER,
+    UNKNOWN_CODE,
 )
 
 DateParser = Callable[[Column], Column]
 
 
-def spread(records: DataFrame, key: str = "loan_id") -> DataFrame:
-    """Share records among all cores before parsing, if their files have too few splits for that.
-
-    A large input has splits enough and is never shuffled.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartition(cores, key) if 2 * records.rdd.getNumPartitions() < cores else records
-
-
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters test.
 
@@ -70,8 +62,8 @@ def standardize(records: DataFrame, read_date: DateParser = parse_date) -> DataF
         {
             "borr_name": F.coalesce(_raw("borrname"), F.lit(UNKNOWN_BORROWER)),
             "program": F.coalesce(_raw("program"), F.lit(FALLBACK_PROGRAM)),
-            "naics_sector": parse_sector(_raw("naicscode")),
-            "state": parse_state(_raw("borrstate")),
+            "naics_sector": F.coalesce(parse_sector(_raw("naicscode")), F.lit(UNKNOWN_CODE)),
+            "state": F.coalesce(parse_state(_raw("borrstate")), F.lit(UNKNOWN_CODE)),
             "term_months": F.coalesce(parse_term(F.col("terminmonths")), F.lit(FALLBACK_TERM)),
             "status": parse_status(F.col("loanstatus")),
         }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.literals import constant
 
-MAX_INLINED_CODES = 256
-MAX_BROADCAST_CODES = 100_000
+MAX_INLINED_CODES = 10_000
 
 
 def with_lookup(
@@ -18,21 +18,26 @@ def with_lookup(
 ) -> DataFrame:
     """Add the column ``name`` with each row's entry of ``values``; 0 for a null or unlisted code.
 
-    A few codes are fastest as a map literal. Spark scans such a map entry by entry, so more codes
-    are joined instead.
+    Up to ``MAX_INLINED_CODES`` travel with the plan as a literal; more are joined.
     """
     if len(values) <= MAX_INLINED_CODES:
-        found = F.try_element_at(constant(values, f"map<string, {data_type}>"), key)
-        return frame.withColumn(name, F.coalesce(found, F.lit(0)))
+        return frame.withColumn(name, F.coalesce(_inlined(key, values, data_type), F.lit(0)))
     schema = f"{key} string, {name} {data_type}"
     table = frame.sparkSession.createDataFrame(list(values.items()), schema)
-    if len(values) <= MAX_BROADCAST_CODES:
-        table = F.broadcast(table)
     others = frame.drop(name)
     joined = others.join(table, key, "left")
     return joined.select(*others.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
+def _inlined(key: str, values: Mapping[str, float], data_type: str) -> Column:
+    """Spark scans a map entry by entry, so the codes are dealt into small maps by checksum."""
+    maps: list[dict[str, float]] = [{} for _ in range(len(values) + 1)]
+    for code, value in values.items():
+        maps[zlib.crc32(code.encode()) % len(maps)][code] = value
+    table = constant(maps, f"array<map<string, {data_type}>>")
+    return F.try_element_at(F.get(table, F.expr(f"int(crc32({key}) % {len(maps)})")), key)
+
+
 def with_industry_name(frame: DataFrame, industry_names: DataFrame) -> DataFrame:
     """Add ``industry_name`` by exact sector code; null for a sector without a name."""
     return frame.join(industry_names, "naics_sector", "left")

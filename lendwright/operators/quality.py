@@ -10,7 +10,7 @@ from lendwright.functions.dates import free_form_method, parse_date, parse_free_
 from lendwright.functions.measures import is_defaulted, is_resolved
 from lendwright.functions.numbers import parse_amount, parse_term
 from lendwright.functions.text import null_if_missing
-from lendwright.operators.cleaning import is_usable, standardize
+from lendwright.operators.cleaning import is_usable, standardize, with_columns_once
 from lendwright.operators.skew import with_group_totals, with_row_numbers
 from lendwright.schemas import LOAN_VALUES, RAW_VALUES, UNKNOWN_CODE
 from lendwright.sources.scratch import materialize
@@ -31,23 +31,24 @@ def stage_counts(records: DataFrame) -> DataFrame:
 
 def fallback_counts(records: DataFrame) -> DataFrame:
     """Per loan column, how many values are missing, present but unusable, or usable."""
-    text = records.select(*(null_if_missing(F.col(name)).alias(name) for name in RAW_VALUES))
-    readable = {
-        "grossapproval": parse_amount(text.grossapproval).isNotNull(),
-        "naicscode": parse_sector(text.naicscode) != UNKNOWN_CODE,
-        "borrstate": parse_state(text.borrstate) != UNKNOWN_CODE,
-        "terminmonths": parse_term(text.terminmonths).isNotNull(),
-        "approvaldate": parse_date(text.approvaldate).isNotNull(),
+    parsers = {
+        "grossapproval": parse_amount,
+        "naicscode": parse_sector,
+        "borrstate": parse_state,
+        "terminmonths": parse_term,
+        "approvaldate": parse_date,
     }
+    text = records.select(*(null_if_missing(F.col(name)).alias(name) for name in RAW_VALUES))
+    values = {f"{name}_value": parse(F.col(name)) for name, parse in parsers.items()}
 
     def tally(name: str) -> Column:
         present = F.count(name)
-        usable = F.count_if(readable[name]) if name in readable else present
+        usable = F.count(f"{name}_value") if name in parsers else present
         return F.struct(F.lit(name), F.count("*") - present, present - usable, usable)
 
-    tallies = text.agg(F.array(*map(tally, RAW_VALUES)).alias("tallies"))
+    tallies = with_columns_once(text, **values).agg(F.array(*map(tally, RAW_VALUES)).alias("all"))
     columns = ("column_name", "missing_values", "unusable_values", "usable_values")
-    return tallies.select(F.inline("tallies").alias(*columns))
+    return tallies.select(F.inline("all").alias(*columns))
 
 
 def code_mappings(records: DataFrame) -> DataFrame:
@@ -63,9 +64,8 @@ def code_mappings(records: DataFrame) -> DataFrame:
         F.when(F.col("column_name") == name, parse(F.col("raw_value")))
         for name, parse in parsers.items()
     ]
-    return counts.select(
-        "column_name", "raw_value", F.coalesce(*cleaned).alias("cleaned_value"), "records"
-    )
+    cleaned_value = F.coalesce(*cleaned, F.lit(UNKNOWN_CODE)).alias("cleaned_value")
+    return counts.select("column_name", "raw_value", cleaned_value, "records")
 
 
 def recovered_dates(records: DataFrame) -> DataFrame:
@@ -83,16 +83,14 @@ def recovered_dates(records: DataFrame) -> DataFrame:
 def repeated_loans(loans: DataFrame) -> DataFrame:
     """Every loan that repeats all eight values of a loan with a smaller id.
 
-    A SHA-256 digest stands in for the values, so names never enter a shuffle, and only loans that
-    do have a copy are sorted.
+    Groups are sized first, so only loans that do have a copy go on to be numbered.
     """
-    # Adding zero makes an amount of -0.0 read as 0.0, which it equals.
-    values = F.struct(*LOAN_VALUES).withField("loan_amount", F.col("loan_amount") + 0.0)
-    digest = F.unhex(F.sha2(F.to_json(values), 256)).alias("digest")
-    digests = materialize(loans.select("loan_id", "loan_amount", digest))
-    totals = F.min("loan_id").alias("first_loan_id"), F.count("*").alias("copies")
-    repeated = with_group_totals(digests, "digest", "loan_id", *totals).where("copies > 1")
-    numbered = with_row_numbers(repeated.drop("digest"), ["first_loan_id"], ["loan_id"])
+    # The values themselves are compared; leading with their hash only speeds up the sort.
+    hashed = materialize(loans.withColumn("content_hash", F.xxhash64(*LOAN_VALUES)))
+    totals = {"first_loan_id": F.min("loan_id"), "copies": F.count("*")}
+    sized = with_group_totals(hashed, ["content_hash", *LOAN_VALUES], "loan_id", totals)
+    repeated = materialize(sized.where("copies > 1").select("loan_id", "loan_amount", *totals))
+    numbered = with_row_numbers(repeated, ["first_loan_id"], ["loan_id"])
     return numbered.where("row_number > 1").selectExpr(
         "loan_id", "first_loan_id", "row_number AS copy_number", "copies", "loan_amount"
     )

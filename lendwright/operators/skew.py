@@ -1,12 +1,12 @@
-"""Exact row numbers and group totals for groups too large for one task.
+"""Keep work evenly spread over the cluster.
 
-A window function sends a whole group to one task, and all rows if there is no group. These
-operators give the same results while a hot group stays spread over the cluster.
+A window function sends a whole group to one task, and all rows if there is no group. The row
+numbers and group totals here are just as exact, while a hot group stays spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,26 @@ from pyspark.sql.window import Window
 
 from lendwright.sources.scratch import materialize
 
+# A group with about this many rows or more is too large for one task.
+HOT_GROUP_ROWS = 200_000
+# How many of its rows the search for such groups expects to sample.
+_HOT_GROUP_HITS = 200
+
 
 def shuffle_width(frame: DataFrame) -> int:
     """How many tasks share a shuffle in the frame's session."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(frame: DataFrame, key: str = "loan_id") -> DataFrame:
+    """Share rows among all cores before costly work, if their files have too few splits for that.
+
+    A large input has splits enough and is never shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if 2 * frame.rdd.getNumPartitions() < cores else frame
+
+
 def with_row_numbers(
     frame: DataFrame, groups: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -55,13 +69,30 @@ def with_tiles(frame: DataFrame, order_by: Sequence[Column | str], tiles: int) -
     return with_row_numbers(frame, [], order_by).select(*frame.columns, tile)
 
 
-def with_group_totals(frame: DataFrame, key: str, row_id: str, *totals: Column) -> DataFrame:
-    """Give every row the named aggregates ``totals`` of its group. ``key`` must hold no nulls.
+def with_group_totals(
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    totals: Mapping[str, Column],
+    hot_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Give every row the aggregates ``totals`` of its group. ``keys`` must hold no nulls.
 
-    Rows are salted by ``row_id``, and a group's totals are copied only to the salts that it
-    occupies, so a hot group joins in many tasks while small groups are not multiplied.
+    Hot groups are totalled by a partial aggregate and joined back. All others go through a window,
+    in which the rows of hot groups are scattered by ``row_id``. A sample tells which groups are
+    hot, but it only picks the route: both give exact totals. The input is read three times, so it
+    should be a stored table.
     """
-    salted = frame.withColumn("_salt", F.pmod(F.hash(row_id), 4 * shuffle_width(frame)))
-    grouped = salted.groupBy(key).agg(*totals, F.collect_set("_salt").alias("_salt"))
-    copies = grouped.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    keys = list(keys)
+    fraction = min(_HOT_GROUP_HITS / hot_rows, 1.0)
+    sampled = table.select(keys).sample(fraction, seed=0).groupBy(keys).count()
+    hot_keys = materialize(sampled.where(F.col("count") >= hot_rows * fraction).select(keys))
+    if hot_keys.isEmpty():
+        group = Window.partitionBy(*keys)
+        return table.withColumns({name: value.over(group) for name, value in totals.items()})
+
+    hot_totals = F.struct(*(value.alias(name) for name, value in totals.items())).alias("_hot")
+    hot = materialize(table.join(hot_keys, keys).groupBy(keys).agg(hot_totals))
+    group = Window.partitionBy(*keys, F.when(F.isnotnull("_hot"), F.col(row_id)))
+    either = {name: F.coalesce(f"_hot.{name}", value.over(group)) for name, value in totals.items()}
+    return table.join(hot, keys, "left").withColumns(either).select(*table.columns, *totals)

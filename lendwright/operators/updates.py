@@ -64,8 +64,18 @@ def start_tracking(book: DataFrame) -> DataFrame:
 def apply_updates(tracked: DataFrame, usable: DataFrame) -> DataFrame:
     """Merge updates into a tracked loan table, never replacing a newer record by an older.
 
-    Merging the same updates twice, or in any number of parts, gives the same table.
+    Merging the same updates twice, or in any number of parts, gives the same table. ``usable``
+    should be a stored table: while its ids are few enough to broadcast, only the loans that they
+    name are shuffled.
     """
+    ids = usable.select("loan_id").distinct()
+    # With the same filter on both routes, they share one shuffle when the ids are too many.
+    loans, ids = (side.where("loan_id IS NOT NULL") for side in (tracked, ids))
+    touched = _newest_records(loans.join(ids, "loan_id", "left_semi"), usable)
+    return loans.join(ids, "loan_id", "left_anti").unionByName(touched)
+
+
+def _newest_records(tracked: DataFrame, usable: DataFrame) -> DataFrame:
     values = F.struct(*LOAN_VALUES)
 
     def record(update_id: str) -> Column:

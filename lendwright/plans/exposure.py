@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lendwright.functions.literals import constant
 from lendwright.modeling import survival
 from lendwright.operators import borrowers, losses
-from lendwright.operators.cleaning import spread
 from lendwright.operators.sampling import segment_sample
+from lendwright.operators.skew import spread
 from lendwright.plans.portfolio import open_portfolio
 
 

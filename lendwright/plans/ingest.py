@@ -12,6 +12,7 @@ from lendwright.functions.dates import parse_any_date, parse_date
 from lendwright.functions.text import null_if_missing
 from lendwright.operators import cleaning, quality
 from lendwright.operators.sampling import first_records
+from lendwright.operators.skew import spread
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio
@@ -40,7 +41,7 @@ def _load(
 ) -> Load:
     """Clean and store records, counting them in the same pass."""
     counts = Observation()
-    standardized = cleaning.standardize(cleaning.spread(records), read_date).observe(
+    standardized = cleaning.standardize(spread(records), read_date).observe(
         counts, F.count("*").alias("rows_read"), F.count_if(cleaning.is_usable()).alias("rows_kept")
     )
     loans = standardized.where(cleaning.is_usable()).select("loan_id", *LOAN_VALUES)
@@ -50,7 +51,7 @@ def _load(
 
 
 def _records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.spread(open_portfolio(spark, data_dir).raw_loans())
+    return spread(open_portfolio(spark, data_dir).raw_loans())
 
 
 def load_loan_file(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.actions import run_together
 from lendwright.operators import updates
-from lendwright.operators.cleaning import rejected_records, spread
+from lendwright.operators.cleaning import rejected_records
 from lendwright.operators.scorecard import build_scorecard, compare_scorecards
+from lendwright.operators.skew import spread
 from lendwright.operators.totals import roll_up
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
@@ -37,13 +38,13 @@ def upsert_loan_updates(
     """
     portfolio, out = open_portfolio(spark, data_dir), Outputs(spark, output_dir)
     feed, table = _feed(portfolio), updated_loans_table(out)
-    run_together(
+    usable, *_ = run_together(
         spark,
+        lambda: materialize(updates.usable_updates(feed)),
         lambda: table.create_if_absent(updates.start_tracking(portfolio.loans())),
         lambda: out.store("unusable_updates", rejected_records(feed).distinct()),
     )
-    merged = table.rewrite(updates.usable_updates(feed))
-    return merged.select("loan_id", *LOAN_VALUES, "last_update_id", "change_type")
+    return table.rewrite(usable).select("loan_id", *LOAN_VALUES, "last_update_id", "change_type")
 
 
 def refresh_scorecard(

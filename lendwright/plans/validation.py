@@ -103,7 +103,7 @@ def challenger_default_model(
     loans, out = open_portfolio(spark, data_dir).loans(), Outputs(spark, output_dir)
     scores = out.store("challenger_scores", challenger_scores(loans, train(loans)))
     tested = scores.where("split = 'test'").unpivot(
-        "target", ["baseline_pd", "challenger_pd"], "model", "predicted_pd"
+        ["loan_id", "target"], ["baseline_pd", "challenger_pd"], "model", "predicted_pd"
     )
     areas = evaluation.roc_auc(tested, "model").collect()
     report = {row.model.replace("_pd", "_roc_auc"): row.roc_auc for row in sorted(areas)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.errors import JobError, MissingInputError
@@ -42,31 +42,34 @@ def load_model(spark: SparkSession, path: str) -> DefaultModel:
 
 def parse_models(model_files: DataFrame) -> DataFrame:
     """``model_version`` and the fields of each document, read with a declared schema."""
-    parsed = F.from_json("document", MODEL_DOCUMENT, {"mode": "FAILFAST"})
-    return model_files.withColumn("parsed", parsed).select("model_version", "parsed.*")
+    return model_files.withColumn("parsed", _parsed()).select("model_version", "parsed.*")
 
 
-def newest(model_files: DataFrame, count: int = 1) -> DataFrame:
+def newest(models: DataFrame, count: int = 1) -> DataFrame:
     """The saved models with the highest versions."""
-    return model_files.orderBy(F.desc("model_version")).limit(count)
+    return models.orderBy(F.desc("model_version")).limit(count)
 
 
 def live_model(model_files: DataFrame) -> DefaultModel:
     """The saved model with the highest version."""
-    (model,) = _fetch(newest(model_files)).values()
+    (model,) = _fetch_newest(model_files, 1).values()
     return model
 
 
 def all_models(model_files: DataFrame) -> dict[int, DefaultModel]:
     """Every saved model, by version."""
-    models = _fetch(newest(model_files, MAX_COMPARED_MODELS + 1))
+    models = _fetch_newest(model_files, MAX_COMPARED_MODELS + 1)
     if len(models) > MAX_COMPARED_MODELS:
         raise JobError(f"cannot compare more than {MAX_COMPARED_MODELS} saved models at once")
     return models
 
 
-def _fetch(model_files: DataFrame) -> dict[int, DefaultModel]:
-    rows = parse_models(model_files).collect()
+def _fetch_newest(model_files: DataFrame, count: int) -> dict[int, DefaultModel]:
+    rows = newest(model_files.select("model_version", _parsed()), count).collect()
     if not rows:
         raise MissingInputError("there is no saved model; train one first")
-    return {row.model_version: DefaultModel.from_document(row.asDict()) for row in rows}
+    return {version: DefaultModel.from_document(fields.asDict()) for version, fields in rows}
+
+
+def _parsed() -> Column:
+    return F.from_json("document", MODEL_DOCUMENT, {"mode": "FAILFAST"})
