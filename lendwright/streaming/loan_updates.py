@@ -42,7 +42,7 @@ def follow_loan_updates(
     return for_each_batch(usable, "append", table.merge, out, UPDATED_LOANS, interval)
 
 
-def updated_loans(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_updated_loans(spark: SparkSession, output_dir: str) -> DataFrame:
     """The book with all updates merged so far, and the update that each loan holds."""
     loans = updated_loans_table(Outputs(spark, output_dir)).read()
     return loans.select("loan_id", *LOAN_VALUES, "last_update_id", "as_of_date")
@@ -70,6 +70,6 @@ def follow_defaults(
         return for_each_batch(reports, "update", update_alerts, out, DEFAULT_ALERTS, interval)
 
 
-def default_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_default_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The alerts raised so far. A cured loan keeps its row, with ``still_default`` false."""
     return _alerts_table(Outputs(spark, output_dir)).read().drop("updates_seen")
