@@ -97,7 +97,8 @@ def sketched_separation(scored: DataFrame, group: str) -> DataFrame:
     0.0006 of the class's everywhere. Both measures are then taken on those points, which puts them
     within 0.002 of the exact values, and no loan is shuffled.
     """
-    shares = constant([(at + 0.5) / _SKETCH_POINTS for at in range(_SKETCH_POINTS)], "array<double>")
+    midpoints = [(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)]
+    shares = constant(midpoints, "array<double>")
     classes = scored.groupBy(group, "target").agg(
         F.count("*").alias("loans"),
         F.percentile_approx("predicted_pd", shares, _SKETCH_ACCURACY).alias("points"),

@@ -1,4 +1,4 @@
-"""Train the default model on a holdout split and judge it on the loans held out."""
+"""Train the default model on a holdout split and measure it on the loans held out."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendwright.actions import run_together
-from lendwright.modeling.evaluation import classification_metrics, roc_auc
+from lendwright.modeling.evaluation import FLAG_ABOVE, classification_metrics, roc_auc
 from lendwright.modeling.features import fit_feature_space, labelled, with_target
 from lendwright.modeling.logistic import fit_default_model
 from lendwright.modeling.model import DefaultModel
@@ -28,9 +28,15 @@ class Training:
         """Add each loan's ``target`` and its side of the ``split``."""
         return with_target(loans).withColumn("split", self.holdout.side())
 
+    def predictions(self, loans: DataFrame) -> DataFrame:
+        """Each held-out loan's ``target``, ``predicted_pd`` and ``predicted_class``."""
+        tested = with_probability(self.with_split(loans).where("split = 'test'"), self.model)
+        flagged = f"int(predicted_pd > {FLAG_ABOVE}) AS predicted_class"
+        return tested.selectExpr("loan_id", "target", "predicted_pd", flagged)
+
     def metrics(self, loans: DataFrame) -> DataFrame:
         """One row: the held-out loans' counts and ``METRICS``, unweighted."""
-        tested = with_probability(self.with_split(loans).where("split = 'test'"), self.model)
+        tested = self.predictions(loans)
         area = roc_auc(tested).select("roc_auc").scalar()
         measured = classification_metrics(tested).withColumn("roc_auc", area)
         return measured.selectExpr(

@@ -29,7 +29,7 @@ def cross_validate(
 ) -> DataFrame:
     """The ROC areas on left-out folds for each C; ``is_best`` marks the highest mean.
 
-    The models of all strengths and folds are fitted in the same passes and judged in one more.
+    The models of all strengths and folds are fitted in the same passes and tested in one more.
     """
     resolved = labelled(loans)
     space, fold = run_together(

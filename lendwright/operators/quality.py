@@ -1,4 +1,4 @@
-"""Audits of the raw loan records: what cleaning drops, replaces, misreads or counts twice."""
+"""Audits of the raw inputs: what is dropped, replaced, misread, late or there twice."""
 
 from __future__ import annotations
 
@@ -80,6 +80,22 @@ def recovered_dates(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_quality(feed: DataFrame, message_id: str, event_time: str) -> DataFrame:
+    """Per month of arrival, how many of a feed's messages came again or came days late."""
+    delivered = feed.selectExpr(
+        message_id,
+        "trunc(date(received_at), 'month') AS month",
+        f"datediff(date(received_at), date({event_time})) AS days_late",
+    )
+    messages = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("deliveries"))
+    return messages.groupBy("month").agg(
+        F.count("*").alias("messages"),
+        F.expr("sum(deliveries - 1) AS repeated_deliveries"),
+        F.expr("count_if(days_late > 1) AS late_messages"),
+        F.max("days_late").alias("max_days_late"),
+    )
+
+
 def repeated_loans(loans: DataFrame) -> DataFrame:
     """Every loan that repeats all eight values of a loan with a smaller id.
 

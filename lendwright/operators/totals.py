@@ -21,8 +21,8 @@ TOTALS = (
 )
 
 
-def loan_totals(loans: DataFrame, *keys: Column | str) -> DataFrame:
-    """``TOTALS`` per group; the expected loss only if the loans are scored."""
+def loan_measures(loans: DataFrame) -> list[Column]:
+    """The aggregates that give ``TOTALS``; the expected loss only if the loans are scored."""
     measures = [
         F.count("*").alias("total_loans"),
         F.count_if(is_defaulted()).alias("defaulted_loans"),
@@ -31,7 +31,12 @@ def loan_totals(loans: DataFrame, *keys: Column | str) -> DataFrame:
     ]
     if "expected_loss" in loans.columns:
         measures.append(F.sum("expected_loss").alias("total_expected_loss"))
-    return loans.groupBy(*keys).agg(*measures)
+    return measures
+
+
+def loan_totals(loans: DataFrame, *keys: Column | str) -> DataFrame:
+    """``TOTALS`` per group."""
+    return loans.groupBy(*keys).agg(*loan_measures(loans))
 
 
 def summed_totals(totals: DataFrame) -> list[Column]:

@@ -48,7 +48,7 @@ def latest_updates(
 def start_tracking(book: DataFrame) -> DataFrame:
     """A loan table with the columns that ``apply_updates`` maintains, before any update.
 
-    ``book_values`` keeps an updated loan's first values, so that ``change_type`` is always judged
+    ``book_values`` keeps an updated loan's first values, so that ``change_type`` is always told
     against the book, however many merges lie between.
     """
     return book.select(
@@ -145,6 +145,19 @@ def status_spells(book: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(spells: DataFrame) -> DataFrame:
+    """Per quarter, how often loans moved from one status to another, and how often it lasted.
+
+    ``from_status`` is null where a loan new to the book first appears.
+    """
+    earlier = F.lag("status").over(Window.partitionBy("loan_id").orderBy("valid_from"))
+    moves = spells.withColumn("from_status", earlier).where("valid_from IS NOT NULL")
+    quarter = quarter_end("valid_from").alias("quarter_end")
+    return moves.groupBy(quarter, "from_status", F.col("status").alias("to_status")).agg(
+        F.count("*").alias("transitions"), F.count_if(F.isnull("valid_to")).alias("still_standing")
+    )
+
+
 def quarter_end_totals(book: DataFrame, updates: DataFrame, model: DefaultModel) -> DataFrame:
     """Exposure and expected loss per sector and status at each quarter end that the feed touches.
 

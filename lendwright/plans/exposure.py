@@ -1,4 +1,4 @@
-"""Where the risk sits: by loan, by borrower, under stress and over a loan's life."""
+"""Where the risk sits: by loan, borrower and lender, under stress and over a loan's life."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from lendwright.functions.literals import constant
 from lendwright.modeling import survival
 from lendwright.operators import borrowers, losses
+from lendwright.operators.cleaning import clean_loans
+from lendwright.operators.lenders import lender_performance
 from lendwright.operators.sampling import segment_sample
+from lendwright.operators.scoring import with_scores
 from lendwright.operators.skew import spread
 from lendwright.plans.portfolio import open_portfolio
 
@@ -59,6 +62,13 @@ def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return borrowers.distinct_borrowers(spread(open_portfolio(spark, data_dir).loans()))
 
 
+def lender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find lenders whose loans default more than their amounts, terms and segments explain."""
+    portfolio = open_portfolio(spark, data_dir)
+    loans = clean_loans(spread(portfolio.raw_loans()), carry=["bankname"])
+    return lender_performance(with_scores(loans, portfolio.model))
+
+
 def realized_loss_given_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector, how much of a defaulted loan is really lost, against the assumed 100%."""
     return losses.loss_given_default(open_portfolio(spark, data_dir).raw_loans())
@@ -69,6 +79,12 @@ def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.survival_curve(_lifetimes(spark, data_dir), "naics_sector")
 
 
+def vintage_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survival curve per approval year, to compare young and old lending at the same age."""
+    lifetimes = _lifetimes(spark, data_dir).withColumn("vintage", F.year("approval_date"))
+    return survival.survival_curve(lifetimes, "vintage")
+
+
 def fit_default_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how amount and term change the pace of default, from open and resolved loans."""
     model = survival.fit_hazard_model(_lifetimes(spark, data_dir))

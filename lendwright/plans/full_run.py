@@ -91,7 +91,7 @@ def run_risk_analysis(
 
 
 def run_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Each output of a run's finished stages: its records, read back, and the start that wrote it."""
+    """Each finished output of a run: its records, read back, and the start that wrote it."""
     out = Outputs(spark, output_dir)
     progress = _read_progress(out)
     if not progress or not progress["finished"]:
@@ -138,7 +138,7 @@ def _is_there(out: Outputs, name: str, kind: str) -> bool:
 
 
 def _records(out: Outputs, name: str, kind: str) -> DataFrame:
-    """An output's records, for counting only: a token schema spares Spark a look at the real one."""
+    """An output's records, for counting only: a token schema spares a look at the real one."""
     if kind == "table":
         return out.read(name, "loan_id bigint")
     reader = out.spark.read.schema("token string").option("multiLine", "true")

@@ -97,8 +97,8 @@ def quarantine_rejected_loans(
     """Store the records that a load drops, whole and with the reason, so they can be repaired."""
     rejected = cleaning.rejected_records(_records_to_parse(spark, data_dir))
     stored = Outputs(spark, output_dir).store("quarantined_loans", rejected)
-    causes = [null_if_missing(F.col(name)).alias(name) for name in ("approvaldate", "grossapproval")]
-    return stored.select("loan_id", "reason", *causes)
+    causes = {name: null_if_missing(F.col(name)) for name in ("approvaldate", "grossapproval")}
+    return stored.withColumns(causes).select("loan_id", "reason", *causes)
 
 
 def parse_amounts_and_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +135,16 @@ def code_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.code_mappings(open_portfolio(spark, data_dir).raw_loans())
 
 
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and month, the repeated and late deliveries: how long figures stay provisional."""
+    portfolio = open_portfolio(spark, data_dir)
+    requests = quality.delivery_quality(portfolio.applications(), "application_id", "submitted_at")
+    updates = quality.delivery_quality(portfolio.loan_updates(), "update_id", "as_of_date")
+    return requests.selectExpr("'applications' AS feed", "*").union(
+        updates.selectExpr("'loan_updates' AS feed", "*")
+    )
+
+
 def repeated_loan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans entered more than once, and the exposure that they count twice."""
     return quality.repeated_loans(cleaning.clean_loans(_records_to_parse(spark, data_dir)))

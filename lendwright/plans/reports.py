@@ -102,7 +102,7 @@ def risk_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_portfolio(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Run Spark SQL in which ``{loans}``, ``{scored_loans}`` and ``{scorecard}`` name the tables."""
+    """Run Spark SQL over the tables ``{loans}``, ``{scored_loans}`` and ``{scorecard}``."""
     portfolio = open_portfolio(spark, data_dir)
     tables = (portfolio.loans, portfolio.scored_loans, portfolio.scorecard)
     used = {table.__name__: table() for table in tables if f"{{{table.__name__}}}" in sql}

@@ -13,9 +13,13 @@ WITH cells AS (
     FROM parsed_records
     WHERE source = 'file'
 )
-SELECT name AS column_name,
-    count(*) - count(text) AS missing_values,
+SELECT column_name,
+    count(name) - count(text) AS missing_values,
     count(text) FILTER (NOT usable) AS unusable_values,
     count(text) FILTER (usable) AS usable_values
-FROM cells
-GROUP BY name
+FROM unnest([
+    'borrname', 'program', 'grossapproval', 'naicscode', 'borrstate', 'terminmonths',
+    'approvaldate', 'loanstatus'
+]) loan_columns(column_name)
+LEFT JOIN cells ON name = column_name
+GROUP BY column_name

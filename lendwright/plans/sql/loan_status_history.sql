@@ -1,8 +1,10 @@
 -- uses: usable_updates
 WITH timeline AS (
-    SELECT loan_id, as_of_date, arg_max(status, update_id) AS status FROM usable_updates GROUP BY ALL
+    SELECT loan_id, as_of_date, arg_max(status, update_id) AS status
+    FROM usable_updates GROUP BY ALL
     UNION ALL
-    SELECT loan_id, NULL, status FROM loan_book WHERE loan_id IN (SELECT loan_id FROM usable_updates)
+    SELECT loan_id, NULL, status
+    FROM loan_book WHERE loan_id IN (SELECT loan_id FROM usable_updates)
 ), starts AS (
     SELECT * FROM timeline
     QUALIFY status IS DISTINCT FROM lag(status) OVER (

@@ -1,6 +1,7 @@
 -- uses: scored_loans
 WITH numbered AS (
-    SELECT *, row_number() OVER (ORDER BY predicted_pd DESC, loan_id) - 1 AS i, count(*) OVER () AS n
+    SELECT *, row_number() OVER (ORDER BY predicted_pd DESC, loan_id) - 1 AS i,
+        count(*) OVER () AS n
     FROM scored_loans
     WHERE status <> 'current'
 ), deciles AS (

@@ -75,6 +75,12 @@ def holdout_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _publish_metrics(train(loans), loans, Outputs(spark, output_dir))
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A freshly trained model's call on each held-out loan, for a look at where it goes wrong."""
+    loans = open_portfolio(spark, data_dir).loans()
+    return train(loans).predictions(loans)
+
+
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature list and scaling, fitted on the whole book."""
     return features.feature_dictionary(open_portfolio(spark, data_dir).loans())
@@ -83,7 +89,7 @@ def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the labelled training table with named MLlib vectors, and show each vector's entries."""
+    """Store the labelled training table with named MLlib vectors, and show their entries."""
     loans = open_portfolio(spark, data_dir).loans()
     space = features.fit_feature_space(loans)
     entries = features.encode(features.labelled(loans), space).select(

@@ -70,6 +70,13 @@ def loan_status_history(
     return Outputs(spark, output_dir).store("loan_status_history", spells)
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each quarter's new defaults, pay-offs, cures and reopenings."""
+    portfolio = open_portfolio(spark, data_dir)
+    spells = updates.status_spells(portfolio.loans(), updates.usable_updates(_feed(portfolio)))
+    return updates.status_transitions(spells)
+
+
 def quarter_end_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate exposure and expected loss as they stood at each quarter end, late updates too."""
     portfolio = open_portfolio(spark, data_dir)

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from lendwright.errors import MissingInputError, require_columns
 from lendwright.functions.text import null_if_missing
@@ -21,10 +21,6 @@ from lendwright.sources.feeds import landing_reader
 STANDARD_HEADER = ("loan_id", *RAW_VALUES, *RAW_EXTRAS)
 _MAX_HEADER_BYTES = 1 << 16
 
-# Spark compares each file's header with the declared schema, so that a file laid out differently
-# from the others fails instead of being read into the wrong columns.
-_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false"}
-
 
 def read_loan_file(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """``loan_id`` and the eight loan columns of a CSV file, folder or pattern.
@@ -40,8 +36,8 @@ def read_loan_file(spark: SparkSession, path: str, line_breaks: bool = True) ->
     require_columns([name.lower() for name in header], RAW_VALUES, f"the loan file {path}")
     # Naming the line ending stops the parser from rewriting the ones inside quoted fields.
     layout = {"multiLine": "true", "lineSep": line_ending} if line_breaks else {}
-    text = spark.read.schema(_text_schema(header)).options(**_READ_OPTIONS, **layout).csv(path)
-    return _loan_columns(text)
+    reader = spark.read.schema(_text_schema(header)).options(**_options(header), **layout)
+    return _loan_columns(reader.csv(path))
 
 
 def stream_loan_files(
@@ -57,7 +53,7 @@ def stream_loan_files(
     needed = ("loan_id", *RAW_VALUES)
     require_columns([name.lower() for name in header], needed, "the declared header")
     reader = landing_reader(spark, _text_schema(header))
-    text = reader.options(**_READ_OPTIONS, multiLine="true", lineSep=line_ending).csv(folder)
+    text = reader.options(**_options(header), multiLine="true", lineSep=line_ending).csv(folder)
     return _loan_columns(text)
 
 
@@ -72,11 +68,24 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
 
 
 def _text_schema(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in header])
+    """Every column as text. Of columns that share a name, the first keeps it."""
+    lowered = [name.lower() for name in header]
+    schema = StructType()
+    for position, name in enumerate(lowered):
+        schema.add(name if lowered.index(name) == position else f"{name}#{position}", StringType())
+    return schema
+
+
+def _options(header: Sequence[str]) -> dict[str, str]:
+    """Have Spark check every file's header, so that one laid out differently is never misread.
+
+    It can do so only while all names differ.
+    """
+    has_repeats = len({name.lower() for name in header}) < len(header)
+    return {**CSV_DIALECT, "enforceSchema": str(has_repeats).lower()}
 
 
 def _loan_columns(text: DataFrame) -> DataFrame:
-    text = text.toDF(*(name.lower() for name in text.columns))
     keyed = "loan_id" in text.columns
     loan_id = F.col("loan_id").cast("bigint") if keyed else F.monotonically_increasing_id()
     values = [null_if_missing(text[name]).alias(name) for name in RAW_VALUES]

@@ -1,4 +1,4 @@
-"""Streams of loan applications, judged against a portfolio that stays fixed while they run."""
+"""Streams of loan applications, held against a portfolio that stays fixed while they run."""
 
 from __future__ import annotations
 
