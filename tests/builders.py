@@ -131,7 +131,8 @@ def awkward_portfolio(folder: Path, seed: int = 1) -> str:
     amounts = [-5000.0, 0.0, 5000.0, 99_999.0, 100_000.0, 500_000.0, 1e6, 1_000_001.0, 5e6]
     terms = [-12, 0, 12, 60, 61, 239, 240, 360, 361]
     days = ["1969-12-31", "2019-02-01", "2020-01-31", "2020-02-29", "2021-01-01", "2068-01-05"]
-    names = ["Ash Co", " ASH CO\t", "ash co\xa0", "Café, LLC", "Line\nBreak", " ", "Unknown Borrower"]
+    names = ["Ash Co", " ASH CO\t", "ash co\xa0", "Café, LLC", "Line\nBreak", " "]
+    names += ["Unknown Borrower"]
     texts = {
         "borrname": ["Ash Co", "Ash Co", "Ash Co", 'Say "Hi", Inc', "N/A", None],
         "program": ["7A", "7A", None],
@@ -150,8 +151,12 @@ def awkward_portfolio(folder: Path, seed: int = 1) -> str:
         return {name: pick(choices) for name, choices in texts.items()}
 
     def risk() -> dict:
-        choices = zip(("loan_amount", "term_months", *schemas.SEGMENT), (amounts, terms, sectors, states))
-        return {name: pick(values) for name, values in choices}
+        return {
+            "loan_amount": pick(amounts),
+            "term_months": pick(terms),
+            "naics_sector": pick(sectors),
+            "state": pick(states),
+        }
 
     book = [
         loan(
@@ -170,8 +175,8 @@ def awkward_portfolio(folder: Path, seed: int = 1) -> str:
     updates += [update(900, 2**62 + 1, "2025-01-01", grossapproval="1e11")]
     updates += [update(901, 1, "2026-06-30", approvaldate="never")]
     moments = [dt.datetime(2026, 1, 31, 23, 59, 59, 999999), dt.datetime(2026, 2, 1)]
-    flaws = [{}] * 8 + [{"loan_amount": None}, {"term_months": None}, {"state": None}, {"state": "ca"}]
-    flaws += [{"naics_sector": None}, {"naics_sector": ""}, {"state": "ZZ"}]
+    flaws = [{}] * 8 + [{"loan_amount": None}, {"term_months": None}, {"state": None}]
+    flaws += [{"state": "ca"}, {"naics_sector": None}, {"naics_sector": ""}, {"state": "ZZ"}]
     requests = [
         application(number, submitted_at=pick(moments), **(risk() | pick(flaws)))
         for number in range(300)

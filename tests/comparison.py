@@ -46,7 +46,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        _assert_close(name, actual[name].drop_null().to_numpy(), expected[name].drop_null().to_numpy())
+        _assert_close(name, *(table[name].drop_null().to_numpy() for table in (actual, expected)))
 
 
 def _assert_close(name: str, actual: np.ndarray, expected: np.ndarray) -> None:

@@ -11,7 +11,9 @@ from tests import brute_force
 from tests.builders import frame
 from tests.comparison import run_sql
 
-LIFETIMES = "naics_sector string, age_months int, defaulted boolean, loan_amount double, term_months int"
+LIFETIMES = (
+    "naics_sector string, age_months int, defaulted boolean, loan_amount double, term_months int"
+)
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
@@ -119,7 +121,8 @@ def test_calibration_with_certain_and_far_apart_scores(spark):
     }
     rows = [(sector, *loan, 1.0, 0.0) for sector, loans in sectors.items() for loan in loans]
     schema = "naics_sector string, predicted_pd double, status string, loan_amount double"
-    calibrated = calibration.calibrated_losses(frame(spark, rows, f"{schema}, expected_loss double"))
+    loans = frame(spark, rows, f"{schema}, expected_loss double")
+    calibrated = calibration.calibrated_losses(loans)
     factors = dict(calibrated.select("naics_sector", "odds_factor").collect())
     expected = {"stuck high": None, "stuck low": None, "partly certain": 4.0, "far apart": 1e200}
     assert factors == pytest.approx(expected)
@@ -138,7 +141,7 @@ def test_one_vast_loan_does_not_overflow_the_hazard_fit(spark):
     random = np.random.default_rng(0)
     amounts, terms = random.uniform(0, 3e6, 80), random.integers(12, 300, 80)
     ages = 1 + random.exponential(40 * np.exp(-amounts / 1e6)).astype(int)
-    rows = [("72", int(age), True, amount, int(term)) for age, amount, term in zip(ages, amounts, terms)]
+    rows = [("72", age, True, amount, term) for age, amount, term in zip(ages, amounts, terms)]
     lifetimes = frame(spark, [*rows, ("72", 0, True, 2e9, 60)], LIFETIMES)
     coefficients = np.array(list(survival.fit_hazard_model(lifetimes).coefficients.values()))
     assert coefficients[0] * 2000 > 710
@@ -149,12 +152,13 @@ def test_one_vast_loan_does_not_overflow_the_hazard_fit(spark):
 @pytest.mark.parametrize(
     "rows",
     [
-        pytest.param([], id="no loans"),
-        pytest.param([(1, False, 1e6, 12), (2, False, 2e6, 24)], id="no default"),
-        pytest.param([(1, True, 2e6, 84), (2, False, 1e6, 84), (3, False, 4e6, 84)], id="one term"),
-        pytest.param([(1, True, 2e6, 24), (2, False, 1e6, 12), (3, False, 4e6, 48)], id="collinear"),
-        pytest.param([(1, True, 5e6, 24), (2, False, 1e6, 12), (3, False, 2e6, 48)], id="separated"),
+        [],
+        [(1, False, 1e6, 12), (2, False, 2e6, 24)],
+        [(1, True, 2e6, 84), (2, False, 1e6, 84), (3, False, 4e6, 84)],
+        [(1, True, 2e6, 24), (2, False, 1e6, 12), (3, False, 4e6, 48)],
+        [(1, True, 5e6, 24), (2, False, 1e6, 12), (3, False, 2e6, 48)],
     ],
+    ids=["no loans", "no default", "one term", "collinear", "separated"],
 )
 def test_no_hazard_ratios_without_a_unique_finite_maximum(spark, rows):
     lifetimes = frame(spark, [("72", *row) for row in rows], LIFETIMES).coalesce(1)

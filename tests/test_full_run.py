@@ -74,7 +74,9 @@ def test_every_job_has_help():
     assert all(name in listing for name in cli.jobs())
 
 
-def test_a_restart_redoes_only_what_did_not_finish(spark, loan_file, finished, tmp_path, monkeypatch):
+def test_a_restart_redoes_only_what_did_not_finish(
+    spark, loan_file, finished, tmp_path, monkeypatch
+):
     def lose_the_cluster(*_):
         raise OSError("lost on purpose")
 

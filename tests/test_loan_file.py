@@ -33,6 +33,11 @@ def test_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
     assert [row.asDict() for row in read_loan_file(spark, path).collect()] == [record(7)]
 
 
+def test_ignored_columns_may_be_unnamed_or_share_a_name(spark, tmp_path):
+    path = write_loan_csv(tmp_path / "loans.csv", [record(7)], ["", "loan_id", *RAW_VALUES, "", ""])
+    assert [row.asDict() for row in read_loan_file(spark, path).collect()] == [record(7)]
+
+
 def test_a_file_without_ids_is_numbered_in_order(spark, tmp_path):
     records = [record(0, borrname=f"Firm {number}") for number in range(9)]
     path = write_loan_csv(tmp_path / "loans.csv", records, RAW_VALUES)
@@ -69,7 +74,8 @@ def test_a_file_laid_out_differently_is_never_misread(spark, tmp_path):
 @pytest.mark.parametrize("portfolio", ["small_dir", "awkward_dir"])
 def test_a_load_stores_the_clean_loans_and_a_rerun_adds_none(spark, request, tmp_path, portfolio):
     data_dir = request.getfixturevalue(portfolio)
-    records, expected = table_rows(data_dir, "raw_loans"), run_sql(statement("clean_loans"), data_dir)
+    records = table_rows(data_dir, "raw_loans")
+    expected = run_sql(statement("clean_loans"), data_dir)
     path, out = write_loan_csv(tmp_path / "loans.csv", records), Outputs(spark, str(tmp_path))
     by_state = ingest.load_loan_file(spark, path, out.folder, partition_by_state=True)
     assert_same_rows(by_state.loans, expected)

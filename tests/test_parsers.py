@@ -29,8 +29,9 @@ def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
 
 def test_amounts(spark):
     read = {" $1,250.50 ": 1250.5, "-$5": -5.0, "1e3": 1000.0, "5.": 5.0, ".5": 0.5, "$ 7\xa0": 7.0}
-    junk = ["(500)", "12d", "9f", "0x1F", "inf", "1e999", "-1e999", "75 000", "1_000", "٣", ".", "$"]
-    assert_maps(spark, numbers.parse_amount, read | dict.fromkeys([*junk, "1.2.3", "nan", None]))
+    junk = ["(500)", "12d", "9f", "0x1F", "inf", "1e999", "-1e999", "75 000", "1_000", "٣"]
+    junk += [".", "$", "1.2.3", "nan", None]
+    assert_maps(spark, numbers.parse_amount, read | dict.fromkeys(junk))
 
 
 def test_only_nan_spells_nan(spark):
@@ -80,8 +81,9 @@ def test_two_digit_years_and_year_limits(spark):
 
 def test_other_text_is_no_standard_date(spark):
     impossible = ["2021-02-30", "2/29/2023", "31/12/2021", "00/00/0000", "20211301", "0-Mar-21"]
-    bad_times = ["2021-03-05 24:00:00", "2021-3-5 10:00:00", "2021-03-05t10:00:00", "2021-03-05 1:00"]
-    other = ["12345", "2021-03", "21-03-05", "5-March-21", "Sept 5, 2021", "2021-03-05\nx", "", None]
+    bad_times = ["2021-03-05 24:00:00", "2021-3-5 10:00:00", "2021-03-05t10:00:00"]
+    bad_times += ["2021-03-05 1:00", "2021-03-05\nx"]
+    other = ["12345", "2021-03", "21-03-05", "5-March-21", "Sept 5, 2021", "", None]
     assert_maps(spark, dates.parse_date, dict.fromkeys(impossible + bad_times + other))
 
 
@@ -135,13 +137,14 @@ def test_free_form_dates(spark):
         "Sept. 5, 2021": dt.date(2021, 9, 5),
         "August 2021": dt.date(2021, 8, 1),
     }
-    unreadable = ["2021-02-30", "2023-13-01", "9999-12-31", "12345", "not before May 2022", "pending"]
-    assert_maps(spark, dates.parse_any_date, cases | dict.fromkeys([*unreadable, "1.#IND", None]))
+    unreadable = ["2021-02-30", "2023-13-01", "9999-12-31", "12345", "not before May 2022"]
+    unreadable += ["pending", "1.#IND", None]
+    assert_maps(spark, dates.parse_any_date, cases | dict.fromkeys(unreadable))
 
 
 def test_free_form_methods(spark):
-    cases = {"3 May 2022": "free_form", "31/12/2021": "day_first", "May 2022": "month_only", "x": None}
-    assert_maps(spark, dates.free_form_method, cases)
+    cases = {"3 May 2022": "free_form", "31/12/2021": "day_first", "May 2022": "month_only"}
+    assert_maps(spark, dates.free_form_method, cases | {"x": None})
 
 
 def test_rounding_and_display(spark):

@@ -58,14 +58,14 @@ def test_the_loss_threshold(spark, segments, threshold, tightened):
 
 
 def test_decisions(spark):
-    segment_actions = ["Grow", "Maintain", None, "Tighten"]
+    actions = ["Grow", "Maintain", None, "Tighten"]
     expected = {
         0.0599: ["Grow", "Maintain", "Maintain", "Tighten"],
         0.06: ["Maintain", "Maintain", "Maintain", "Tighten"],
         0.13: ["Maintain", "Maintain", "Maintain", "Tighten"],
         0.1301: ["Tighten"] * 4,
     }
-    cases = [(score, *pair) for score, row in expected.items() for pair in zip(segment_actions, row)]
+    cases = [(score, *pair) for score, row in expected.items() for pair in zip(actions, row)]
     table = frame(spark, cases, "predicted_pd double, action string, expected string")
     assert table.where(underwriting.decision(F.col("action")) != F.col("expected")).collect() == []
 
@@ -77,7 +77,9 @@ def test_reasons_on_their_limits(spark):
         (0.31, 60, 99_999.0, 0.16): "industry:raises,term:raises,amount:raises,state:raises",
         (-0.31, 240, 1_000_001.0, -0.16): "industry:lowers,term:lowers,amount:lowers,state:lowers",
     }
-    schema = "sector_coefficient double, term_months int, loan_amount double, state_coefficient double"
+    schema = (
+        "sector_coefficient double, term_months int, loan_amount double, state_coefficient double"
+    )
     given = frame(spark, cases, schema).withColumn("reasons", reasons.reason_codes())
     assert {row[:4]: row.reasons for row in given.collect()} == cases
 

@@ -20,7 +20,8 @@ from tests.comparison import assert_same_rows
 @pytest.fixture
 def lopsided(spark):
     """Half of the rows share one key, and all rows share five values."""
-    return spark.range(3000).selectExpr("id", "if(id % 2 = 0, -1, id % 301) AS key", "id % 5 AS value")
+    key = "if(id % 2 = 0, -1, id % 301) AS key"
+    return spark.range(3000).selectExpr("id", key, "id % 5 AS value")
 
 
 @pytest.mark.parametrize("groups", [["key"], []])
@@ -73,7 +74,14 @@ def test_first_records_narrows_down_to_the_exact_ids(spark, count):
 
 @pytest.mark.parametrize(
     "paid, defaults, tested",
-    [(0, 0, (0, 0)), (0, 1, (0, 1)), (1, 1, (0, 1)), (9, 1, (2, 0)), (15, 5, (3, 1)), (90, 11, (19, 2))],
+    [
+        (0, 0, (0, 0)),
+        (0, 1, (0, 1)),
+        (1, 1, (0, 1)),
+        (9, 1, (2, 0)),
+        (15, 5, (3, 1)),
+        (90, 11, (19, 2)),
+    ],
 )
 def test_holdout_sizes(spark, paid, defaults, tested):
     loans = spark.range(paid + defaults).selectExpr("id AS loan_id", f"int(id >= {paid}) AS target")
@@ -87,7 +95,8 @@ def test_the_split_is_balanced_unbiased_and_repeatable(spark, medium_dir, tmp_pa
     rows = split.toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert len(test) == math.ceil(len(rows) / 5)
-    assert train.groupby("target").class_weight.sum().tolist() == pytest.approx([len(train) / 2] * 2)
+    weights = train.groupby("target").class_weight.sum()
+    assert weights.tolist() == pytest.approx([len(train) / 2] * 2)
     assert (test.loan_id < rows.loan_id.median()).mean() == pytest.approx(0.5, abs=0.03)
 
     shuffled = open_portfolio(spark, medium_dir).loans().repartition(5, "borr_name")
@@ -115,7 +124,8 @@ def test_the_sample_takes_a_tenth_of_every_segment(spark, request, portfolio):
     assert len({row.loan_id for row in sample}) == len(sample)
     for row in sample:
         segment = row.naics_sector, row.state
-        assert row.asDict() == {**book[row.loan_id], "sample_weight": sizes[segment] / drawn[segment]}
+        weight = sizes[segment] / drawn[segment]
+        assert row.asDict() == {**book[row.loan_id], "sample_weight": weight}
 
     median = sorted(book)[len(book) // 2]
     lower_half = sum(row.sample_weight for row in sample if row.loan_id < median) / len(book)

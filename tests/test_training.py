@@ -45,7 +45,8 @@ def test_coefficients_are_the_optimum(spark, request, portfolio):
 
 def test_the_solver_for_wide_models_finds_the_same_optimum(spark, awkward_dir):
     loans = open_portfolio(spark, awkward_dir).loans()
-    problem = features.labelled(loans), features.fit_feature_space(loans), F.array(F.lit(0)), {0: 0.5}
+    space = features.fit_feature_space(loans)
+    problem = features.labelled(loans), space, F.array(F.lit(0)), {0: 0.5}
     by_newton = logistic.fit_default_models(*problem)[0]
     by_mllib = logistic.fit_default_models(*problem, max_newton_width=0)[0]
     np.testing.assert_allclose(by_mllib.parameters, by_newton.parameters, atol=1e-4)
@@ -108,6 +109,8 @@ def test_the_model_job_trains_scores_and_exports(spark, small_dir, tmp_path):
     counts = (len(test), default.sum(), hits, flagged.sum() - hits)
     measured = training.holdout_metrics(spark, small_dir).first()
     assert tuple(measured) == pytest.approx((*counts, *metrics.values()))
+    calls = training.holdout_predictions(spark, small_dir).select("loan_id", "predicted_class")
+    assert dict(calls.collect()) == dict(zip(test.loan_id, flagged))
 
     exported = load_model(spark, out.json("model_params"))
     rescored = with_probability(out.read("scored_loans"), exported, "again")
@@ -148,7 +151,8 @@ def test_each_state_gets_its_own_optimum(spark, request, portfolio):
         if loans.target.nunique() < 2:
             continue
         design = brute_force.design_matrix(loans, book).filter(regex="^(?!state_)")
-        optimum, targets = brute_force.logistic_optimum(design, loans.target), loans.target.to_numpy()
+        targets = loans.target.to_numpy()
+        optimum = brute_force.logistic_optimum(design, targets)
         losses = np.logaddexp(0, (1 - 2 * targets) * (design @ optimum))
         log_loss = (brute_force.balanced_weights(targets) * losses).mean()
         expected = (len(loans), targets.sum(), *np.exp(optimum.iloc[:2]), log_loss)

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pyarrow.parquet as pq
-import pytest
 
 from lendwright import schemas
 from lendwright.operators.cleaning import clean_loans
@@ -62,7 +61,8 @@ def test_merging_the_same_updates_again_changes_nothing(spark, awkward_dir, tmp_
 
 def test_changes_are_told_against_the_book_across_merges(spark, tmp_path):
     def merge(*feed):
-        data_dir = write_portfolio(tmp_path / str(feed[0]["update_id"]), loan_book=book, loan_updates=feed)
+        folder = tmp_path / str(feed[0]["update_id"])
+        data_dir = write_portfolio(folder, loan_book=book, loan_updates=feed)
         merged = updates.upsert_loan_updates(spark, data_dir, str(tmp_path / "out"))
         return sorted(merged.select("loan_id", "state", "last_update_id", "change_type").collect())
 
@@ -149,5 +149,6 @@ def test_alerts_follow_late_reports_repeats_and_cures(spark, tmp_path):
     unusable = default(5, 3, "2025-05-01", approvaldate=None)
     alerts = deliver(default(3, 1, "2025-05-01"), default(4, 9, "2025-05-01"), unusable)
     assert alerts == [(1, may, 1, True, 0.5), (9, may, 1, False, None)]
-    alerts = deliver(default(3, 1, "2025-05-01"), default(6, 1, "2025-03-01"), update(7, 1, "2025-05-01"))
+    cure = update(7, 1, "2025-05-01")
+    alerts = deliver(default(3, 1, "2025-05-01"), default(6, 1, "2025-03-01"), cure)
     assert alerts == [(1, march, 2, False, 0.5), (9, may, 1, False, None)]
