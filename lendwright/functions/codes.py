@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.functions.text import strip
+from lendwright.functions.text import PADDING, extract
 from lendwright.schemas import CURRENT, DEFAULTED, PAID
 
 # Words that mark a status wherever they stand in it, so 'UNPAID' counts as paid. Defaults win.
@@ -18,12 +18,12 @@ def parse_sector(industry_code: Column) -> Column:
 
     A code that starts with 0, or has fewer than two characters before a point, gives null.
     """
-    return F.regexp_substr(strip(industry_code), F.lit(r"\A[^0.][^.]"))
+    return extract(industry_code, rf"(?!.{PADDING}\z)([^0.][^.]).*")
 
 
 def parse_state(text: Column) -> Column:
     """The trimmed, upper-cased state; null unless that is two characters long."""
-    return F.regexp_substr(F.upper(strip(text)), F.lit(r"(?s)\A..\z"))
+    return extract(F.upper(text), r"(.\P{IsWhite_Space})")
 
 
 def parse_status(text: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.functions.text import matches
+from lendwright.functions.text import PADDING, matches
 
 MONTHS = (
     "january",
@@ -88,8 +88,7 @@ def _any_of(forms: Sequence[str]) -> str:
     """A pattern for text in one of ``forms``, with any white space around it."""
     patterns = {field: pattern for field, (_, pattern) in _FIELDS.items()}
     choices = "|".join(form.format(**patterns) for form in forms)
-    padding = r"\p{IsWhite_Space}*+"
-    return f"{padding}(?:{choices}){padding}"
+    return f"{PADDING}(?:{choices}){PADDING}"
 
 
 def _read_forms(text: Column, forms: Sequence[str]) -> Column:

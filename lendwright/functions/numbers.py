@@ -7,25 +7,26 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.functions.text import matches, strip
+from lendwright.functions.text import PADDING, extract, matches
 
 # A plain decimal number. Spark's cast alone would also take '12d', '0x1p3' and 'Infinity'.
 _NUMBER = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def _bare_amount(text: Column) -> Column:
-    return strip(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
+def _without_symbols(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("$")), F.lit(","))
 
 
 def parse_amount(text: Column) -> Column:
     """The finite number in text such as ``' $1,250.50'``; null if there is none."""
-    number = F.regexp_substr(_bare_amount(text), F.lit(rf"\A{_NUMBER}\z")).try_cast("double")
+    number = extract(_without_symbols(text), f"({_NUMBER})").try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def spells_nan(text: Column) -> Column:
     """Whether an amount says outright that it is not a number, like ``'$nan'``. Never null."""
-    return F.coalesce(matches(_bare_amount(text), "[+-]?(?i:nan)"), F.lit(False))
+    spelled = matches(_without_symbols(text), f"{PADDING}[+-]?(?i:nan){PADDING}")
+    return F.coalesce(spelled, F.lit(False))
 
 
 def parse_term(text: Column) -> Column:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.functions.literals import constant
-
 # Every character with the Unicode White_Space property. Spark's own trim removes spaces only.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 
 # What spreadsheets and statistics tools write for "no value". Case and padding matter.
 MISSING_MARKERS = (
@@ -47,6 +46,13 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def null_if_missing(text: Column) -> Column:
-    """Null for a missing-value marker; any other text unchanged."""
-    return F.when(~F.array_contains(constant(MISSING_MARKERS, "array<string>"), text), text)
+def extract(text: Column, pattern: str) -> Column:
+    """The pattern's first group, if the text fits it between any white space; else null."""
+    found = F.regexp_extract(text, rf"(?s)\A{PADDING}{pattern}{PADDING}\z", 1)
+    return F.nullif(found, F.lit(""))
+
+
+def null_if_missing(name: str) -> Column:
+    """The named column, with null for a missing-value marker and any other text unchanged."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"CASE WHEN {name} NOT IN ({markers}) THEN {name} END")

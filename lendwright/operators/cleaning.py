@@ -34,19 +34,16 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return computed.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
-def _raw(name: str) -> Column:
-    return null_if_missing(F.col(name))
-
-
-def _amount_or_fallback(parsed: Column, text: Column) -> Column:
-    return F.coalesce(parsed, F.when(~spells_nan(text), FALLBACK_AMOUNT))
+def _amount_or_fallback(parsed: Column) -> Column:
+    """An unreadable amount gets the fallback, unless it spells NaN without being a marker."""
+    says_nan = spells_nan(null_if_missing("grossapproval"))
+    return F.coalesce(parsed, F.when(~says_nan, FALLBACK_AMOUNT))
 
 
 def _with_amount_and_date(records: DataFrame, read_date: DateParser) -> DataFrame:
-    amount = _raw("grossapproval")
     return with_columns_once(
         records,
-        loan_amount=_amount_or_fallback(parse_amount(F.col("grossapproval")), amount),
+        loan_amount=_amount_or_fallback(parse_amount(F.col("grossapproval"))),
         approval_date=read_date(F.col("approvaldate")),
     )
 
@@ -58,12 +55,13 @@ def is_usable() -> Column:
 
 def standardize(records: DataFrame, read_date: DateParser = parse_date) -> DataFrame:
     """Add the eight clean loan values to every record, with stand-ins for bad input."""
+    unknown = F.lit(UNKNOWN_CODE)
     return _with_amount_and_date(records, read_date).withColumns(
         {
-            "borr_name": F.coalesce(_raw("borrname"), F.lit(UNKNOWN_BORROWER)),
-            "program": F.coalesce(_raw("program"), F.lit(FALLBACK_PROGRAM)),
-            "naics_sector": F.coalesce(parse_sector(_raw("naicscode")), F.lit(UNKNOWN_CODE)),
-            "state": F.coalesce(parse_state(_raw("borrstate")), F.lit(UNKNOWN_CODE)),
+            "borr_name": F.coalesce(null_if_missing("borrname"), F.lit(UNKNOWN_BORROWER)),
+            "program": F.coalesce(null_if_missing("program"), F.lit(FALLBACK_PROGRAM)),
+            "naics_sector": F.coalesce(parse_sector(null_if_missing("naicscode")), unknown),
+            "state": F.coalesce(parse_state(null_if_missing("borrstate")), unknown),
             "term_months": F.coalesce(parse_term(F.col("terminmonths")), F.lit(FALLBACK_TERM)),
             "status": parse_status(F.col("loanstatus")),
         }
@@ -81,7 +79,7 @@ def clean_loans(
 def rejected_records(records: DataFrame, read_date: DateParser = parse_date) -> DataFrame:
     """The records that ``clean_loans`` drops, unchanged, with the first ``reason`` that applies."""
     reason = (
-        F.when(_raw("approvaldate").isNull(), "missing_date")
+        F.when(null_if_missing("approvaldate").isNull(), "missing_date")
         .when(F.isnull("approval_date"), "bad_date")
         .otherwise("nan_amount")
     )
@@ -96,7 +94,7 @@ def amounts_and_terms(records: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "loan_id",
-        _amount_or_fallback(F.col("amount"), _raw("grossapproval")).alias("loan_amount"),
+        _amount_or_fallback(F.col("amount")).alias("loan_amount"),
         F.isnotnull("amount").alias("amount_parsed"),
         F.coalesce("term", F.lit(FALLBACK_TERM)).alias("term_months"),
         F.isnotnull("term").alias("term_parsed"),

@@ -38,7 +38,7 @@ def fallback_counts(records: DataFrame) -> DataFrame:
         "terminmonths": parse_term,
         "approvaldate": parse_date,
     }
-    text = records.select(*(null_if_missing(F.col(name)).alias(name) for name in RAW_VALUES))
+    text = records.select(*(null_if_missing(name).alias(name) for name in RAW_VALUES))
     values = {f"{name}_value": parse(F.col(name)) for name, parse in parsers.items()}
 
     def tally(name: str) -> Column:
@@ -58,7 +58,7 @@ def code_mappings(records: DataFrame) -> DataFrame:
     """
     parsers = {"naicscode": parse_sector, "borrstate": parse_state, "loanstatus": parse_status}
     values = records.unpivot([], list(parsers), "column_name", "text")
-    raw_value = F.coalesce(null_if_missing(F.col("text")), F.lit("")).alias("raw_value")
+    raw_value = F.coalesce(null_if_missing("text"), F.lit("")).alias("raw_value")
     counts = values.groupBy("column_name", raw_value).agg(F.count("*").alias("records"))
     cleaned = [
         F.when(F.col("column_name") == name, parse(F.col("raw_value")))

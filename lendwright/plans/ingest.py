@@ -97,7 +97,7 @@ def quarantine_rejected_loans(
     """Store the records that a load drops, whole and with the reason, so they can be repaired."""
     rejected = cleaning.rejected_records(_records_to_parse(spark, data_dir))
     stored = Outputs(spark, output_dir).store("quarantined_loans", rejected)
-    causes = {name: null_if_missing(F.col(name)) for name in ("approvaldate", "grossapproval")}
+    causes = {name: null_if_missing(name) for name in ("approvaldate", "grossapproval")}
     return stored.withColumns(causes).select("loan_id", "reason", *causes)
 
 

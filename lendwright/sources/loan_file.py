@@ -88,5 +88,5 @@ def _options(header: Sequence[str]) -> dict[str, str]:
 def _loan_columns(text: DataFrame) -> DataFrame:
     keyed = "loan_id" in text.columns
     loan_id = F.col("loan_id").cast("bigint") if keyed else F.monotonically_increasing_id()
-    values = [null_if_missing(text[name]).alias(name) for name in RAW_VALUES]
+    values = [null_if_missing(name).alias(name) for name in RAW_VALUES]
     return text.select(loan_id.alias("loan_id"), *values)

@@ -19,7 +19,7 @@ def assert_maps(spark, function, cases, data_type="string"):
 def test_missing_markers_are_exact(spark):
     kept = {value: value for value in (" N/A", "none", "  ", "NAN", "0")}
     missing = dict.fromkeys([None, "", "NA", "#N/A N/A", "-1.#QNAN", "<NA>"])
-    assert_maps(spark, text.null_if_missing, kept | missing)
+    assert_maps(spark, lambda _: text.null_if_missing("value"), kept | missing)
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
@@ -47,13 +47,14 @@ def test_terms(spark):
 
 def test_sectors(spark):
     read = {"722511": "72", " 722511.0": "72", "ab12": "ab", " N/A": "N/", "7 1": "7 ", "𝟟𝟚𝟚": "𝟟𝟚"}
-    unusable = ["7", "7 ", "7.25", ".72", "0", "012345", None]
+    unusable = ["7", "7 ", "7\xa0 ", "  ", "7.25", ".72", "0", "012345", None]
     assert_maps(spark, codes.parse_sector, read | dict.fromkeys(unusable))
 
 
 def test_states(spark):
     read = {" ca ": "CA", "\tca\xa0": "CA", "zz": "ZZ", "--": "--", "ß": "SS"}
-    assert_maps(spark, codes.parse_state, read | dict.fromkeys(["Texas", "C", "C A", "aß", None]))
+    unusable = ["Texas", "C", "C ", " C", "  ", "C A", "aß", None]
+    assert_maps(spark, codes.parse_state, read | dict.fromkeys(unusable))
 
 
 def test_statuses(spark):
