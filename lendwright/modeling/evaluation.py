@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from lendwright.functions.literals import constant
 from lendwright.functions.measures import ratio_or_zero, total
-from lendwright.operators.skew import with_tiles
+from lendwright.operators.skew import for_sketching, with_tiles
 
 FLAG_ABOVE = 0.5
 
@@ -99,7 +99,7 @@ def sketched_separation(scored: DataFrame, group: str) -> DataFrame:
     """
     midpoints = [(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)]
     shares = constant(midpoints, "array<double>")
-    classes = scored.groupBy(group, "target").agg(
+    classes = for_sketching(scored).groupBy(group, "target").agg(
         F.count("*").alias("loans"),
         F.percentile_approx("predicted_pd", shares, _SKETCH_ACCURACY).alias("points"),
     )

@@ -110,16 +110,22 @@ def _penalty(parameters: np.ndarray) -> float:
 def _by_newton(
     rows: DataFrame, space: FeatureSpace, strengths: Mapping[int, float]
 ) -> dict[int, Point]:
+    solvable = set()
+
     def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Slope]]:
         # At most two rows per model and segment, and the space's width bounds the segments.
         sums = _segment_sums(rows, space, trials).toArrow().to_pandas()
         for number, cells in sums.groupby("model"):
             if cells["target"].nunique() == 2:
+                solvable.add(number)
                 yield number, _slope(cells, space, trials[number], strengths[number])
 
     resolution = np.ones(space.width + 1)
     resolution[: len(_NUMERICS)] = 1 / _LARGEST_SCALED_VALUE
-    return minimize(evaluate, strengths, resolution, MAX_ITERATIONS)
+    minima = minimize(evaluate, strengths, resolution, MAX_ITERATIONS)
+    if solvable - minima.keys():
+        raise TrainingError("the fit did not converge; check the loans for absurd amounts")
+    return minima
 
 
 def _segment_sums(

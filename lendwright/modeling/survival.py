@@ -18,7 +18,8 @@ from lendwright.actions import cached, collect_bounded
 from lendwright.functions.dates import parse_date
 from lendwright.functions.measures import is_defaulted
 from lendwright.modeling.newton import Slope, minimize
-from lendwright.operators.cleaning import clean_loans, with_columns_once
+from lendwright.operators.cleaning import clean_loans
+from lendwright.operators.projection import with_columns_once
 
 DAYS_PER_MONTH = 30
 HAZARD_FEATURES = {"amount_millions": "loan_amount / 1000000", "term_years": "term_months / 12"}

@@ -41,10 +41,11 @@ def cross_validate(
 
     memberships = F.get(constant(trained, "array<array<int>>"), fold)
     strengths = {number: 10.0**power for number, (power, _) in settings.items()}
-    fits = fit_default_models(spread(resolved), space, memberships, strengths)
+    rows = spread(resolved)
+    fits = fit_default_models(rows, space, memberships, strengths)
 
     tested_by = F.explode(F.get(constant(tested, "array<array<int>>"), fold))
-    left_out = encode(resolved, space).withColumn("model", tested_by)
+    left_out = encode(rows, space).withColumn("model", tested_by)
     scored = with_log_odds(left_out, space, {n: fit.parameters for n, fit in fits.items()})
     areas = roc_auc(scored.withColumn("predicted_pd", sigmoid(F.col("log_odds"))), "model")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lendwright.functions import names
 from lendwright.functions.measures import is_defaulted, is_open, total
-from lendwright.operators.cleaning import with_columns_once
-from lendwright.operators.skew import with_group_totals
+from lendwright.operators.projection import with_columns_once
+from lendwright.operators.skew import for_sketching, with_group_totals
 from lendwright.schemas import ALL, SEGMENT
 from lendwright.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def distinct_borrowers(loans: DataFrame) -> DataFrame:
     Each loan enters one sketch, that of its segment; the totals merge those sketches.
     """
     hashed = _named_loans(loans).select(*SEGMENT, F.xxhash64("borrower").alias("borrower"))
-    segments = hashed.groupBy(*SEGMENT).agg(
+    segments = for_sketching(hashed).groupBy(*SEGMENT).agg(
         F.count("*").alias("loans"), F.hll_sketch_agg("borrower", SKETCH_BITS).alias("sketch")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
@@ -63,16 +63,15 @@ def _trade_name_owners(parsed: DataFrame) -> DataFrame:
         F.min("owner").alias("owner"), F.max("owner").alias("rival")
     )
     undisputed = claims.where("owner = rival").where(~F.col("name").isin(*names.NAMELESS))
-    undisputed = materialize(undisputed.drop("rival"))
-    firms = parsed.where("has_legal_form OR size(trade_names) > 0").select("name")
-    return undisputed.join(firms.join(undisputed, "name").distinct(), "name", "left_anti")
+    firms = parsed.where("has_legal_form OR size(trade_names) > 0").select("name").distinct()
+    return undisputed.join(firms, "name", "left_anti").drop("rival")
 
 
 def link_firms(loans: DataFrame) -> DataFrame:
     """Each loan with the firm behind it, and that firm's totals.
 
-    Spellings are linked when they agree but for case, accents, punctuation, legal form, trade
-    names and co-borrowers, or when one is the other's trade name. Both are equality tests on
+    Spellings are linked when they agree but for case, accents, spacing, punctuation, legal form,
+    trade names and co-borrowers, or when one is the other's trade name. Both are equality tests on
     keys, so no pairs of names are ever compared. Names that merely look alike stay apart. The
     ``firm_id`` is the firm's smallest ``loan_id``; a nameless loan is a firm of its own.
     """
@@ -92,14 +91,15 @@ def link_firms(loans: DataFrame) -> DataFrame:
     name = F.coalesce("owner", "name")
     keyed = (
         parsed.join(materialize(_trade_name_owners(parsed)), "name", "left")
-        .withColumn("firm_name", F.when(~name.isin(*names.NAMELESS), name))
-        .withColumn("firm", F.expr("coalesce(firm_name, concat('#', loan_id))"))
+        .withColumn("known_as", F.when(~name.isin(*names.NAMELESS), name))
+        .withColumn("firm", F.expr("coalesce(replace(known_as, ' '), concat('#', loan_id))"))
     )
     totals = {
         "firm_id": F.min("loan_id"),
+        "firm_name": F.min("known_as"),
         "firm_loans": F.count("*"),
         "firm_amount": F.sum("loan_amount"),
         "firm_open_amount": F.sum(F.when(is_open(), F.col("loan_amount")).otherwise(0.0)),
     }
     linked = with_group_totals(keyed, ["firm"], "loan_id", totals)
-    return linked.select("loan_id", "borr_name", "loan_amount", "firm_name", *totals)
+    return linked.select("loan_id", "borr_name", "loan_amount", *totals)

@@ -11,6 +11,7 @@ from lendwright.functions.codes import parse_sector, parse_state, parse_status
 from lendwright.functions.dates import parse_date
 from lendwright.functions.numbers import parse_amount, parse_term, spells_nan
 from lendwright.functions.text import null_if_missing
+from lendwright.operators.projection import with_columns_once
 from lendwright.schemas import (
     FALLBACK_AMOUNT,
     FALLBACK_PROGRAM,
@@ -23,17 +24,6 @@ from lendwright.schemas import (
 DateParser = Callable[[Column], Column]
 
 
-def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters test.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, which
-    would parse each value twice. It does not push one through a generator.
-    """
-    names = ", ".join(columns)
-    computed = frame.withColumns(columns)
-    return computed.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
-
-
 def _amount_or_fallback(parsed: Column) -> Column:
     """An unreadable amount gets the fallback, unless it spells NaN without being a marker."""
     says_nan = spells_nan(null_if_missing("grossapproval"))

@@ -12,7 +12,7 @@ from lendwright.functions.literals import constant
 from lendwright.functions.measures import is_defaulted, is_open, scale_odds, total
 from lendwright.functions.numbers import parse_amount
 from lendwright.operators.cleaning import clean_loans
-from lendwright.operators.skew import with_tiles
+from lendwright.operators.skew import for_sketching, with_tiles
 from lendwright.policy import STANDARD_POLICY, TIGHTEN, Policy
 from lendwright.schemas import ALL, SEGMENT
 
@@ -95,7 +95,7 @@ def loan_quantiles(
     """Approximate percentiles of amount, probability and expected loss, per sector and overall."""
     measures = ["loan_amount", "predicted_pd", "expected_loss"]
     shares = [percentile / 100 for percentile in percentiles]
-    sketches = scored_loans.rollup("naics_sector").agg(
+    sketches = for_sketching(scored_loans).rollup("naics_sector").agg(
         F.count("*").alias("loans"),
         *(F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias(name) for name in measures),
     )

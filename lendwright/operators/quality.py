@@ -10,7 +10,8 @@ from lendwright.functions.dates import free_form_method, parse_date, parse_free_
 from lendwright.functions.measures import is_defaulted, is_resolved
 from lendwright.functions.numbers import parse_amount, parse_term
 from lendwright.functions.text import null_if_missing
-from lendwright.operators.cleaning import is_usable, standardize, with_columns_once
+from lendwright.operators.cleaning import is_usable, standardize
+from lendwright.operators.projection import with_columns_once
 from lendwright.operators.skew import with_group_totals, with_row_numbers
 from lendwright.schemas import LOAN_VALUES, RAW_VALUES, UNKNOWN_CODE
 from lendwright.sources.scratch import materialize

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lendwright.operators.skew import shuffle_width
+from lendwright.operators.skew import for_sketching, shuffle_width
 from lendwright.schemas import SEGMENT
 from lendwright.sources.scratch import materialize
 
 SEED = 42
+# Samples draw apart from splits, or they would consist of held-out loans.
+SAMPLE_SEED = 43
 
 _MAX_IDS_IN_ONE_TASK = 5_000_000
 _ID_SKETCH_ACCURACY = 1000
@@ -57,7 +59,7 @@ def tickets_at(loans: DataFrame, strata: Sequence[str], places: Column, seed: in
     )
 
 
-def segment_sample(loans: DataFrame, one_in: int = 10, seed: int = SEED) -> DataFrame:
+def segment_sample(loans: DataFrame, one_in: int = 10, seed: int = SAMPLE_SEED) -> DataFrame:
     """One loan in ``one_in`` of every segment, rounded up, with the ``sample_weight`` of each."""
     drawn = F.expr(f"array((stratum_size + {one_in - 1}) div {one_in})")
     cutoffs = materialize(tickets_at(loans, SEGMENT, drawn, seed))
@@ -76,7 +78,8 @@ def first_records(
     ids = records.select("loan_id")
     while (candidates := ids.count()) > max(4 * count, max_sorted):
         share = (count + 1) / candidates + 3 / _ID_SKETCH_ACCURACY
-        (bound,) = ids.agg(F.percentile_approx("loan_id", share, _ID_SKETCH_ACCURACY)).first()
+        quantile = F.percentile_approx("loan_id", share, _ID_SKETCH_ACCURACY)
+        (bound,) = for_sketching(ids).agg(quantile).first()
         records = records.where(F.col("loan_id") <= bound)
         ids = records.select("loan_id")
     if candidates <= count:

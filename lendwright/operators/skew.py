@@ -18,6 +18,8 @@ from lendwright.sources.scratch import materialize
 HOT_GROUP_ROWS = 200_000
 # How many of its rows the search for such groups expects to sample.
 _HOT_GROUP_HITS = 200
+# At most this many groups are broadcast. Any other holds too small a share of the rows to matter.
+_MAX_HOT_GROUPS = 20_000
 
 
 def shuffle_width(frame: DataFrame) -> int:
@@ -34,6 +36,16 @@ def spread(frame: DataFrame, key: str = "loan_id") -> DataFrame:
     return frame.repartition(cores, key) if 2 * frame.rdd.getNumPartitions() < cores else frame
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Give each task several input splits, without a shuffle.
+
+    One task merges all partial sketches of a group. This ties their number to the size of the
+    cluster, where it would otherwise grow with the data.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(cores, shuffle_width(frame)))
+
+
 def with_row_numbers(
     frame: DataFrame, groups: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -86,13 +98,15 @@ def with_group_totals(
     keys = list(keys)
     fraction = min(_HOT_GROUP_HITS / hot_rows, 1.0)
     sampled = table.select(keys).sample(fraction, seed=0).groupBy(keys).count()
-    hot_keys = materialize(sampled.where(F.col("count") >= hot_rows * fraction).select(keys))
+    suspects = sampled.where(F.col("count") >= hot_rows * fraction)
+    hot_keys = materialize(suspects.orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS).select(keys))
     if hot_keys.isEmpty():
         group = Window.partitionBy(*keys)
         return table.withColumns({name: value.over(group) for name, value in totals.items()})
 
     hot_totals = F.struct(*(value.alias(name) for name, value in totals.items())).alias("_hot")
-    hot = materialize(table.join(hot_keys, keys).groupBy(keys).agg(hot_totals))
+    hot = table.join(F.broadcast(hot_keys), keys).groupBy(keys).agg(hot_totals)
+    marked = table.join(F.broadcast(materialize(hot)), keys, "left")
     group = Window.partitionBy(*keys, F.when(F.isnotnull("_hot"), F.col(row_id)))
     either = {name: F.coalesce(f"_hot.{name}", value.over(group)) for name, value in totals.items()}
-    return table.join(hot, keys, "left").withColumns(either).select(*table.columns, *totals)
+    return marked.withColumns(either).select(*table.columns, *totals)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright import schemas
-from lendwright.errors import require_columns
+from lendwright.errors import JobError, require_columns
 from lendwright.modeling.model import DefaultModel
 from lendwright.operators.scorecard import build_scorecard, segment_totals
 from lendwright.operators.scoring import with_scores
@@ -52,7 +52,10 @@ class Portfolio:
         path = f"{self.folder}/policy.json"
         if not files.exists(self.spark, path):
             return STANDARD_POLICY
-        return Policy(**json.loads(files.read_text(self.spark, path)))
+        try:
+            return Policy(**json.loads(files.read_text(self.spark, path)))
+        except (TypeError, ValueError) as error:
+            raise JobError(f"{path} is not a valid policy: {error}") from error
 
     @cached_property
     def model(self) -> DefaultModel:

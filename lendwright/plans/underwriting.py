@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.actions import run_together
+from lendwright.errors import JobError
 from lendwright.operators import monitoring, reasons, underwriting, views
 from lendwright.operators.scoring import with_effects, with_explained_scores, with_probability
 from lendwright.plans.outputs import Outputs
@@ -51,6 +52,24 @@ def underwrite_applications(
     return decisions
 
 
+def assess_application(
+    spark: SparkSession, data_dir: str, amount: float, term_months: int, sector: str, state: str
+) -> DataFrame:
+    """Try out one application: its decision, with one row per reason. Nothing is kept."""
+    portfolio = open_portfolio(spark, data_dir)
+    row = (0, None, None, float(amount), term_months, sector, state)
+    request = spark.createDataFrame([row], APPLICATIONS)
+    scorecard = materialize(portfolio.scorecard())
+    if refused := underwriting.refused_requests(request, scorecard, portfolio.policy).first():
+        raise JobError(f"the application fails the checks of its {refused.failed_checks}")
+    effects = with_effects(request, portfolio.model)
+    given = reasons.explain(effects, portfolio.industry_names(), portfolio.policy)
+    assessed = _decide(portfolio, request, scorecard).join(given, "application_id")
+    return assessed.orderBy("position").select(
+        "decision_label", "predicted_pd", "expected_loss", "segment_default_rate_pct", "message"
+    )
+
+
 def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each application's amount and term, and that the book knows its sector and state."""
     portfolio = open_portfolio(spark, data_dir)

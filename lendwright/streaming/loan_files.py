@@ -46,7 +46,8 @@ def follow_scorecard(
     """Keep the scorecard of all loan CSVs landed so far, scored with the portfolio's live model.
 
     The state is one row of totals per segment. Every batch decides all actions afresh, because
-    the loss threshold moves even for segments that the batch did not touch.
+    the loss threshold moves even for segments that the batch did not touch. Loans keep the
+    score they got on arrival, so start on a new output folder when the live model changes.
     """
     portfolio = open_portfolio(spark, data_dir)
     scored = with_scores(_arriving_loans(spark, landing_dir, header), portfolio.model)

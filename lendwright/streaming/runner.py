@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lendwright.errors import JobError
 from lendwright.plans.outputs import Outputs
-from lendwright.sources.tables import RollingWriter
+from lendwright.sources.tables import RollingWriter, complete_versions
 
 # State with a row per loan or application outgrows the heap, so it is kept in RocksDB, which
 # uploads only each batch's changes to the checkpoint.
@@ -22,11 +23,11 @@ LARGE_STATE = {
 
 
 @contextmanager
-def large_state(spark: SparkSession, settings: Mapping[str, str] = LARGE_STATE) -> Iterator[None]:
-    """Give queries started inside the block ``settings``, except those the session has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Give queries started inside the block ``LARGE_STATE``, unless the session chose otherwise."""
+    unset = [key for key in LARGE_STATE if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, LARGE_STATE[key])
     try:
         yield
     finally:
@@ -43,6 +44,8 @@ def _start(
 
 def append_to(rows: DataFrame, out: Outputs, table: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a table. The file sink's own log makes that exactly once."""
+    if complete_versions(out.spark, out.table(table)):
+        raise JobError(f"a batch job owns {out.table(table)}; stream to another output folder")
     writer = rows.writeStream.format("parquet").option("path", out.table(table))
     return _start(writer, out, table, interval)
 

@@ -16,7 +16,7 @@ FIRMS = [
         "Floors Too",
     ],
     ["Birch Café", "BIRCH CAFE LTD", "Birch Cafe\N{COMBINING ACUTE ACCENT} Inc"],
-    ["O'Dell Phở House", "ODell Pho House Corp."],
+    ["O'Dell Phở House", "ODell Pho House Corp.", "O-Dell PhoHouse"],
     ["山田 食堂", "山田 食堂 Co."],
     ["山本 食堂"],
     ["Alder Tile"],

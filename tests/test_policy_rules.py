@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwright import schemas
-from lendwright.errors import MissingColumnError, MissingInputError
+from lendwright.errors import JobError, MissingColumnError, MissingInputError
 from lendwright.modeling.model import DefaultModel, FeatureSpace
 from lendwright.operators import rankings, reasons, scorecard, scoring, underwriting
 from lendwright.plans import reports
@@ -119,6 +119,16 @@ def test_underwriting_sets_invalid_applications_aside(spark, tmp_path):
     assert invalid.collect() == [(2, "amount,state")]
 
 
+def test_one_application_can_be_tried_out(spark, tmp_path):
+    saved = [model_file(1, model(0.0))]
+    data_dir = write_portfolio(tmp_path, loan_book=[loan(1)], model_files=saved)
+    rows = underwriting_jobs.assess_application(spark, data_dir, 50_000, 84, "72", "CA").collect()
+    assert [row[:3] for row in rows] == [("TIGHTEN (DECLINE / ENHANCED VETTING)", 0.5, 25_000)] * 2
+    assert "Food Services" in rows[0].message and "$50,000.00" in rows[1].message
+    with pytest.raises(JobError, match="term,state"):
+        underwriting_jobs.assess_application(spark, data_dir, 50_000, 6, "72", "TX")
+
+
 @pytest.mark.parametrize(
     "tables, complaint",
     [
@@ -157,6 +167,10 @@ def test_a_portfolio_can_override_the_policy_and_lack_industry_names(spark, tmp_
     assert summary.grow_sectors == "Healthcare, Professional Services"
     assert summary.tighten_sectors == "Accommodation & Food Services"
 
+    (tmp_path / "policy.json").write_text(json.dumps({"grow_bellow_pct": 1}))
+    with pytest.raises(JobError, match="grow_bellow_pct"):
+        reports.executive_summary(spark, data_dir)
+
 
 def test_the_wide_grid_holds_the_same_cells(spark, awkward_dir, tmp_path):
     cells = reports.expected_loss_matrix(spark, awkward_dir, str(tmp_path)).collect()

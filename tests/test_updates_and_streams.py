@@ -4,8 +4,10 @@ import datetime as dt
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from lendwright import schemas
+from lendwright.errors import JobError
 from lendwright.operators.cleaning import clean_loans
 from lendwright.operators.scorecard import build_scorecard, segment_totals
 from lendwright.operators.scoring import with_scores
@@ -90,6 +92,13 @@ def test_landed_loan_files_are_loaded_exactly_once(spark, awkward_dir, tmp_path)
     assert_same_rows(feed.out.read("loans"), run_sql(statement("clean_loans"), awkward_dir))
 
 
+def test_a_stream_refuses_a_table_that_a_batch_load_replaces(spark, tmp_path):
+    feed = Feed(spark, tmp_path, loan_files.follow_loan_files)
+    feed.out.store("loans", builders.loans_frame(spark, [loan(1)]))
+    with pytest.raises(JobError, match="another output folder"):
+        feed.deliver([builders.record(2)])
+
+
 def test_the_streamed_scorecard_equals_a_rebuild(spark, small_dir, tmp_path):
     feed = Feed(spark, tmp_path, loan_files.follow_scorecard, data_dir=small_dir)
     feed.deliver_shuffled(table_rows(small_dir, "raw_loans"))
