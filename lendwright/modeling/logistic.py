@@ -5,13 +5,14 @@ a row weighs ``rows / (2 * rows of its class)``.
 
 All loans of a segment share their indicators, so a few sums per segment give the exact gradient
 and Hessian. Newton's method then needs about ten passes where L-BFGS needs hundreds, is as exact
-for rare codes as for common ones, and fits many models (folds, states) in the same passes. Beyond
-``MAX_NEWTON_WIDTH`` features the Hessian is too large, and MLlib's L-BFGS takes over.
+for rare codes as for common ones, and fits many models (folds, states) in the same passes. With
+so many codes that the sums or the Hessian could outgrow memory, MLlib's L-BFGS takes over.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -30,7 +31,8 @@ from lendwright.modeling.newton import Point, Slope, minimize
 from lendwright.modeling.splitting import balancing_weight, class_sizes
 
 MAX_ITERATIONS = 1000
-MAX_NEWTON_WIDTH = 1000
+MAX_NEWTON_WIDTH = 4000
+MAX_NEWTON_SEGMENTS = 3_000_000
 
 _NUMERICS = ("scaled_amount", "scaled_term")
 # What a coefficient multiplies: a numeric feature, or 1 for the indicators and the intercept.
@@ -74,7 +76,9 @@ def fit_default_models(
     """
     columns = ["target", *_NUMERICS, *indicator_blocks(space)]
     encoded = encode(labelled, space).select(*columns, memberships.alias("models"))
-    solve = _by_newton if space.width <= max_newton_width else _by_lbfgs
+    segments = len(strengths) * math.prod(map(len, indicator_blocks(space).values()))
+    is_small = space.width <= max_newton_width and segments <= MAX_NEWTON_SEGMENTS
+    solve = _by_newton if is_small else _by_lbfgs
     with cached(encoded):
         rows = encoded.select(*columns, F.explode("models").alias("model"))
         minima = solve(rows, space, strengths)
@@ -113,7 +117,7 @@ def _by_newton(
     solvable = set()
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Slope]]:
-        # At most two rows per model and segment, and the space's width bounds the segments.
+        # At most two rows for each of at most MAX_NEWTON_SEGMENTS pairs of model and segment.
         sums = _segment_sums(rows, space, trials).toArrow().to_pandas()
         for number, cells in sums.groupby("model"):
             if cells["target"].nunique() == 2:
@@ -162,14 +166,18 @@ def _slope(cells: pd.DataFrame, space: FeatureSpace, parameters: np.ndarray, c:
     touched += [(cells[column].to_numpy(), one) for column in indicator_blocks(space)]
     touched += [(np.full(len(cells), space.width), one)]
 
-    penalised = np.append(np.ones(space.width), 0.0)
-    gradient, hessian = penalised * parameters, np.diag(penalised)
-    for positions, i in touched:
-        np.add.at(gradient, positions, weight * cells[f"first_{i}"].to_numpy())
+    # A code without loans keeps its coefficient of 0, so it is left out of the matrix.
+    free = np.unique([positions for positions, _ in touched])
+    touched = [(free.searchsorted(positions), factor) for positions, factor in touched]
+
+    penalised = (free != space.width).astype(float)
+    gradient, hessian = penalised * parameters[free], np.diag(penalised)
+    for places, i in touched:
+        np.add.at(gradient, places, weight * cells[f"first_{i}"].to_numpy())
         for others, j in touched:
             second = cells[f"second_{min(i, j)}{max(i, j)}"].to_numpy()
-            np.add.at(hessian, (positions, others), weight * second)
-    return Slope(weight @ cells["loss"].to_numpy() + _penalty(parameters), gradient, hessian)
+            np.add.at(hessian, (places, others), weight * second)
+    return Slope(weight @ cells["loss"].to_numpy() + _penalty(parameters), gradient, hessian, free)
 
 
 def _by_lbfgs(

@@ -18,11 +18,15 @@ _ROUNDING = 1e-11
 
 
 class Slope(NamedTuple):
-    """An objective at one point, with its first and second derivatives."""
+    """An objective at one point, with its first and second derivatives.
+
+    They are taken by the ``free`` parameters; any others are at their best already.
+    """
 
     value: float
     gradient: np.ndarray
     hessian: np.ndarray
+    free: np.ndarray | slice = slice(None)
 
 
 class Point(NamedTuple):
@@ -57,12 +61,14 @@ def minimize(
             if last and not slope.value <= last.value + _ROUNDING * abs(last.value):
                 trials[problem] = (here + last.parameters) / 2
                 continue
+            step = np.zeros_like(here)
             try:
-                step = np.linalg.solve(slope.hessian, -slope.gradient)
+                step[slope.free] = np.linalg.solve(slope.hessian, -slope.gradient)
             except np.linalg.LinAlgError:
                 continue
             if np.all(np.abs(step) <= STEP_TOLERANCE * (np.abs(here) + resolution)):
-                minima[problem] = Point(here + step, slope.value + slope.gradient @ step / 2)
+                gain = slope.gradient @ step[slope.free] / 2
+                minima[problem] = Point(here + step, slope.value + gain)
             elif np.isfinite(step).all():
                 best[problem] = Point(here, slope.value)
                 trials[problem] = here + step

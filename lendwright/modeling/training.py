@@ -34,18 +34,18 @@ class Training:
         flagged = f"int(predicted_pd > {FLAG_ABOVE}) AS predicted_class"
         return tested.selectExpr("loan_id", "target", "predicted_pd", flagged)
 
-    def metrics(self, loans: DataFrame) -> DataFrame:
-        """One row: the held-out loans' counts and ``METRICS``, unweighted."""
-        tested = self.predictions(loans)
-        area = roc_auc(tested).select("roc_auc").scalar()
-        measured = classification_metrics(tested).withColumn("roc_auc", area)
-        return measured.selectExpr(
-            "true_positives + false_positives + false_negatives + true_negatives AS test_loans",
-            "true_positives + false_negatives AS test_defaults",
-            "true_positives",
-            "false_positives",
-            *METRICS,
-        )
+
+def holdout_summary(predictions: DataFrame) -> DataFrame:
+    """One row: the held-out loans' counts and ``METRICS``, unweighted."""
+    area = roc_auc(predictions).select("roc_auc").scalar()
+    measured = classification_metrics(predictions).withColumn("roc_auc", area)
+    return measured.selectExpr(
+        "true_positives + false_positives + false_negatives + true_negatives AS test_loans",
+        "true_positives + false_negatives AS test_defaults",
+        "true_positives",
+        "false_positives",
+        *METRICS,
+    )
 
 
 def train(loans: DataFrame) -> Training:

@@ -22,6 +22,7 @@ from lendwright.operators.lookups import with_lookup
 from lendwright.operators.scoring import with_probability
 from lendwright.operators.skew import spread
 from lendwright.operators.totals import loan_totals
+from lendwright.schemas import SEGMENT
 
 
 def cross_validate(
@@ -42,7 +43,8 @@ def cross_validate(
     memberships = F.get(constant(trained, "array<array<int>>"), fold)
     strengths = {number: 10.0**power for number, (power, _) in settings.items()}
     rows = spread(resolved)
-    fits = fit_default_models(rows, space, memberships, strengths)
+    # Each loan adds to its segment's sums in many models, which is faster segment by segment.
+    fits = fit_default_models(rows.sortWithinPartitions(*SEGMENT), space, memberships, strengths)
 
     tested_by = F.explode(F.get(constant(tested, "array<array<int>>"), fold))
     left_out = encode(rows, space).withColumn("model", tested_by)

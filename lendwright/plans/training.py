@@ -6,12 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.actions import run_together
+from lendwright.actions import cached, run_together
 from lendwright.modeling import features, inspection
 from lendwright.modeling.logistic import fit_default_model
 from lendwright.modeling.model import DefaultModel
 from lendwright.modeling.splitting import balancing_weight, plan_holdout
-from lendwright.modeling.training import METRICS, Training, train
+from lendwright.modeling.training import METRICS, Training, holdout_summary, train
 from lendwright.operators.scoring import with_probability, with_scores
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
@@ -27,7 +27,8 @@ def _fit_on_all(loans: DataFrame) -> DefaultModel:
 
 
 def _publish_metrics(training: Training, loans: DataFrame, out: Outputs) -> DataFrame:
-    metrics = out.store(outputs.MODEL_METRICS, training.metrics(loans))
+    with cached(training.predictions(loans)) as predictions:
+        metrics = out.store(outputs.MODEL_METRICS, holdout_summary(predictions))
     document = metrics.select(*METRICS).first().asDict()
     export_json(out.spark, document, out.json(outputs.MODEL_METRICS))
     log.info("on held-out loans: %s", document)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +32,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files at or below a path or pattern, listed lazily and without those Spark hides."""
+    file_system, location = _locate(spark, pattern)
+    for match in file_system.globStatus(location) or ():
+        root, listing = match.getPath().toString(), file_system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            path = listing.next().getPath().toString()
+            if not re.search(r"/[_.]", path.removeprefix(root)):
+                yield path
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ def read_loan_file(spark: SparkSession, path: str, line_breaks: bool = True) ->
 
     Columns are found by header name, in any order and case; others are ignored. Missing-value
     markers become null and all other text is unchanged. A file without a ``loan_id`` column gets
-    unique ids that rise in file order.
+    unique ids that rise from the first record of each file to its last.
 
     A file whose quoted fields may hold line breaks must be read by one task. Pass
     ``line_breaks=False`` if they hold none, and Spark splits large files among tasks.
@@ -41,10 +40,7 @@ def read_loan_file(spark: SparkSession, path: str, line_breaks: bool = True) ->
 
 
 def stream_loan_files(
-    spark: SparkSession,
-    folder: str,
-    header: Sequence[str] = STANDARD_HEADER,
-    line_ending: str = "\n",
+    spark: SparkSession, folder: str, header: Sequence[str] = STANDARD_HEADER
 ) -> DataFrame:
     """Like ``read_loan_file``, as a stream of the files that land in a folder.
 
@@ -53,15 +49,13 @@ def stream_loan_files(
     needed = ("loan_id", *RAW_VALUES)
     require_columns([name.lower() for name in header], needed, "the declared header")
     reader = landing_reader(spark, _text_schema(header))
-    text = reader.options(**_options(header), multiLine="true", lineSep=line_ending).csv(folder)
-    return _loan_columns(text)
+    return _loan_columns(reader.options(**_options(header), multiLine="true").csv(folder))
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names and the line ending of the first file that is not empty."""
-    found = spark.read.text(path).inputFiles() if files.glob(spark, path) else []
-    for uri in sorted(found):
-        start = files.read_start(spark, unquote(uri), _MAX_HEADER_BYTES)
+    for file in files.data_files(spark, path):
+        start = files.read_start(spark, file, _MAX_HEADER_BYTES)
         if line := re.search(r"([^\r\n]+)(\r\n|\r|\n)?", start.decode("utf-8-sig", "replace")):
             return next(csv.reader([line[1]])), line[2] or "\n"
     raise MissingInputError(f"there is no loan file at {path}")
@@ -69,10 +63,10 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
 
 def _text_schema(header: Sequence[str]) -> StructType:
     """Every column as text. Of columns that share a name, the first keeps it."""
-    lowered = [name.lower() for name in header]
-    schema = StructType()
-    for position, name in enumerate(lowered):
-        schema.add(name if lowered.index(name) == position else f"{name}#{position}", StringType())
+    schema, seen = StructType(), set()
+    for position, name in enumerate(header):
+        schema.add(f"{name}#{position}" if name.lower() in seen else name, StringType())
+        seen.add(name.lower())
     return schema
 
 
@@ -86,6 +80,7 @@ def _options(header: Sequence[str]) -> dict[str, str]:
 
 
 def _loan_columns(text: DataFrame) -> DataFrame:
+    text = text.toDF(*(name.lower() for name in text.columns))
     keyed = "loan_id" in text.columns
     loan_id = F.col("loan_id").cast("bigint") if keyed else F.monotonically_increasing_id()
     values = [null_if_missing(name).alias(name) for name in RAW_VALUES]

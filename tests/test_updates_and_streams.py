@@ -92,6 +92,15 @@ def test_landed_loan_files_are_loaded_exactly_once(spark, awkward_dir, tmp_path)
     assert_same_rows(feed.out.read("loans"), run_sql(statement("clean_loans"), awkward_dir))
 
 
+def test_landed_files_may_differ_in_line_endings(spark, tmp_path):
+    feed = Feed(spark, tmp_path, loan_files.follow_loan_files)
+    from_windows = tmp_path / "landing" / "windows.csv"
+    builders.write_loan_csv(from_windows, [builders.record(1)], line_ending="\r\n")
+    feed.deliver([builders.record(2, borrname="Two\r\nLines")])
+    names = feed.out.read("loans").select("loan_id", "borr_name")
+    assert dict(names.collect()) == {1: "Firm", 2: "Two\r\nLines"}
+
+
 def test_a_stream_refuses_a_table_that_a_batch_load_replaces(spark, tmp_path):
     feed = Feed(spark, tmp_path, loan_files.follow_loan_files)
     feed.out.store("loans", builders.loans_frame(spark, [loan(1)]))
