@@ -78,8 +78,10 @@ class Portfolio:
         """The feed of reissued loan records."""
         return self._table("loan_updates", schemas.LOAN_UPDATES)
 
-    def applications(self) -> DataFrame:
-        """The feed of loan requests, repeated deliveries included."""
+    def applications(self, path: str | None = None) -> DataFrame:
+        """The feed of loan requests, or the one at ``path``, repeated deliveries included."""
+        if path:
+            return read_table(self.spark, path, schemas.APPLICATIONS)
         return self._table("applications", schemas.APPLICATIONS)
 
     def scorecard_filters(self) -> DataFrame:

@@ -13,7 +13,6 @@ from lendwright.plans.portfolio import Portfolio, open_portfolio
 from lendwright.schemas import APPLICATIONS
 from lendwright.sources.model_store import all_models
 from lendwright.sources.scratch import materialize
-from lendwright.sources.tables import read_table
 
 
 def _decide(portfolio: Portfolio, requests: DataFrame, scorecard: DataFrame) -> DataFrame:
@@ -37,16 +36,13 @@ def underwrite_applications(
     to underwrite in place of the portfolio's own.
     """
     portfolio, out = open_portfolio(spark, data_dir), Outputs(spark, output_dir)
-    if applications:
-        requests = underwriting.distinct_requests(read_table(spark, applications, APPLICATIONS))
-    else:
-        requests = portfolio.requests()
+    feed = portfolio.applications(applications)
     scorecard = materialize(portfolio.scorecard())
-    decided = _decide(portfolio, requests, scorecard).select(*underwriting.DECISION)
-    refused = underwriting.refused_requests(requests, scorecard, portfolio.policy)
+    decided = _decide(portfolio, underwriting.distinct_requests(feed), scorecard)
+    refused = underwriting.refused_requests(feed, scorecard, portfolio.policy).distinct()
     decisions, _ = run_together(
         spark,
-        lambda: out.store("decisions", decided),
+        lambda: out.store("decisions", decided.select(*underwriting.DECISION)),
         lambda: out.store("invalid_applications", refused),
     )
     return decisions

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendwright.sources import files
 
-# RFC 4180 quoting with text left as it is; Spark would escape with backslashes and trim.
+# RFC 4180 quoting with text left as it is. By default Spark escapes with backslashes, trims values
+# and drops NUL characters inside quotes.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

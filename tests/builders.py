@@ -123,6 +123,33 @@ def write_loan_csv(
     return str(path)
 
 
+def corrupted_records(count: int, chance: random.Random) -> list[dict]:
+    """Raw records whose values each have up to two characters added, replaced or lost."""
+    dates = "2021-03-05;12/31/2020;5-Mar-69;29-feb-2024;2261/3/5;3/5/21;16780305;June 5, 2021"
+    sound = {
+        "borrname": ["Ash", '"', '""', "a,b", "N/A", ""],
+        "program": ["7A", "NULL"],
+        "grossapproval": ["$1,250.50", "-5", "1e3", ".5", "nan", "$NaN", "1e308"],
+        "naicscode": ["722511", "72.0", "7", "012", "NA"],
+        "borrstate": ["CA", "tx", "C", "NA"],
+        "terminmonths": ["84", "-1.9", "2147483647", "1e2"],
+        "approvaldate": [*dates.split(";"), "Sep 30, 1999", "2021-03-05T23:59:59"],
+        "loanstatus": ["chgoff", "chgo", "P I F", "paid", "default"],
+    }
+    noise = [*"0123456789" * 2, *" \t\n\r\v\0\x1f\x85\xa0\\\"',.$+-/:#eEdTßﬀıé٣𝟟", "", "", "\r\n"]
+
+    def corrupt(text: str) -> str:
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(text) + 1)
+            text = text[:at] + chance.choice(noise) + text[at + chance.randrange(2) :]
+        return text
+
+    return [
+        {"loan_id": number} | {name: corrupt(chance.choice(sound[name])) for name in sound}
+        for number in range(count)
+    ]
+
+
 def awkward_portfolio(folder: Path, seed: int = 1) -> str:
     """Few rows drawn from few values, so that ties, copies and values on a limit are common."""
     pick = random.Random(seed).choice
