@@ -34,6 +34,9 @@ NAMELESS = ("", "N A", "NA", "NAN", "NONE", "NULL", "UNKNOWN", UNKNOWN_BORROWER.
 _LEGAL_FORM = f"(?:{'|'.join(LEGAL_FORMS)})"
 _LEGAL_ENDING = rf" (?:AND )?{_LEGAL_FORM}(?: {_LEGAL_FORM}){{0,2}}\z"
 _TRADING_AS = " (?:DBA|D B A|DOING BUSINESS AS|TRADING AS|AKA|A K A|FKA|F K A) "
+_OTHER_PARTIES = r"(?:;\s*ALSO|\sC[/\\]O|\sATTN)\b.*"
+# Apostrophes and combining accents, which do not part words.
+_SILENT_MARKS = r"['\x{2019}\x{300}-\x{36f}]"
 _PLAIN_WORDS = "[A-Z0-9]++(?: [A-Z0-9]++)*+"
 
 
@@ -60,7 +63,7 @@ def is_named(borrower: Column) -> Column:
 def firm_names(name: Column) -> Column:
     """An array of the borrower's own name and then its trade names, as plain upper-case words.
 
-    Co-borrowers, listed after ``'; also'``, are other firms and so no part of either.
+    Co-borrowers and addressees, after '; also', 'c/o' or 'attn', are other parties and left out.
     """
     text = F.replace(F.replace(F.upper(name), F.lit(".")), F.lit(", "), F.lit(" "))
     # Most names are plain words already and skip the costly steps.
@@ -69,7 +72,7 @@ def firm_names(name: Column) -> Column:
 
 
 def _as_plain_words(text: Column) -> Column:
-    own = F.regexp_replace(text, r"(?sU);\s*ALSO\b.*|['\x{2019}\x{300}-\x{36f}]", "")
+    own = F.regexp_replace(text, f"(?sU){_OTHER_PARTIES}|{_SILENT_MARKS}", "")
     plain = F.translate(own, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     spelled = F.replace(plain, F.lit("&"), F.lit(" AND "))
     return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{M}\p{N}]+", " "))

@@ -14,7 +14,7 @@ import numpy as np
 # Newton's error squares with each step, so a last step this small leaves about 1e-8.
 STEP_TOLERANCE = 1e-4
 # How far an objective may rise by rounding alone, relative to its size.
-_ROUNDING = 1e-11
+_ROUNDING = 1e-9
 
 
 class Slope(NamedTuple):

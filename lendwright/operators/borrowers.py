@@ -71,8 +71,8 @@ def link_firms(loans: DataFrame) -> DataFrame:
     """Each loan with the firm behind it, and that firm's totals.
 
     Spellings are linked when they agree but for case, accents, spacing, punctuation, legal form,
-    trade names and co-borrowers, or when one is the other's trade name. Both are equality tests on
-    keys, so no pairs of names are ever compared. Names that merely look alike stay apart. The
+    trade names and other parties, or when one is the other's trade name. Both are equality tests
+    on keys, so no pairs of names are ever compared. Names that merely look alike stay apart. The
     ``firm_id`` is the firm's smallest ``loan_id``; a nameless loan is a firm of its own.
     """
     spelled = loans.withColumn("spellings", names.firm_names(F.col("borr_name")))

@@ -13,6 +13,7 @@ FIRMS = [
         "The Alder Tile&Stone Co., L.L.C.",
         'Alder Tile & Stone dba "Floors, Too"',
         "Alder\nTile  & Stone; also Birch Café; also Cedar Inn",
+        "Alder Tile & Stone, Inc.\nc/o Cedar Inn",
         "Floors Too",
     ],
     ["Birch Café", "BIRCH CAFE LTD", "Birch Cafe\N{COMBINING ACUTE ACCENT} Inc"],
