@@ -39,7 +39,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Small exports would otherwise leave the cluster idle one after another. If a step fails, its
     error is raised once the others have ended.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        # Each call of the wrapper copies the caller's job group and tags for one thread.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
