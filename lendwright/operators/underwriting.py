@@ -57,6 +57,8 @@ def with_checks(
 
     A null fails its check. The sector and the state must each be known, but not as a pair.
     """
+    # With one row per segment, one task can list the codes and no shuffle is needed.
+    segments = segments.coalesce(1)
     sectors = segments.where(F.col("naics_sector") != UNKNOWN_CODE)
     sectors = sectors.selectExpr("naics_sector", "true AS sector_ok").distinct()
     states = segments.selectExpr("state", "true AS state_ok").distinct()

@@ -14,7 +14,7 @@ from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio
 from lendwright.sources.loan_file import STANDARD_HEADER, stream_loan_files
-from lendwright.streaming.runner import append_to, republish
+from lendwright.streaming.runner import append_to, republish, small_state
 
 _HEADER_LINE = ",".join(STANDARD_HEADER)
 
@@ -53,4 +53,5 @@ def follow_scorecard(
     scored = with_scores(_arriving_loans(spark, landing_dir, header), portfolio.model)
     report = partial(build_scorecard, policy=portfolio.policy)
     out = Outputs(spark, output_dir)
-    return republish(segment_totals(scored), report, out, outputs.SCORECARD, interval)
+    with small_state(spark):
+        return republish(segment_totals(scored), report, out, outputs.SCORECARD, interval)

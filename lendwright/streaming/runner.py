@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,19 +20,35 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Each state partition is committed in every batch, so a small state should have only a few.
+SMALL_STATE_PARTITIONS = 4
 
 
 @contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Give queries started inside the block ``LARGE_STATE``, unless the session chose otherwise."""
-    unset = [key for key in LARGE_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, LARGE_STATE[key])
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give ``settings`` to the queries started inside the block; each keeps its own copy."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """For state with a row per loan or application, unless the session chose its own store."""
+    unset = {key: value for key, value in LARGE_STATE.items() if spark.conf.get(key, None) is None}
+    return query_settings(spark, unset)
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """For state with a row per segment."""
+    return query_settings(spark, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
 
 
 def _start(
