@@ -53,8 +53,9 @@ def run_risk_analysis(
 ) -> None:
     """Load a loan CSV, rank, train, score and build the scorecard, stopping at the first failure.
 
-    A new run replaces all outputs. With ``resume``, stages that an earlier start finished on the
-    same input are skipped. The load options are those of ``load_loan_file``.
+    A new run replaces all outputs. With ``resume``, stages that an earlier start finished are
+    skipped, even if the loan file has since been archived, but not if its path, its size or the
+    load options differ. Those options are the ones of ``load_loan_file``.
     """
     if stop_after not in STAGES:
         raise JobError(f"stop_after must be one of {', '.join(STAGES)}")
@@ -72,10 +73,12 @@ def run_risk_analysis(
         "scorecard": lambda: publish_scorecard(spark, out.table(outputs.SCORED_LOANS), out.folder),
     }
 
-    progress = {"source": source, "attempt": 1, "finished": {}}
+    size = files.size_in_bytes(spark, loan_file)
+    progress = {"source": source, "source_bytes": size, "attempt": 1, "finished": {}}
     earlier = _read_progress(out) if resume else None
-    if earlier and earlier["source"] == source:
-        progress.update(attempt=earlier["attempt"] + 1, finished=_still_finished(out, earlier))
+    if earlier and earlier["source"] == source and size in (0, earlier["source_bytes"]):
+        finished = _still_finished(out, earlier)
+        progress = {**earlier, "attempt": earlier["attempt"] + 1, "finished": finished}
     _write_progress(out, progress)
 
     for stage in STAGES:

@@ -43,10 +43,11 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
                 yield path
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below a path or pattern; 0 if there are none."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def read_start(spark: SparkSession, path: str, length: int) -> bytes:

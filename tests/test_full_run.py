@@ -95,18 +95,22 @@ def test_a_restart_redoes_only_what_did_not_finish(
     assert_same_rows(*(inventory.drop("attempt") for inventory in inventories))
 
 
-def test_a_restart_redoes_a_stage_whose_output_is_lost_or_whose_input_differs(
-    spark, loan_file, tmp_path
-):
+def test_a_restart_redoes_a_stage_whose_output_is_lost_or_whose_input_differs(spark, tmp_path):
+    source = tmp_path / "loans.csv"
+
     def start(**options):
-        full_run.run_risk_analysis(spark, loan_file, str(tmp_path), True, "rankings", **options)
-        return json.loads((tmp_path / "run.json").read_text())["finished"]
+        full_run.run_risk_analysis(spark, str(source), str(tmp_path), True, "rankings", **options)
+        stages = json.loads((tmp_path / "run.json").read_text())["finished"]
+        return *stages.values(), Outputs(spark, str(tmp_path)).read("loans").count()
 
-    assert start() == {"ingest": 1, "rankings": 1}
+    write_loan_csv(source, map(record, range(2)))
+    assert start() == (1, 1, 2)
+    source.unlink()
     (tmp_path / "exports" / "state_risk_ranking.csv").unlink()
-    assert start() == {"ingest": 1, "rankings": 2}
-    assert start(max_records=10) == {"ingest": 1, "rankings": 1}
-    assert Outputs(spark, str(tmp_path)).read("loans").count() <= 10
+    assert start() == (1, 2, 2)
+    write_loan_csv(source, map(record, range(3)))
+    assert start() == (1, 1, 3)
+    assert start(max_records=1) == (1, 1, 1)
 
 
 def test_the_run_stops_at_the_first_failed_stage(spark, tmp_path):

@@ -14,6 +14,7 @@ from lendwright.operators.sampling import first_records
 from lendwright.plans import exposure, reports, training
 from lendwright.plans.portfolio import open_portfolio
 from lendwright.sources.scratch import materialize
+from lendwright.streaming.runner import query_settings
 
 # HotSpot never compiles a method with more bytecode than this.
 JIT_LIMIT = 8000
@@ -87,6 +88,16 @@ def test_a_few_updates_leave_the_other_loans_unshuffled(portfolio, plan_of):
     assert re.search(r"BroadcastHashJoin .*LeftAnti", plan)
 
 
+def test_many_updates_shuffle_the_book_once(spark, portfolio, plan_of):
+    usable = materialize(updates.usable_updates(portfolio.loan_updates()))
+    tracked = materialize(updates.start_tracking(portfolio.loans()))
+    with query_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = updates.apply_updates(tracked, usable)
+        merged.collect()
+    final_plan, _ = plan_of(merged).split("== Initial Plan ==")
+    assert len(re.findall(r"FileScan parquet \[[^]]*change_type", final_plan)) == 1
+
+
 @pytest.mark.parametrize("job", [reports.filter_scorecard, reports.default_rate_matrix])
 def test_selections_and_grids_pair_nothing_blindly(portfolio, plan_of, job):
     assert not re.search("Cartesian|NestedLoop", plan_of(job(portfolio.spark, portfolio.folder)))
