@@ -37,6 +37,7 @@ def challenger_scores(
         maxDepth=depth,
         maxBins=64,
         featureSubsetStrategy="4",
+        subsamplingRate=0.5,
         minInstancesPerNode=25,
         seed=baseline.holdout.seed,
     ).fit(inputs.where("split = 'train'").withColumn("weight", weight))
