@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.functions.text import PADDING, extract
+from lendwright.functions.text import PADDING, extract, upper_case
 from lendwright.schemas import CURRENT, DEFAULTED, PAID
 
 # Words that mark a status wherever they stand in it, so 'UNPAID' counts as paid. Defaults win.
@@ -23,12 +23,12 @@ def parse_sector(industry_code: Column) -> Column:
 
 def parse_state(text: Column) -> Column:
     """The trimmed, upper-cased state; null unless that is two characters long."""
-    return extract(F.upper(text), r"(.\P{IsWhite_Space})")
+    return extract(upper_case(text), r"(.\P{IsWhite_Space})")
 
 
 def parse_status(text: Column) -> Column:
     """'default', 'paid-in-full' or 'current', from a lender's free-text status."""
-    words = F.upper(text)
+    words = upper_case(text)
     return (
         F.when(words.rlike("|".join(DEFAULT_WORDS)), DEFAULTED)
         .when(words.rlike("|".join(PAID_WORDS)), PAID)

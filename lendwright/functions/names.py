@@ -7,7 +7,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.functions.text import matches, strip
+from lendwright.functions.text import matches, strip, upper_case
 from lendwright.schemas import UNKNOWN_BORROWER
 
 # Legal forms that may end a firm's name, as they read once punctuation is gone.
@@ -52,7 +52,7 @@ _PLAIN_LETTERS = _accented_capitals()
 
 def borrower_name(name: Column | str) -> Column:
     """The name trimmed and upper-cased; inner spaces, punctuation and accents still matter."""
-    return F.upper(strip(name))
+    return upper_case(strip(name))
 
 
 def is_named(borrower: Column) -> Column:
@@ -65,7 +65,7 @@ def firm_names(name: Column) -> Column:
 
     Co-borrowers and addressees, after '; also', 'c/o' or 'attn', are other parties and left out.
     """
-    text = F.replace(F.replace(F.upper(name), F.lit(".")), F.lit(", "), F.lit(" "))
+    text = F.replace(F.replace(upper_case(name), F.lit(".")), F.lit(", "), F.lit(" "))
     # Most names are plain words already and skip the costly steps.
     words = F.when(matches(text, _PLAIN_WORDS), text).otherwise(_as_plain_words(text))
     return F.split(words, _TRADING_AS)

@@ -1,4 +1,4 @@
-"""White space and missing values in raw text."""
+"""White space, case and missing values in raw text."""
 
 from __future__ import annotations
 
@@ -41,6 +41,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def upper_case(text: Column) -> Column:
+    """Full Unicode upper case. Spark's own would dot the capital I under a Turkish locale."""
+    return F.upper(F.replace(text, F.lit("i"), F.lit("I")))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text fits a regular expression."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.functions.measures import default_rate_pct, is_resolved, total
-from lendwright.functions.text import null_if_missing, strip
+from lendwright.functions.text import null_if_missing, strip, upper_case
 from lendwright.operators.totals import loan_measures
 from lendwright.schemas import UNKNOWN_CODE
 from lendwright.sources.scratch import materialize
@@ -19,7 +19,7 @@ def lender_performance(scored_loans: DataFrame) -> DataFrame:
     out the defaults that really occurred in proportion to them, and a ``default_ratio`` above 1
     marks a lender that does worse than others do with such loans.
     """
-    name = F.nullif(F.upper(strip(null_if_missing("bankname"))), F.lit(""))
+    name = F.nullif(upper_case(strip(null_if_missing("bankname"))), F.lit(""))
     named = scored_loans.withColumn("lender", F.coalesce(name, F.lit(UNKNOWN_CODE)))
     risk = total(F.when(is_resolved(), F.col("predicted_pd"))).alias("risk")
     lenders = materialize(named.groupBy("lender").agg(*loan_measures(scored_loans), risk))

@@ -51,12 +51,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but removed when the block ends, as a long-running stream needs."""
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "scratch")
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh path in the shared folder, removed when the block ends."""
+    folder = fresh_folder(spark, label)
     try:
-        frame.write.parquet(folder)
-        yield spark.read.schema(frame.schema).parquet(folder)
+        yield folder
     finally:
         files.discard(spark, folder)
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but removed when the block ends, as a long-running stream needs."""
+    with working_folder(frame.sparkSession, "scratch") as folder:
+        frame.write.parquet(folder)
+        yield frame.sparkSession.read.schema(frame.schema).parquet(folder)
