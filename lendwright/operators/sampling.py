@@ -7,6 +7,7 @@ depends on the loans alone, not on their order, their partitioning or on task re
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -75,14 +76,14 @@ def first_records(
     A top-k gathers up to k ids from every input split in one task. On a large table a quantile
     sketch therefore first narrows the ids to ``max_sorted``, erring on the side of keeping more.
     """
-    ids = records.select("loan_id")
-    while (candidates := ids.count()) > max(4 * count, max_sorted):
+    candidates, before = records.count(), math.inf
+    while max(4 * count, max_sorted) < candidates < before:
         share = (count + 1) / candidates + 3 / _ID_SKETCH_ACCURACY
         quantile = F.percentile_approx("loan_id", share, _ID_SKETCH_ACCURACY)
-        (bound,) = for_sketching(ids).agg(quantile).first()
+        (bound,) = for_sketching(records).agg(quantile).first()
         records = records.where(F.col("loan_id") <= bound)
-        ids = records.select("loan_id")
+        candidates, before = records.count(), candidates
     if candidates <= count:
         return records
-    (last_id,) = ids.orderBy("loan_id").limit(count).agg(F.max("loan_id")).first()
+    (last_id,) = records.orderBy("loan_id").limit(count).agg(F.max("loan_id")).first()
     return records.where(F.col("loan_id") <= last_id)

@@ -12,21 +12,26 @@ from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio, read_loans
 from lendwright.sources.exports import export_csv
+from lendwright.sources.scratch import materialize
 
 _RANKINGS = {"naics_sector": outputs.INDUSTRY_RANKING, "state": outputs.STATE_RANKING}
 
 
+def _export(ranking: DataFrame, dimension: str, out: Outputs) -> None:
+    export_csv(ranking, out.csv(_RANKINGS[dimension]), ["risk_rank", dimension], places=2)
+
+
 def _publish(loans: DataFrame, dimension: str, out: Outputs) -> DataFrame:
-    name = _RANKINGS[dimension]
-    ranking = out.store(name, rankings.risk_ranking(loans, dimension))
-    export_csv(ranking, out.csv(name), ["risk_rank", dimension], places=2)
+    ranking = materialize(rankings.risk_ranking(loans, dimension))
+    _export(ranking, dimension, out)
     return ranking
 
 
 def publish_rankings(spark: SparkSession, loan_table: str, output_dir: str) -> None:
-    """Store and export the sector ranking and the state ranking of a loan table."""
+    """Export the sector ranking and the state ranking of a loan table."""
     loans, out = read_loans(spark, loan_table), Outputs(spark, output_dir)
-    run_together(spark, *(partial(_publish, loans, dimension, out) for dimension in _RANKINGS))
+    exports = [partial(_export, rankings.risk_ranking(loans, by), by, out) for by in _RANKINGS]
+    run_together(spark, *exports)
 
 
 def industry_risk_ranking(

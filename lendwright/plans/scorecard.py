@@ -77,10 +77,9 @@ def expected_loss_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Total exposure and expected loss per sector, and export the summary."""
-    out = Outputs(spark, output_dir)
     totals = loan_totals(open_portfolio(spark, data_dir).scored_loans(), "naics_sector")
-    summary = out.store(outputs.LOSS_SUMMARY, scorecard.loss_summary(totals))
-    _export_loss_summary(summary, out)
+    summary = materialize(scorecard.loss_summary(totals))
+    _export_loss_summary(summary, Outputs(spark, output_dir))
     return summary
 
 

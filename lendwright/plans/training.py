@@ -18,6 +18,7 @@ from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio, read_loans
 from lendwright.sources import model_store
 from lendwright.sources.exports import export_csv, export_json
+from lendwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def _fit_on_all(loans: DataFrame) -> DefaultModel:
 
 def _publish_metrics(training: Training, loans: DataFrame, out: Outputs) -> DataFrame:
     with cached(training.predictions(loans)) as predictions:
-        metrics = out.store(outputs.MODEL_METRICS, holdout_summary(predictions))
+        metrics = materialize(holdout_summary(predictions))
     document = metrics.select(*METRICS).first().asDict()
     export_json(out.spark, document, out.json(outputs.MODEL_METRICS))
     log.info("on held-out loans: %s", document)

@@ -36,7 +36,8 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The files at or below a path or pattern, listed lazily and without those Spark hides."""
     file_system, location = _locate(spark, pattern)
     for match in file_system.globStatus(location) or ():
-        root, listing = match.getPath().toString(), file_system.listFiles(match.getPath(), True)
+        root = posixpath.dirname(match.getPath().toString())
+        listing = file_system.listFiles(match.getPath(), True)
         while listing.hasNext():
             path = listing.next().getPath().toString()
             if not re.search(r"/[_.]", path.removeprefix(root)):

@@ -47,13 +47,15 @@ def test_a_file_without_ids_is_numbered_in_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
-def test_a_folder_may_hold_compressed_and_empty_files(spark, tmp_path, line_breaks):
+def test_a_folder_may_hold_compressed_empty_and_hidden_files(spark, tmp_path, line_breaks):
     first = Path(write_loan_csv(tmp_path / "first.csv", [record(1)]))
     write_loan_csv(tmp_path / "in" / "c.csv", [record(2)])
     (tmp_path / "in" / "b.csv.gz").write_bytes(gzip.compress(first.read_bytes()))
     (tmp_path / "in" / "a.csv").touch()
-    read = read_loan_file(spark, str(tmp_path / "in"), line_breaks)
-    assert sorted(row.loan_id for row in read.collect()) == [1, 2]
+    (tmp_path / "in" / "_notes.txt").write_text("not a loan file")
+    for path in (tmp_path / "in", tmp_path / "in" / "*"):
+        read = read_loan_file(spark, str(path), line_breaks)
+        assert sorted(row.loan_id for row in read.collect()) == [1, 2]
 
 
 def test_an_absent_file_or_column_is_named(spark, tmp_path):
