@@ -36,7 +36,7 @@ def challenger_scores(
         numTrees=trees,
         maxDepth=depth,
         maxBins=64,
-        featureSubsetStrategy="4",
+        featureSubsetStrategy=str(len(_INPUTS) - 1),
         subsamplingRate=0.5,
         minInstancesPerNode=25,
         seed=baseline.holdout.seed,

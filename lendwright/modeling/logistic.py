@@ -38,7 +38,7 @@ _NUMERICS = ("scaled_amount", "scaled_term")
 # What a coefficient multiplies: a numeric feature, or 1 for the indicators and the intercept.
 _FACTORS = (*_NUMERICS, "1")
 _FACTOR_PAIRS = tuple(itertools.combinations_with_replacement(range(len(_FACTORS)), 2))
-# None of n values lies more than sqrt(n) standard deviations from their mean.
+# None of n values lies more than sqrt(n) standard deviations from their mean; here n is 1e12.
 _LARGEST_SCALED_VALUE = 1e6
 
 
@@ -114,6 +114,7 @@ def _penalty(parameters: np.ndarray) -> float:
 def _by_newton(
     rows: DataFrame, space: FeatureSpace, strengths: Mapping[int, float]
 ) -> dict[int, Point]:
+    """The minimum of each model with both classes, as its coefficients and then its intercept."""
     solvable = set()
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Slope]]:

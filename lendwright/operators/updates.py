@@ -76,6 +76,7 @@ def apply_updates(tracked: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def _newest_records(tracked: DataFrame, usable: DataFrame) -> DataFrame:
+    """For each loan on either side, the newest of its records, with its tracking columns."""
     values = F.struct(*LOAN_VALUES)
 
     def record(update_id: str) -> Column:

@@ -44,6 +44,7 @@ def _publish_importance(model_file: DataFrame, out: Outputs) -> DataFrame:
 
 
 def _train_and_publish(loans: DataFrame, out: Outputs) -> DataFrame:
+    """Write all of the model stage's outputs, and return each loan's split and probability."""
     training = train(loans)
     model_store.save_model(out.spark, training.model, out.json(outputs.MODEL_PARAMS))
     scored, total, *_ = run_together(
