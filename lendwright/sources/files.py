@@ -87,11 +87,16 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file in place of the last one."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place of the last one."""
     draft = draft_path(path)
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
