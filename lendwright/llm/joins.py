@@ -1,0 +1,40 @@
+"""Joins that broadcast only a table of checked size, and that keep a hot key spread out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendwright.operators.skew import shuffle_width
+
+MAX_BROADCAST_BYTES = 16 << 20
+_ROW_OVERHEAD_BYTES = 32
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of flat columns takes at most ``MAX_BROADCAST_BYTES`` in memory."""
+    width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(stored.columns))
+    for name, kind in stored.dtypes:
+        if kind in ("string", "binary"):
+            width += F.zeroifnull(F.octet_length(name))
+    return (stored.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it fits, which spares the other side a shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def look_up(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, where one key may be very common, to a stored table with one row per key.
+
+    If the table is too large to broadcast, the rows of each key are salted by ``spread_by``, and
+    its table row is copied once for every salt that occurs.
+    """
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
+    copies = salted.select(key, "_salt").distinct().join(stored, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
