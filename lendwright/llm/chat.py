@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm.joins import look_up
+from lendwright.operators.joins import look_up
 from lendwright.operators.skew import with_row_numbers
 from lendwright.sources.scratch import materialize
 

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm import tasks
-from lendwright.llm.joins import look_up
+from lendwright.operators.joins import look_up
 from lendwright.sources.scratch import materialize
+from lendwright.workers import Columns, map_partitions
 
 EDGE_SCHEMA = "child long, parent long"
 EDGES_PER_TASK = 1_000_000
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return forest
 
 
-def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tasks.Columns:
+def smallest_reachable(left: np.ndarray, right: np.ndarray) -> Columns:
     """``connected_components`` for the edges that one task holds."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
@@ -45,7 +45,7 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tasks.Columns:
 
 
 def _merge_locally(stored: DataFrame, edges_per_task: int) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held, size = [], 0
         for batch in batches:
             held.append(np.stack([batch["child"].to_numpy(), batch["parent"].to_numpy()]))
@@ -56,7 +56,7 @@ def _merge_locally(stored: DataFrame, edges_per_task: int) -> DataFrame:
             yield smallest_reachable(*np.hstack(held))
 
     shares = stored.coalesce(stored.count() // edges_per_task + 1)
-    return materialize(tasks.map_partitions(shares, merge, EDGE_SCHEMA))
+    return materialize(map_partitions(shares, merge, EDGE_SCHEMA))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from lendwright.llm.lasso import fit_logistic
 from lendwright.llm.shingles import shingle_hashes
 from lendwright.llm.toxicity import Lexicon, Matcher, length_factor
 from lendwright.sources.scratch import materialized
+from lendwright.workers import Columns, map_partitions
 
 _STEM_LENGTHS = (4, 5, 6)
 _MIN_DOCUMENTS = 3
@@ -58,7 +59,7 @@ def fit_lexicon(
         return _weighted(folded, replace(lexicon, exceptions=harmless), max_training_rows)
 
 
-def _describe(texts: pa.Array) -> tasks.Columns:
+def _describe(texts: pa.Array) -> Columns:
     """The folded texts, and a min-hash that near copies mostly share."""
     family = row_totals(*shingle_hashes(texts, 3), np.minimum)
     return {"text": fold(texts.to_pylist()), "family": family.view(np.int64)}
@@ -67,7 +68,7 @@ def _describe(texts: pa.Array) -> tasks.Columns:
 def _document_counts(folded: DataFrame, phrases_in: Callable[[str], Iterable[str]]) -> DataFrame:
     """How many toxic and how many clean documents hold each phrase."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             by_label = Counter(), Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
@@ -76,7 +77,7 @@ def _document_counts(folded: DataFrame, phrases_in: Callable[[str], Iterable[str
                 times = np.fromiter(counts.values(), np.int64)
                 yield {"phrase": list(counts), "toxic": times * label, "clean": times * (1 - label)}
 
-    partial = tasks.map_partitions(folded, count, "phrase string, toxic long, clean long")
+    partial = map_partitions(folded, count, "phrase string, toxic long, clean long")
     return partial.groupBy("phrase").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
 
 
@@ -124,7 +125,7 @@ def _weighted(folded: DataFrame, lexicon: Lexicon, max_rows: int) -> Lexicon:
     matcher = Matcher(lexicon)
     numbers = {term: number for number, term in enumerate(lexicon.weights)}
 
-    def features(texts: pa.Array) -> tasks.Columns:
+    def features(texts: pa.Array) -> Columns:
         rows = []
         for text in texts.to_pylist():
             counts = Counter(numbers[term] for _, _, term in matcher.matches(text))

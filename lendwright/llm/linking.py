@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm import tasks
 from lendwright.llm.arrays import from_binary
-from lendwright.llm.joins import look_up
+from lendwright.operators.joins import look_up
 from lendwright.operators.skew import shuffle_width
 from lendwright.sources.scratch import materialize
+from lendwright.workers import Columns, map_partitions
 
 # Given one member's place in a tile and the places of others, tells which of them it is linked to.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -100,7 +100,7 @@ def _remaining_tiles(members: DataFrame, edges: DataFrame, block_weight: int) ->
 def _fill_tiles(rows: DataFrame, rule: LinkRule) -> DataFrame:
     """The spanning forest of each ``group`` and ``tile``. Roots are ``leads`` where possible."""
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, tile_bounds in _whole_tiles(batches):
             words, bounds = from_binary(batch["payload"], np.uint64)
             roots = np.arange(batch.num_rows)
@@ -117,7 +117,7 @@ def _fill_tiles(rows: DataFrame, rule: LinkRule) -> DataFrame:
         .repartition(shuffle_width(rows), "group", "tile")
         .sortWithinPartitions("group", "tile", F.desc("leads"), "id")
     )
-    return materialize(tasks.map_partitions(ordered, fill, "group long, child long, parent long"))
+    return materialize(map_partitions(ordered, fill, "group long, child long, parent long"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

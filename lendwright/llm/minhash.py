@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from lendwright.llm import tasks
 from lendwright.llm.arrays import bounds_of, owners, ranges, scramble, to_binary
 from lendwright.llm.linking import LinkTest
 from lendwright.llm.shingles import shingle_sets
+from lendwright.workers import Columns
 
 SKETCH_SCHEMA = "n_shingles long, fingerprint binary, signature binary, bands array<long>"
 # Shingles are hashed this many at a time, which keeps them in the processor's cache.
@@ -60,7 +60,7 @@ class MinHash:
         chances = (math.comb(size, n) * agree**n * (1 - agree) ** (size - n) for n in range(size))
         return self._corrected(sum(total <= self.miss_rate for total in accumulate(chances)))
 
-    def sketch(self, texts: pa.Array) -> tasks.Columns:
+    def sketch(self, texts: pa.Array) -> Columns:
         """``SKETCH_SCHEMA`` for a batch of texts. Equal sets have equal fingerprints.
 
         A signature is ``bits`` bit planes, each packed into 64-bit words. Band keys hash whole

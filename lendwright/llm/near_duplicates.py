@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from lendwright.llm import tasks
 from lendwright.llm.arrays import to_binary
 from lendwright.llm.components import connected_components
-from lendwright.llm.joins import broadcast_if_small, look_up
 from lendwright.llm.linking import link_within_groups
 from lendwright.llm.minhash import SKETCH_SCHEMA, MinHash
 from lendwright.llm.shingles import shingle_sets
+from lendwright.operators.joins import broadcast_if_small, look_up
 from lendwright.sources.scratch import materialize
+from lendwright.workers import Columns
 
 BLOCK_DOCUMENTS = 1024
 # In a block of full sets, a document takes one place and another for so many shingles.
@@ -127,6 +128,6 @@ def _full_sets(texts: DataFrame, neighbourhoods: DataFrame, minhash: MinHash) ->
     return materialize(sets.where(F.length("payload") > 0).drop("text"))
 
 
-def _set_columns(shingle_words: int, texts: pa.Array) -> tasks.Columns:
+def _set_columns(shingle_words: int, texts: pa.Array) -> Columns:
     hashes, bounds = shingle_sets(texts, shingle_words)
     return {"weight": np.diff(bounds) + _SHINGLES_PER_PLACE, "payload": to_binary(hashes, bounds)}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lendwright.llm import tasks
 from lendwright.llm.arrays import bounds_of, owners, to_binary
 from lendwright.llm.tokenization import ID_TYPE, encoder_for
+from lendwright.workers import Columns, map_partitions
 
 WINDOW = 4096
 PIECE_SCHEMA = (
@@ -85,7 +86,7 @@ def pack_documents(
     """
     tokenizer_file = tasks.share_model_file(documents.sparkSession, tokenizer_path)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         packer = SumOfSquaresPacker(window, TaskContext.get().partitionId() << 32)
         for batch in tasks.sliced(batches):
             ids, bounds = encoder_for(tokenizer_file.value).encode(batch["text"], end_id)
@@ -113,7 +114,7 @@ def pack_documents(
         .repartitionById(streams, F.pmod(draw, F.lit(streams)).cast("int"))
         .sortWithinPartitions(draw, "doc_id", "text")
     )
-    return tasks.map_partitions(dealt, pack, PIECE_SCHEMA)
+    return map_partitions(dealt, pack, PIECE_SCHEMA)
 
 
 def padded_length(length: Column, window: int = WINDOW) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lendwright.llm import tasks
 from lendwright.llm.arrays import bounds_of, from_binary, owners, row_totals
 from lendwright.llm.words import Units, split_lines, split_words
+from lendwright.workers import Columns
 
 SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -86,7 +87,7 @@ def drop_repetitive(
     return tasks.filter_by_text(documents, text_col, judge, F.col("kept"))
 
 
-def measure(rules: RepetitionRules, texts: pa.Array) -> tasks.Columns:
+def measure(rules: RepetitionRules, texts: pa.Array) -> Columns:
     """``MEASURES`` for a batch of texts."""
     words = split_words(texts)
     longest = longest_repeats(words)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lendwright.llm import tasks
 from lendwright.llm.arrays import GOLDEN_RATIO, bounds_of, ranges, scramble
 from lendwright.llm.lattice import NAT_UNIT, Lattice, vocabulary_for
+from lendwright.workers import Columns, map_partitions, ship_library
 
 SAMPLE_SCHEMA = (
     "sample int, ids array<int>, log_prob double, perturbed_score double, log_inclusion double"
@@ -57,7 +58,7 @@ def sample_segmentations(
     """
     model_file = tasks.share_model_file(documents.sparkSession, model_path)
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in tasks.sliced(batches):
             lattice = Lattice(vocabulary_for(model_file.value), batch["text"].to_pylist(), alpha)
             search = PerturbedSearch(lattice, batch["seed"].to_numpy().view(np.uint64))
@@ -66,7 +67,7 @@ def sample_segmentations(
 
     keyed = documents.select(key_col, F.xxhash64(key_col, F.lit(seed)), tasks.text_of(text_col))
     schema = f"key {keyed.schema[0].dataType.simpleString()}, {SAMPLE_SCHEMA}"
-    drawn = tasks.map_partitions(keyed.toDF("key", "seed", "text"), sample, schema)
+    drawn = map_partitions(keyed.toDF("key", "seed", "text"), sample, schema)
     return drawn.withColumnRenamed("key", key_col)
 
 
@@ -77,7 +78,7 @@ def with_decoded_text(
 
     That is the original text wherever the model's normalisation loses nothing.
     """
-    tasks.ship_library(segmentations.sparkSession)
+    ship_library(segmentations.sparkSession)
     model_file = tasks.share_model_file(segmentations.sparkSession, model_path)
 
     @F.arrow_udf("string")
@@ -101,7 +102,7 @@ class PerturbedSearch:
         roots["text"], roots["place"], roots["edge"] = np.arange(len(seeds)), self._starts, -1
         roots["priority"] = _gumbel(scramble(seeds))
 
-    def run(self, samples: int) -> Iterator[tuple[np.ndarray, tasks.Columns]]:
+    def run(self, samples: int) -> Iterator[tuple[np.ndarray, Columns]]:
         """For each sample in turn, the texts that have one and their ``SAMPLE_SCHEMA`` columns."""
         found = []
         while len(best := self._pop_best()) and len(found) < samples:

@@ -1,13 +1,10 @@
-"""Run this package's array code inside Spark tasks, a bounded amount of text at a time."""
+"""Work on texts and files inside Spark tasks, a bounded amount at a time."""
 
 from __future__ import annotations
 
-import io
 import os
 import posixpath
-import weakref
-import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
@@ -17,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,31 +22,11 @@ from pyspark.sql.types import StructType
 
 from lendwright.errors import JobError, MissingInputError
 from lendwright.sources import files
-from lendwright.sources.scratch import fresh_folder
+from lendwright.workers import Columns, ship_library
 
 # Array code needs some tens of bytes of memory for each byte of text that it holds.
 SLICE_BYTES = 1 << 21
 
-Columns = Mapping[str, np.ndarray | pa.Array | list]
-
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it came from ``--py-files``."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = fresh_folder(spark, "code") + ".zip"
-    files.write_bytes(spark, path, content.getvalue())
-    files.discard_at_exit(spark, path)
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
-
 
 def share_model_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     """Send the executors a vocabulary file, whose size does not depend on the corpus."""
@@ -75,23 +52,6 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
     return (batch[rows] for batch in batches for rows in slices(batch[column]))
 
 
-def map_partitions(
-    frame: DataFrame,
-    work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
-    schema: str | StructType,
-) -> DataFrame:
-    """Like ``mapInArrow``, for a function that yields its columns by name."""
-    ship_library(frame.sparkSession)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
-
-    return frame.mapInArrow(run, schema)
-
-
 def with_text_measures(
     frame: DataFrame, text_col: str, measure: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from lendwright.llm import tasks
 from lendwright.llm.arrays import bounds_of, code_points, from_binary, owners, row_totals
 from lendwright.llm.words import Units, split_lines, split_words
+from lendwright.workers import Columns
 
 # Each share of word characters, and the start of the Unicode categories that it counts.
 _CHARACTER_SHARES = {
@@ -41,7 +42,7 @@ def with_statistics(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return tasks.with_text_measures(documents, text_col, statistics, schema)
 
 
-def statistics(texts: pa.Array) -> tasks.Columns:
+def statistics(texts: pa.Array) -> Columns:
     """``STATISTICS`` for a batch of texts. A word is *doubled* if it equals the one before it."""
     words, lines = split_words(texts), split_lines(texts)
     lengths = words.lengths()

@@ -33,6 +33,7 @@ from lendwright.llm.elias_fano import BLOCK, EliasFano
 from lendwright.llm.tokenization import ID_TYPE, encoder_for
 from lendwright.operators.skew import shuffle_width
 from lendwright.sources import files
+from lendwright.workers import Columns, map_partitions
 
 DOCUMENT_SCHEMA = "doc_id long, position long, start long, n_tokens long, ids binary"
 _SHARD_SCHEMA = "shard int, n_documents long, n_tokens long, boundary_bytes long"
@@ -64,7 +65,7 @@ def write_token_store(
     stored_type = np.dtype("<u2") if largest_id < 1 << 16 else ID_TYPE
     folder = tasks.new_output_folder(spark, folder)
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if (first := next(batches, None)) is None:
             return
         shard, doc_ids, lengths = TaskContext.get().partitionId(), [], []
@@ -95,7 +96,7 @@ def write_token_store(
         "first_position": F.sum("n_documents").over(so_far) - F.col("n_documents"),
         "first_token": F.sum("n_tokens").over(so_far) - F.col("n_tokens"),
     }
-    shards = tasks.map_partitions(ordered, write_shard, _SHARD_SCHEMA)
+    shards = map_partitions(ordered, write_shard, _SHARD_SCHEMA)
     shards.withColumns(places).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -180,7 +181,7 @@ def _read_runs(runs: DataFrame, folder: str) -> DataFrame:
     """Read the documents from ``begin`` up to ``end`` of each manifest row's shard."""
     folder = files.qualified(runs.sparkSession, folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for number, shard_runs in groupby(rows, itemgetter("shard")):
             with tasks.open_file(path := _shard_path(folder, number)) as file:
@@ -188,10 +189,10 @@ def _read_runs(runs: DataFrame, folder: str) -> DataFrame:
                 for run in shard_runs:
                     yield from _documents(shard, run)
 
-    return tasks.map_partitions(runs, read, DOCUMENT_SCHEMA)
+    return map_partitions(runs, read, DOCUMENT_SCHEMA)
 
 
-def _documents(shard: Shard, run: dict[str, int]) -> Iterator[tasks.Columns]:
+def _documents(shard: Shard, run: dict[str, int]) -> Iterator[Columns]:
     for begin in range(run["begin"], run["end"], BLOCK):
         end = min(begin + BLOCK, run["end"])
         ids, offsets = shard.read(begin, end)

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm import tasks
 from lendwright.llm.arrays import ranges
+from lendwright.workers import Columns, ship_library
 
 BUCKET_ROWS = 1024
 # A bucket ends early where the length falls below this share of its longest, unless it is tiny.
@@ -62,7 +62,7 @@ def top_inner_products(
     Both sides are hashed into blocks of about ``block_rows``, and each pair of blocks is searched
     by one task. Nothing is broadcast or collected, and equal vectors do not crowd a task.
     """
-    tasks.ship_library(queries.sparkSession)
+    ship_library(queries.sparkSession)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     query_blocks = queries.count() // block_rows + 1
     size = candidates.count()
@@ -163,7 +163,7 @@ class Search:
             for start in range(0, len(unfinished), _QUERIES_AT_ONCE):
                 self._visit(bucket, unfinished[start : start + _QUERIES_AT_ONCE])
 
-    def results(self) -> tasks.Columns:
+    def results(self) -> Columns:
         """One row for each query and candidate among its best, best first."""
         filled = self._scores != _NO_SCORE
         query_ids = np.repeat(self._ids, filled.sum(axis=1))

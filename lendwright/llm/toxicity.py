@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lendwright.llm import tasks
 from lendwright.llm.folding import fold
 from lendwright.llm.lasso import sigmoid
+from lendwright.workers import Columns
 
 MEASURES = "score double, n_matches long, matched_terms map<string, long>"
 # Added to every text's length, so that one word in a very short text is not decisive.
@@ -100,7 +101,7 @@ def with_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def measure(lexicon: Lexicon, texts: pa.Array) -> tasks.Columns:
+def measure(lexicon: Lexicon, texts: pa.Array) -> Columns:
     """``MEASURES`` for a batch of texts."""
     matcher, counts, densities = Matcher(lexicon), [], []
     for folded in fold(texts.to_pylist()):

@@ -18,6 +18,7 @@ from lendwright.errors import MissingInputError
 from lendwright.llm import tasks
 from lendwright.llm.zstd_frames import ArchiveError, Frame, read_frames
 from lendwright.sources import files
+from lendwright.workers import Columns, map_partitions
 
 SUFFIX = ".warc.zst"
 RECORD_SCHEMA = (
@@ -54,7 +55,7 @@ def read_warc(
         raise MissingInputError(f"there are no archives at {path}")
     names = StructType.fromDDL(RECORD_SCHEMA).names
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         records, held_bytes = [], 0
         for archive in (archive for batch in batches for archive in batch["path"].to_pylist()):
             with tasks.open_file(archive) as file:
@@ -69,7 +70,7 @@ def read_warc(
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
     listing = spark.read.format("binaryFile").options(**options).load(path).select("path")
     one_each = listing.repartitionByRange(max(len(listing.inputFiles()), 1), F.col("path"))
-    return tasks.map_partitions(one_each, read, RECORD_SCHEMA)
+    return map_partitions(one_each, read, RECORD_SCHEMA)
 
 
 def parse_record(content: bytes) -> dict[str, Any]:

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm import tasks
-from lendwright.llm.joins import look_up
 from lendwright.llm.warc_reader import BLANK_LINE, SUFFIX
 from lendwright.llm.zstd_frames import dictionary_frame
+from lendwright.operators.joins import look_up
 from lendwright.sources.scratch import materialize
+from lendwright.workers import Columns, map_partitions
 
 # The dictionary is trained on the start of so many records. It affects only the files' size.
 _SAMPLE_RECORDS, _SAMPLE_BYTES = 500, 8192
@@ -47,7 +48,7 @@ def write_warc(
     )
     dictionary = _train_dictionary(described, date)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if (first := next(batches, None)) is None:
             return
         archive, count = f"{folder}/pages-{TaskContext.get().partitionId():06d}{SUFFIX}", 0
@@ -63,7 +64,7 @@ def write_warc(
         yield {"archive": [archive], "n_records": [count]}
 
     records = _with_originals(described, min_revisit_bytes)
-    return materialize(tasks.map_partitions(records, write, "archive string, n_records long"))
+    return materialize(map_partitions(records, write, "archive string, n_records long"))
 
 
 def page_id_of(record_id: str) -> Column:
