@@ -43,7 +43,9 @@ class Encoder:
         self._tokenizer = tokenizer
         self._known: dict[str, bytes] = {}
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        probes = pa.array([_PROBE, *(f"a {token} b{token}, c" for token in added)])
+        # An added token is split off first, so the blank before it does not lead a word.
+        self._opens_word = ~_MAYBE_BLANK & ~_byte_set(bytes(token.encode()[0] for token in added))
+        probes = pa.array([_PROBE, *(f"a\n\n{token} b{token}, c" for token in added)])
         self._cuts_safely = np.array_equal(self._by_word(probes)[0], self._whole(probes)[0])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = from_binary(texts, np.uint8)
-        word_bounds = _word_bounds(content, text_bounds)
+        word_bounds = _word_bounds(content, text_bounds, self._opens_word)
         words = to_binary(content, word_bounds).dictionary_encode()
         distinct = words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
         ids, id_bounds = from_binary(self._recall(distinct).take(words.indices), ID_TYPE)
@@ -89,12 +91,14 @@ def encoder_for(tokenizer_file: bytes) -> Encoder:
     return Encoder(Tokenizer.from_buffer(tokenizer_file))
 
 
-def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(
+    content: np.ndarray, text_bounds: np.ndarray, opens_word: np.ndarray
+) -> np.ndarray:
     """Cut at each text, before the blank that leads a word, and before a word's punctuation."""
     before, after = content[:-1], content[1:]
     cuts = np.zeros(len(content) + 1, bool)
     blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
-    cuts[blanks[~_MAYBE_BLANK[after[blanks]]]] = True
+    cuts[blanks[opens_word[after[blanks]]]] = True
     marks = np.flatnonzero((after > ord(" ")) & (after <= ord("?")))
     cuts[marks[_PUNCTUATION[after[marks]] & _LETTER[before[marks]]] + 1] = True
     cuts[text_bounds] = True
