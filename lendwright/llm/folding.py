@@ -9,8 +9,7 @@ import numpy as np
 
 from lendwright.llm.arrays import bounds_of, code_points, from_code_points
 
-# Each Latin letter with the Cyrillic, Greek and small-capital letters that pass for it. "l" joins
-# "i", since "I" and "1" pass for both.
+# Each Latin letter with the Cyrillic, Greek and small-capital letters that pass for it.
 HOMOGLYPHS = {
     "a": "аαɑᴀ",
     "b": "вβʙь",
@@ -19,9 +18,10 @@ HOMOGLYPHS = {
     "e": "еєεᴇ",
     "g": "ɡɢ",
     "h": "нһΗʜ",
-    "i": "lіιıɪłʟӏ",
+    "i": "іιıɪ",
     "j": "јᴊ",
     "k": "кκᴋ",
+    "l": "łʟӏ",
     "m": "мΜᴍ",
     "n": "пηΝɴ",
     "o": "оοσøᴏ",
@@ -59,10 +59,12 @@ _BLANK = ord(" ")
 def fold(texts: list[str]) -> list[str]:
     """Each text as its folded words, with one blank between them and one at either end.
 
-    Case, accents, letter styles and invisible characters go, and homoglyphs become Latin letters.
+    Case, marks, letter styles and invisible characters go, and homoglyphs become Latin letters.
+    The accented letters of Western European languages stay, since they tell real words apart.
     A digit becomes its letter in a word that has other letters, so numbers stay numbers. ``@`` and
     ``!`` do so inside a word, and ``$`` also at its start. Anything else separates words.
     """
+    texts = [unicodedata.normalize("NFC", text) for text in texts]
     raw = code_points("".join(f" {text}  " for text in texts))
     table = np.bincount(raw).astype(np.uint32)
     present = np.flatnonzero(table)
@@ -81,7 +83,8 @@ def _fold_character(character: str) -> int:
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return 0
     parts = [c for c in unicodedata.normalize("NFKD", character) if not unicodedata.combining(c)]
-    base = parts[0] if len(parts) == 1 and character not in _LATIN else character
+    is_own_letter = character in _LATIN or "À" <= character <= "ÿ"
+    base = parts[0] if len(parts) == 1 and not is_own_letter else character
     plain = _LATIN.get(base) or _LATIN.get(base.lower(), base.lower()[0])
     return ord(plain) if plain.isalnum() or plain in SUBSTITUTES else _BLANK
 

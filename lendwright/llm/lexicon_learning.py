@@ -22,9 +22,9 @@ from lendwright.llm.toxicity import Lexicon, Matcher, length_factor
 from lendwright.sources.scratch import materialized
 from lendwright.workers import Columns, map_partitions
 
-_STEM_LENGTHS = (4, 5, 6)
-_MIN_DOCUMENTS = 3
-# A term's documents must be at least this often toxic.
+_STEM_LENGTHS = range(4, 9)
+_MIN_USES = 3
+# At least this share of a term's uses must lie in toxic documents.
 _MIN_PRECISION = 0.75
 _LASSO, _RIDGE = 0.02, 0.01
 
@@ -65,8 +65,8 @@ def _describe(texts: pa.Array) -> Columns:
     return {"text": fold(texts.to_pylist()), "family": family.view(np.int64)}
 
 
-def _document_counts(folded: DataFrame, phrases_in: Callable[[str], Iterable[str]]) -> DataFrame:
-    """How many toxic and how many clean documents hold each phrase."""
+def _count_uses(folded: DataFrame, phrases_in: Callable[[str], Iterable[str]]) -> DataFrame:
+    """How often ``phrases_in`` gives each phrase for toxic and for clean documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -81,15 +81,16 @@ def _document_counts(folded: DataFrame, phrases_in: Callable[[str], Iterable[str
     return partial.groupBy("phrase").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
 
 
-def _words_and_stems(folded: str) -> set[str]:
+def _words_and_stems(folded: str) -> list[str]:
+    """Each word once, and each stem once for every word that it begins."""
     words = set(folded.split())
-    return words | {word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
+    return [*words, *(word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) >= n)]
 
 
 def _terms(folded: DataFrame, max_terms: int) -> list[str]:
     """The phrases whose lean towards toxic documents chance would not produce among so many."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    recurring = _document_counts(folded, _words_and_stems).where(toxic + clean >= _MIN_DOCUMENTS)
+    recurring = _count_uses(folded, _words_and_stems).where(toxic + clean >= _MIN_USES)
     with materialized(recurring) as counts:
         tested, in_toxic, in_clean = counts.agg(F.count("*"), F.sum(toxic), F.sum(clean)).first()
         if not (in_toxic and in_clean):
@@ -101,7 +102,25 @@ def _terms(folded: DataFrame, max_terms: int) -> list[str]:
         telling = counts.where(precision >= max(_MIN_PRECISION, expected))
         telling = telling.where(log_likelihood_ratio >= math.log(tested))
         best = telling.orderBy(log_likelihood_ratio.desc(), "phrase").limit(max_terms)
-        return [row.phrase for row in best.collect()]
+        return _without_overlaps({phrase: tuple(uses) for phrase, *uses in best.collect()})
+
+
+def _without_overlaps(uses: dict[str, tuple[int, int]]) -> list[str]:
+    """Drop a stem that finds no more than a longer term, then a term that a stem finds as well."""
+
+    def stems_of(phrase: str) -> set[str]:
+        return set(_words_and_stems(phrase.rstrip("*"))[1:]) & uses.keys() - {phrase}
+
+    def precision(phrase: str) -> float:
+        return uses[phrase][0] / sum(uses[phrase])
+
+    idle = {stem for phrase in uses for stem in stems_of(phrase) if uses[stem] == uses[phrase]}
+    return [
+        phrase
+        for phrase in uses
+        if phrase not in idle
+        and all(precision(stem) < precision(phrase) for stem in stems_of(phrase) - idle)
+    ]
 
 
 def _exceptions(folded: DataFrame, lexicon: Lexicon, max_phrases: int) -> list[str]:
@@ -115,8 +134,8 @@ def _exceptions(folded: DataFrame, lexicon: Lexicon, max_phrases: int) -> list[s
             found |= {text[start:end], text[before:end].strip(), text[start:after]}
         return found
 
-    counts = _document_counts(folded, contexts)
-    harmless = counts.where((F.col("toxic") == 0) & (F.col("clean") >= _MIN_DOCUMENTS))
+    counts = _count_uses(folded, contexts)
+    harmless = counts.where((F.col("toxic") == 0) & (F.col("clean") >= _MIN_USES))
     commonest = harmless.orderBy(F.desc("clean"), "phrase").limit(max_phrases)
     return [row.phrase for row in commonest.collect()]
 

@@ -56,6 +56,7 @@ class Matcher:
     """Finds all of a lexicon's terms and exceptions in one pass over a folded text.
 
     Of terms that fold to the same form the heaviest counts, and an exception beats them all.
+    "l" and "i" match each other, since "I" and "1" pass for both.
     """
 
     def __init__(self, lexicon: Lexicon) -> None:
@@ -66,12 +67,13 @@ class Matcher:
             if words := folded.strip():
                 pattern = f" {words}" if phrase.endswith("*") else folded
                 term = phrase if number < len(terms) else None
-                self._automaton.add_word(pattern, (len(pattern) - 2, len(words), term))
+                found = (len(pattern) - 2, len(words), term)
+                self._automaton.add_word(pattern.replace("l", "i"), found)
         self._automaton.make_automaton()
 
     def matches(self, folded: str) -> Iterator[Match]:
         """Every occurrence of a term that lies inside no exception. They may overlap."""
-        found = self._automaton.iter(folded) if len(self._automaton) else ()
+        found = self._automaton.iter(folded.replace("l", "i")) if len(self._automaton) else ()
         spans = [(last - back, last - back + size, term) for last, (back, size, term) in found]
         excused = sorted((start, end) for start, end, term in spans if term is None)
         reach = [0, *accumulate((end for _, end in excused), max)]
