@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.functions.codes import parse_sector, parse_state, parse_status
-from lendwright.functions.dates import parse_date
+from lendwright.functions.dates import parse_any_date, parse_date
 from lendwright.functions.numbers import parse_amount, parse_term, spells_nan
 from lendwright.functions.text import null_if_missing
 from lendwright.operators.projection import with_columns_once
@@ -24,6 +24,11 @@ from lendwright.schemas import (
 DateParser = Callable[[Column], Column]
 
 
+def date_parser(free_form_dates: bool) -> DateParser:
+    """The standard date forms, and on request also those like '3rd of May 2022'."""
+    return parse_any_date if free_form_dates else parse_date
+
+
 def _amount_or_fallback(parsed: Column) -> Column:
     """An unreadable amount gets the fallback, unless it spells NaN without being a marker."""
     says_nan = spells_nan(null_if_missing("grossapproval"))
@@ -66,15 +71,19 @@ def clean_loans(
     return usable.select("loan_id", *LOAN_VALUES, *carry)
 
 
-def rejected_records(records: DataFrame, read_date: DateParser = parse_date) -> DataFrame:
-    """The records that ``clean_loans`` drops, unchanged, with the first ``reason`` that applies."""
-    reason = (
+def rejection_reason() -> Column:
+    """The first reason why a standardized record is unusable; null if it is usable."""
+    return (
         F.when(null_if_missing("approvaldate").isNull(), "missing_date")
         .when(F.isnull("approval_date"), "bad_date")
-        .otherwise("nan_amount")
+        .when(F.isnull("loan_amount"), "nan_amount")
     )
+
+
+def rejected_records(records: DataFrame, read_date: DateParser = parse_date) -> DataFrame:
+    """The records that ``clean_loans`` drops, unchanged, with their ``reason``."""
     rejected = _with_amount_and_date(records, read_date).where(~is_usable())
-    return rejected.select(*records.columns, reason.alias("reason"))
+    return rejected.select(*records.columns, rejection_reason().alias("reason"))
 
 
 def amounts_and_terms(records: DataFrame) -> DataFrame:

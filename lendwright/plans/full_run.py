@@ -6,24 +6,26 @@ whose outputs are all written, so a stopped run can be resumed.
 
 from __future__ import annotations
 
-import json
 import logging
+import posixpath
+from dataclasses import replace
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.errors import JobError, MissingInputError
 from lendwright.plans import outputs
-from lendwright.plans.ingest import load_loan_file
+from lendwright.plans.ingest import load_lender_files, load_loan_file
 from lendwright.plans.outputs import Outputs
+from lendwright.plans.progress import Progress
 from lendwright.plans.rankings import publish_rankings
 from lendwright.plans.scorecard import publish_scorecard
-from lendwright.plans.training import publish_model
+from lendwright.plans.training import publish_model, train_and_publish
 from lendwright.sources import files
-from lendwright.sources.exports import CSV_DIALECT, export_json
-from lendwright.sources.tables import complete_versions
+from lendwright.sources.exports import CSV_DIALECT
+from lendwright.sources.loan_file import ORIGIN
+from lendwright.sources.tables import complete_versions, expired_versions
 
 log = logging.getLogger(__name__)
 
@@ -49,55 +51,58 @@ def run_risk_analysis(
     stop_after: str = "scorecard",
     max_records: int | None = None,
     free_form_dates: bool = False,
-    line_breaks: bool = True,
 ) -> None:
     """Load a loan CSV, rank, train, score and build the scorecard, stopping at the first failure.
 
     A new run replaces all outputs. With ``resume``, stages that an earlier start finished are
-    skipped, even if the loan file has since been archived, but not if its path, its size or the
-    load options differ. Those options are the ones of ``load_loan_file``.
+    skipped, even if the loan file has since been archived. They are not if the options of
+    ``load_loan_file`` differ, or the name, size or modification time of any file.
     """
     if stop_after not in STAGES:
         raise JobError(f"stop_after must be one of {', '.join(STAGES)}")
     out = Outputs(spark, output_dir)
-    source = {
-        "loan_file": loan_file,
-        "max_records": max_records,
-        "free_form_dates": free_form_dates,
-        "line_breaks": line_breaks,
-    }
+    load = {"loan_file": loan_file, "max_records": max_records, "free_form_dates": free_form_dates}
     steps = {
-        "ingest": lambda: load_loan_file(spark, output_dir=out.folder, **source),
+        "ingest": lambda: load_loan_file(spark, output_dir=out.folder, **load),
         "rankings": lambda: publish_rankings(spark, out.table(outputs.LOANS), out.folder),
         "model": lambda: publish_model(spark, out.table(outputs.LOANS), out.folder),
         "scorecard": lambda: publish_scorecard(spark, out.table(outputs.SCORED_LOANS), out.folder),
     }
 
-    size = files.size_in_bytes(spark, loan_file)
-    progress = {"source": source, "source_bytes": size, "attempt": 1, "finished": {}}
-    earlier = _read_progress(out) if resume else None
-    if earlier and earlier["source"] == source and size in (0, earlier["source_bytes"]):
-        finished = _still_finished(out, earlier)
-        progress = {**earlier, "attempt": earlier["attempt"] + 1, "finished": finished}
-    _write_progress(out, progress)
+    source = {**load, "files": files.fingerprint(spark, loan_file)}
+    progress, earlier = Progress(), Progress.read(out) if resume else None
+    if earlier and earlier.source and source in (earlier.source, {**earlier.source, "files": None}):
+        progress = Progress(earlier.source, earlier.attempt + 1, _still_finished(out, earlier))
+    progress.write(out)
 
     for stage in STAGES:
-        if stage in progress["finished"]:
+        if stage in progress.finished:
             log.info("skipping the finished stage %s", stage)
         else:
             log.info("running the stage %s", stage)
             steps[stage]()
-            progress["finished"][stage] = progress["attempt"]
-            _write_progress(out, progress)
+            if stage == "ingest":
+                replace(Progress.read(out), source=source).write(out)
         if stage == stop_after:
             break
 
 
+def train_on_lender_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Load a folder tree of loan CSVs without ids, then train, export and apply the default model.
+
+    The ids that ``load_lender_files`` assigns decide the split, so the same files always give the
+    same held-out loans and the same model.
+    """
+    loans = load_lender_files(spark, input_dir, output_dir).loans
+    scored = train_and_publish(loans, Outputs(spark, output_dir))
+    return scored.select(*ORIGIN, "target", "split", "predicted_pd")
+
+
 def run_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each finished output of a run: its records, read back, and the start that wrote it."""
     out = Outputs(spark, output_dir)
-    progress = _read_progress(out)
-    if not progress or not progress["finished"]:
+    progress = Progress.read(out)
+    if not progress or not progress.finished:
         raise MissingInputError(f"no stage of a run has finished in {output_dir}")
     counts = [
         _records(out, name, kind).select(
@@ -105,32 +110,32 @@ def run_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.lit(attempt).alias("attempt"),
         )
-        for stage, attempt in progress["finished"].items()
+        for stage, attempt in progress.finished.items()
         for name, kind in STAGES[stage].items()
     ]
     return reduce(DataFrame.union, counts)
 
 
-def _progress_path(out: Outputs) -> str:
-    return f"{out.folder}/run.json"
+def expired_tables(spark: SparkSession, output_dir: str, keep_versions: int = 2) -> DataFrame:
+    """List the replaced table versions that a retention rule lets go, with their sizes.
 
-
-def _read_progress(out: Outputs) -> dict[str, Any] | None:
-    path = _progress_path(out)
-    return json.loads(files.read_text(out.spark, path)) if files.exists(out.spark, path) else None
-
-
-def _write_progress(out: Outputs, progress: dict[str, Any]) -> None:
-    export_json(out.spark, progress, _progress_path(out))
+    No job reads them. They are left for you to remove, since no job removes another run's files.
+    """
+    rows = [
+        (posixpath.basename(table), version, files.size_in_bytes(spark, version))
+        for table in files.glob(spark, Outputs(spark, output_dir).table("*"))
+        for version in expired_versions(spark, table, keep_versions)
+    ]
+    return spark.createDataFrame(rows, "table string, folder string, bytes bigint")
 
 
-def _still_finished(out: Outputs, progress: dict[str, Any]) -> dict[str, int]:
+def _still_finished(out: Outputs, progress: Progress) -> dict[str, int]:
     """The finished stages up to the first with a lost output; later ones may depend on that."""
     intact = {}
-    for stage, attempt in progress["finished"].items():
-        if not all(_is_there(out, name, kind) for name, kind in STAGES[stage].items()):
+    for stage, made in STAGES.items():
+        if stage not in progress.finished or not all(_is_there(out, *one) for one in made.items()):
             break
-        intact[stage] = attempt
+        intact[stage] = progress.finished[stage]
     return intact
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.functions.dates import parse_any_date, parse_date
+from lendwright.functions.dates import parse_date
 from lendwright.functions.text import null_if_missing
 from lendwright.operators import cleaning, quality
 from lendwright.operators.sampling import first_records
@@ -16,8 +16,8 @@ from lendwright.operators.skew import spread
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio
-from lendwright.schemas import LOAN_VALUES
-from lendwright.sources.loan_file import read_loan_file
+from lendwright.plans.progress import running
+from lendwright.sources.loan_file import ORIGIN, read_loan_records
 from lendwright.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -33,19 +33,10 @@ class Load(NamedTuple):
     rows_kept: int
 
 
-def _load(
-    records: DataFrame,
-    path: str,
-    read_date: cleaning.DateParser = parse_date,
-    partition_by: tuple[str, ...] = (),
-) -> Load:
-    """Clean and store records, counting them in the same pass."""
-    counts = Observation()
-    standardized = cleaning.standardize(spread(records), read_date).observe(
-        counts, F.count("*").alias("rows_read"), F.count_if(cleaning.is_usable()).alias("rows_kept")
-    )
-    loans = standardized.where(cleaning.is_usable()).select("loan_id", *LOAN_VALUES)
-    load = Load(write_table(loans, path, partition_by), **counts.get)
+def _load(loans: DataFrame, rows_read: int, path: str, partition_by: tuple[str, ...] = ()) -> Load:
+    """Store clean loans. Counting them afterwards reads only the footers of their files."""
+    stored = write_table(loans, path, partition_by)
+    load = Load(stored, rows_read, stored.count())
     log.info("read %d records and kept %d loans in %s", load.rows_read, load.rows_kept, path)
     return load
 
@@ -60,24 +51,42 @@ def load_loan_file(
     output_dir: str,
     max_records: int | None = None,
     free_form_dates: bool = False,
-    line_breaks: bool = True,
     partition_by_state: bool = False,
+    quarantine: bool = False,
 ) -> Load:
-    """Clean a loan CSV and replace the stored loan table.
+    """Clean a loan CSV, or all those below a folder, and replace the stored loan table.
 
-    ``max_records`` loads only the file's first records. ``free_form_dates`` also keeps loans dated
-    like '3rd of May 2022'. ``line_breaks=False`` lets Spark split large files whose fields hold
-    none, and ``partition_by_state`` lets later reads skip whole states.
+    ``max_records`` loads only the first records. ``free_form_dates`` also keeps loans dated like
+    '3rd of May 2022'. ``partition_by_state`` lets later reads skip whole states. ``quarantine``
+    stores the dropped records too, for ``replay_rejected_records``.
     """
-    records = read_loan_file(spark, loan_file, line_breaks)
-    if max_records is not None:
+    out, read_date = Outputs(spark, output_dir), cleaning.date_parser(free_form_dates)
+    records, rows_read = read_loan_records(spark, loan_file)
+    if max_records is not None and max_records < rows_read:
         records = first_records(records, max_records)
-    return _load(
-        records,
-        Outputs(spark, output_dir).table(outputs.LOANS),
-        parse_any_date if free_form_dates else parse_date,
-        ("state",) if partition_by_state else (),
-    )
+        rows_read = records.count()
+    with running(out, "ingest"):
+        if quarantine:
+            out.store(outputs.QUARANTINE, cleaning.rejected_records(records, read_date))
+        loans = cleaning.clean_loans(records, read_date=read_date)
+        partition_by = ("state",) if partition_by_state else ()
+        return _load(loans, rows_read, out.table(outputs.LOANS), partition_by)
+
+
+def load_lender_files(
+    spark: SparkSession, input_dir: str, output_dir: str, free_form_dates: bool = False
+) -> Load:
+    """Load a folder tree of loan CSVs in any layouts, giving each loan a stable id and its origin.
+
+    The origin is ``source_file`` and ``record_number``, so a doubtful loan can be traced to the
+    line that a lender sent. The stored loan table is replaced only if every file can be read.
+    """
+    out = Outputs(spark, output_dir)
+    records, rows_read = read_loan_records(spark, input_dir, new_ids=True)
+    loans = cleaning.clean_loans(records, ORIGIN, cleaning.date_parser(free_form_dates))
+    with running(out, "ingest"):
+        origin_first = loans.select(*ORIGIN, *loans.drop(*ORIGIN).columns)
+        return _load(origin_first, rows_read, out.table(outputs.LOANS))
 
 
 def ingest_first_rows(
@@ -88,15 +97,17 @@ def ingest_first_rows(
 ) -> DataFrame:
     """A trial load: clean and store only the first records. Dropped ones use up their places."""
     records = first_records(open_portfolio(spark, data_dir).raw_loans(), max_records)
-    return _load(records, Outputs(spark, output_dir).table("trial_loans")).loans
+    path = Outputs(spark, output_dir).table("trial_loans")
+    return _load(cleaning.clean_loans(spread(records)), records.count(), path).loans
 
 
 def quarantine_rejected_loans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, free_form_dates: bool = False
 ) -> DataFrame:
     """Store the records that a load drops, whole and with the reason, so they can be repaired."""
-    rejected = cleaning.rejected_records(_records_to_parse(spark, data_dir))
-    stored = Outputs(spark, output_dir).store("quarantined_loans", rejected)
+    records = _records_to_parse(spark, data_dir)
+    rejected = cleaning.rejected_records(records, cleaning.date_parser(free_form_dates))
+    stored = Outputs(spark, output_dir).store(outputs.QUARANTINE, rejected)
     causes = {name: null_if_missing(name) for name in ("approvaldate", "grossapproval")}
     return stored.withColumns(causes).select("loan_id", "reason", *causes)
 

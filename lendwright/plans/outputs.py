@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 
 # The outputs that more than one job knows by name.
 LOANS = "loans"
+QUARANTINE = "quarantined_loans"
+UNUSABLE_UPDATES = "unusable_updates"
 SCORED_LOANS = "scored_loans"
 SCORECARD = "segment_scorecard"
 LOSS_SUMMARY = "expected_loss_summary"

@@ -21,6 +21,7 @@ from lendwright.operators.scoring import with_scores
 from lendwright.operators.underwriting import accepted_requests, distinct_requests
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
+from lendwright.plans.progress import require_finished
 from lendwright.policy import STANDARD_POLICY, Policy
 from lendwright.sources import files
 from lendwright.sources.industries import standard_industry_names
@@ -110,9 +111,9 @@ class Portfolio:
         """The book's sector and state pairs, stored for use as a lookup table."""
         return materialize(self.loans().select(*schemas.SEGMENT).distinct())
 
-    def requests(self) -> DataFrame:
-        """Each application once."""
-        return distinct_requests(self.applications())
+    def requests(self, path: str | None = None) -> DataFrame:
+        """Each of the ``applications`` once."""
+        return distinct_requests(self.applications(path))
 
     def accepted_requests(self) -> DataFrame:
         """Each valid application once."""
@@ -120,7 +121,7 @@ class Portfolio:
 
 
 class RunPortfolio(Portfolio):
-    """The output folder of a run. What the run did not get to store is an error to ask for."""
+    """The output folder of a run. What the last run did not finish is an error to ask for."""
 
     def __init__(self, run: Outputs) -> None:
         super().__init__(run.spark, run.folder)
@@ -128,18 +129,22 @@ class RunPortfolio(Portfolio):
 
     def model_files(self) -> DataFrame:
         """The model that the run exported."""
+        require_finished(self._run, "model", outputs.MODEL_PARAMS)
         return read_model_file(self.spark, self._run.json(outputs.MODEL_PARAMS))
 
     def loans(self) -> DataFrame:
         """The loans that the run loaded."""
+        require_finished(self._run, "ingest", outputs.LOANS)
         return self._run.read(outputs.LOANS, schemas.LOANS)
 
     def scored_loans(self) -> DataFrame:
         """The scored loans that the run stored."""
+        require_finished(self._run, "model", outputs.SCORED_LOANS)
         return self._run.read(outputs.SCORED_LOANS)
 
     def scorecard(self, totals: DataFrame | None = None) -> DataFrame:
         """The scorecard that the run stored."""
+        require_finished(self._run, "scorecard", outputs.SCORECARD)
         return self._run.read(outputs.SCORECARD)
 
 

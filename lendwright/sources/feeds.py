@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from lendwright.schemas import APPLICATIONS, LOAN_UPDATES
 
@@ -12,12 +11,18 @@ from lendwright.schemas import APPLICATIONS, LOAN_UPDATES
 FILES_PER_BATCH = 10_000
 
 
-def landing_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+def landing_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader of the files that land in a folder, or in subfolders moved into it."""
     reader = spark.readStream.schema(schema)
     return reader.options(recursiveFileLookup="true", maxFilesPerTrigger=FILES_PER_BATCH)
 
 
+def stream_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that lands, at most ``FILES_PER_BATCH`` at a time, unread."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return landing_reader(spark, schema).format("binaryFile").load(folder).select("path")
+
+
 def stream_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Loan requests as they land in Parquet files."""
     return landing_reader(spark, APPLICATIONS).parquet(folder)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -44,16 +44,30 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
-def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The files at or below a path or pattern, listed lazily and without those Spark hides."""
+def _listing(spark: SparkSession, pattern: str) -> Iterator[tuple[str, JavaObject]]:
     file_system, location = _locate(spark, pattern)
-    for match in file_system.globStatus(location) or ():
-        root = posixpath.dirname(match.getPath().toString())
-        listing = file_system.listFiles(match.getPath(), True)
-        while listing.hasNext():
-            path = listing.next().getPath().toString()
-            if not re.search(r"/[_.]", path.removeprefix(root)):
-                yield path
+    unvisited = list(file_system.globStatus(location) or ())
+    while unvisited:
+        status = unvisited.pop()
+        path = status.getPath().toString()
+        if posixpath.basename(path).startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            unvisited += file_system.listStatus(status.getPath())
+        else:
+            yield path, status
+
+
+def data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files at or below a path or pattern, without those that Spark hides."""
+    return [path for path, _ in _listing(spark, pattern)]
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> str | None:
+    """A digest of the names, lengths and modification times of ``data_files``; none without any."""
+    listing = _listing(spark, pattern)
+    facts = sorted((path, file.getLen(), file.getModificationTime()) for path, file in listing)
+    return hashlib.sha256(repr(facts).encode()).hexdigest() if facts else None
 
 
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:

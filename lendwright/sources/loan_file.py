@@ -1,87 +1,128 @@
-"""The raw loan file: headered UTF-8 CSV, read as text with no type guessed."""
+"""Raw loan files: headered UTF-8 CSV, read as text with no type guessed."""
 
 from __future__ import annotations
 
 import csv
+import io
+import logging
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from lendwright.errors import MissingInputError, require_columns
+from lendwright.functions.literals import constant
 from lendwright.functions.text import null_if_missing
 from lendwright.schemas import RAW_EXTRAS, RAW_VALUES
 from lendwright.sources import files
+from lendwright.sources.csv_records import Records, read_records
 from lendwright.sources.exports import CSV_DIALECT
-from lendwright.sources.feeds import landing_reader
 
-STANDARD_HEADER = ("loan_id", *RAW_VALUES, *RAW_EXTRAS)
-_MAX_HEADER_BYTES = 1 << 16
-
-
-def read_loan_file(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """``loan_id`` and the eight loan columns of a CSV file, folder or pattern.
-
-    Columns are found by header name, in any order and case; others are ignored. Missing-value
-    markers become null and all other text is unchanged. A file without a ``loan_id`` column gets
-    unique ids that rise from the first record of each file to its last.
-
-    A file whose quoted fields may hold line breaks must be read by one task. Pass
-    ``line_breaks=False`` if they hold none, and Spark splits large files among tasks.
-    """
-    header, line_ending = _read_header(spark, path)
-    require_columns([name.lower() for name in header], RAW_VALUES, f"the loan file {path}")
-    # Naming the line ending stops the parser from rewriting the ones inside quoted fields.
-    layout = {"multiLine": "true", "lineSep": line_ending} if line_breaks else {}
-    reader = spark.read.schema(_text_schema(header)).options(**_options(header), **layout)
-    return _loan_columns(reader.csv(path))
+log = logging.getLogger(__name__)
 
+ORIGIN = ("source_file", "record_number")
+# An assigned id is the file's number times this, plus the record's number.
+IDS_PER_FILE = 10**12
+_MAX_HEADER_BYTES = 1 << 16
+_HEADER_READERS = 16
 
-def stream_loan_files(
-    spark: SparkSession, folder: str, header: Sequence[str] = STANDARD_HEADER
-) -> DataFrame:
-    """Like ``read_loan_file``, as a stream of the files that land in a folder.
 
-    The folder may still be empty, so the files' ``header`` is declared. It must hold ``loan_id``.
-    """
-    needed = ("loan_id", *RAW_VALUES)
-    require_columns([name.lower() for name in header], needed, "the declared header")
-    reader = landing_reader(spark, _text_schema(header))
-    return _loan_columns(reader.options(**_options(header), multiLine="true").csv(folder))
+class _Layout(NamedTuple):
+    """A file's column names in lower case, and the character that ends its lines."""
 
+    names: tuple[str, ...]
+    line_end: str
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line ending of the first file that is not empty."""
-    for file in files.data_files(spark, path):
-        start = files.read_start(spark, file, _MAX_HEADER_BYTES)
-        if line := re.search(r"([^\r\n]+)(\r\n|\r|\n)?", start.decode("utf-8-sig", "replace")):
-            return next(csv.reader([line[1]])), line[2] or "\n"
-    raise MissingInputError(f"there is no loan file at {path}")
 
+def read_loan_file(spark: SparkSession, path: str) -> DataFrame:
+    """``loan_id`` and the eight loan columns of a CSV file, folder tree or pattern."""
+    return read_loan_records(spark, path).rows.select("loan_id", *RAW_VALUES)
 
-def _text_schema(header: Sequence[str]) -> StructType:
-    """Every column as text. Of columns that share a name, the first keeps it."""
-    schema, seen = StructType(), set()
-    for position, name in enumerate(header):
-        schema.add(f"{name}#{position}" if name.lower() in seen else name, StringType())
-        seen.add(name.lower())
-    return schema
 
+def read_loan_records(spark: SparkSession, path: str, new_ids: bool = False) -> Records:
+    """``ORIGIN``, ``loan_id`` and all known raw columns of a CSV file, folder tree or pattern.
 
-def _options(header: Sequence[str]) -> dict[str, str]:
-    """Have Spark check every file's header, so that one laid out differently is never misread.
+    Each file is read by its own header and line ending, and a large one by many tasks. Columns are
+    found by name, in any order and case; others are ignored. Missing-value markers become null and
+    all other text is unchanged. ``source_file`` is the path below the folder.
 
-    It can do so only while all names differ.
+    The files' own ids are used if they all have a ``loan_id`` column, unless ``new_ids`` is set.
+    Otherwise ids are assigned that rise with ``source_file`` and then ``record_number``. They are
+    the same wherever the folder lies and however reading is divided.
     """
-    has_repeats = len({name.lower() for name in header}) < len(header)
-    return {**CSV_DIALECT, "enforceSchema": str(has_repeats).lower()}
-
-
-def _loan_columns(text: DataFrame) -> DataFrame:
-    text = text.toDF(*(name.lower() for name in text.columns))
-    keyed = "loan_id" in text.columns
-    loan_id = F.col("loan_id").cast("bigint") if keyed else F.monotonically_increasing_id()
-    values = [null_if_missing(name).alias(name) for name in RAW_VALUES]
-    return text.select(loan_id.alias("loan_id"), *values)
+    layouts = _layouts(spark, files.data_files(spark, path), RAW_VALUES)
+    if not layouts:
+        raise MissingInputError(f"there is no loan file at {path}")
+    keyed = ["loan_id" in layout.names for layout in layouts.values()]
+    if any(keyed) and not all(keyed):
+        log.warning("only some files at %s have a loan_id, so all records get new ones", path)
+    root = posixpath.commonprefix([files.qualified(spark, path) + "/", *layouts])
+    return _parse(spark, layouts, root[: root.rfind("/") + 1], all(keyed) and not new_ids)
+
+
+def read_landed_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame | None:
+    """Like ``read_loan_file``, for listed files that must have ids; none if all are empty."""
+    layouts = _layouts(spark, paths, ("loan_id", *RAW_VALUES))
+    return _parse(spark, layouts, "", keyed=True).rows if layouts else None
+
+
+def _layouts(
+    spark: SparkSession, paths: Iterable[str], needed: tuple[str, ...]
+) -> dict[str, _Layout]:
+    """The layout of each file that is not empty, in order of their paths."""
+    paths = sorted(paths)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        found = zip(paths, pool.map(partial(_read_layout, spark), paths))
+        layouts = {path: layout for path, layout in found if layout}
+    for path, layout in layouts.items():
+        require_columns(layout.names, needed, f"the loan file {path}")
+    return layouts
+
+
+def _read_layout(spark: SparkSession, path: str) -> _Layout | None:
+    start = files.read_start(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+    header = re.search(r'((?:(?<![^,\r\n])"(?:[^"]|"")*"|[^\r\n])+)(\r(?!\n))?', start)
+    if not header:
+        return None
+    names = next(csv.reader(io.StringIO(header[1], newline="")))
+    return _Layout(tuple(name.lower() for name in names), header[2] or "\n")
+
+
+def _parse(spark: SparkSession, layouts: dict[str, _Layout], root: str, keyed: bool) -> Records:
+    numbers = {path: number for number, path in enumerate(layouts)}
+    parts = [
+        read_records(spark, {p: n for p, n in numbers.items() if layouts[p].line_end == end}, end)
+        for end in sorted({layout.line_end for layout in layouts.values()})
+    ]
+    headers = list(dict.fromkeys(layout.names for layout in layouts.values()))
+    header_numbers = [headers.index(layout.names) for layout in layouts.values()]
+    header_number = F.get(constant(header_numbers, "array<int>"), "file")
+
+    # Fields are declared by position, since names may be blank or repeated.
+    parsed = {}
+    for number, names in enumerate(headers):
+        schema = ", ".join(f"field_{position} string" for position in range(len(names)))
+        fields = F.from_csv("record", schema, {**CSV_DIALECT, "lineSep": "\n"})
+        parsed[f"layout_{number}"] = F.when(header_number == number, fields)
+
+    def named(name: str) -> Column:
+        places = [(n, names.index(name)) for n, names in enumerate(headers) if name in names]
+        return F.coalesce(*(f"layout_{n}.field_{at}" for n, at in places), F.expr("string(NULL)"))
+
+    raw_columns = (*RAW_VALUES, *RAW_EXTRAS)
+    source_files = constant([path.removeprefix(root) for path in layouts], "array<string>")
+    assigned_id = F.col("file") * IDS_PER_FILE + F.col("record_number")
+    records = reduce(DataFrame.union, (part.rows for part in parts)).withColumns(parsed)
+    text = records.select(
+        F.get(source_files, "file").alias("source_file"),
+        "record_number",
+        (named("loan_id").cast("bigint") if keyed else assigned_id).alias("loan_id"),
+        *(named(name).alias(name) for name in raw_columns),
+    )
+    rows = text.withColumns({name: null_if_missing(name) for name in raw_columns})
+    return Records(rows, sum(part.count for part in parts))

@@ -2,19 +2,24 @@
 
 Each write goes to the next numbered folder (``loans/v000001``, ``loans/v000002``, ...) and readers
 take the highest one that Spark marked complete. So a failed write leaves the previous table
-readable, a half-written one is never seen, and a job may read the table that it replaces.
+readable, a half-written one is never seen, and a job may read the table that it replaces. For other
+tools, the file ``_CURRENT`` names that folder.
+
+A table that a stream appends to is instead the union of its complete ``batch-`` folders.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.errors import MissingInputError
+from lendwright.errors import JobError, MissingInputError
 from lendwright.sources import files
 
+POINTER = "_CURRENT"
 _VERSION = "v" + "[0-9]" * 6 + "*"
 
 
@@ -22,19 +27,36 @@ def _number(version: str) -> int:
     return int(posixpath.basename(version)[1:])
 
 
+def _complete(spark: SparkSession, folders: str) -> list[str]:
+    return [posixpath.dirname(marker) for marker in files.glob(spark, f"{folders}/_SUCCESS")]
+
+
+def _write_marked(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
+
+
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table's finished writes, oldest first."""
-    markers = files.glob(spark, f"{path}/{_VERSION}/_SUCCESS")
-    return sorted(map(posixpath.dirname, markers), key=_number)
+    return sorted(_complete(spark, f"{path}/{_VERSION}"), key=_number)
+
+
+def expired_versions(spark: SparkSession, path: str, keep_versions: int) -> list[str]:
+    """The folders, finished or not, that come before a table's last ``keep_versions`` versions."""
+    if keep_versions < 1:
+        raise JobError("keep_versions must be at least 1")
+    kept = complete_versions(spark, path)[-keep_versions:]
+    written = files.glob(spark, f"{path}/{_VERSION}")
+    return [version for version in written if kept and _number(version) < _number(kept[0])]
 
 
 def write_version(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Store a frame as the table's next version and return that version's folder."""
     taken = files.glob(frame.sparkSession, f"{path}/{_VERSION}")
-    version = f"{path}/v{max(map(_number, taken), default=0) + 1:06d}"
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(version, partitionBy=list(partition_by) or None)
-    return version
+    name = f"v{max(map(_number, taken), default=0) + 1:06d}"
+    _write_marked(frame, f"{path}/{name}", partition_by)
+    files.write_text(frame.sparkSession, f"{path}/{POINTER}", name)
+    return f"{path}/{name}"
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,14 +66,21 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(frame.columns) if partition_by else stored
 
 
+def append_batch(frame: DataFrame, path: str, batch: int) -> None:
+    """Add a stream's numbered batch to a table, unless an earlier attempt has done so."""
+    attempts = f"{path}/batch-{batch:06d}"
+    if not _complete(frame.sparkSession, f"{attempts}-*"):
+        _write_marked(frame, f"{attempts}-{uuid.uuid4().hex}")
+
+
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The table at ``path``, which may also be a plain Parquet file or folder."""
     reader = spark.read.schema(schema) if schema else spark.read
-    if versions := complete_versions(spark, path):
-        return reader.parquet(versions[-1])
-    if not files.exists(spark, path) or files.glob(spark, f"{path}/{_VERSION}"):
-        raise MissingInputError(f"there is no finished table at {path}")
-    return reader.parquet(path)
+    if not files.glob(spark, f"{path}/{{{_VERSION},batch-*}}") and files.exists(spark, path):
+        return reader.parquet(path)
+    if folders := complete_versions(spark, path)[-1:] or _complete(spark, f"{path}/batch-*"):
+        return reader.parquet(*folders)
+    raise MissingInputError(f"there is no finished table at {path}")
 
 
 class RollingWriter:

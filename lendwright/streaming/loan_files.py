@@ -1,26 +1,51 @@
-"""Streams of raw loan files."""
+"""Streams of raw loan files. The stream tells which files are new, and the batch reader reads them.
+
+So each file goes by its own header and line ending, and a large one is read by many tasks. Files
+must have a ``loan_id`` column.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendwright.operators.cleaning import clean_loans
+from lendwright.errors import JobError
+from lendwright.operators.cleaning import clean_loans, date_parser
 from lendwright.operators.scorecard import build_scorecard, segment_totals
 from lendwright.operators.scoring import with_scores
+from lendwright.operators.totals import roll_up
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio
-from lendwright.sources.loan_file import STANDARD_HEADER, stream_loan_files
-from lendwright.streaming.runner import append_to, republish, small_state
+from lendwright.schemas import SEGMENT
+from lendwright.sources.feeds import stream_file_names
+from lendwright.sources.loan_file import read_landed_files
+from lendwright.sources.tables import RollingWriter, append_batch, complete_versions
+from lendwright.streaming.runner import for_each_numbered_batch
+
+RUNNING_TOTALS = "running_segment_totals"
+
 
-_HEADER_LINE = ",".join(STANDARD_HEADER)
+def _follow(
+    landing_dir: str,
+    handle: Callable[[DataFrame, int], object],
+    out: Outputs,
+    table: str,
+    interval: str | None,
+    free_form_dates: bool,
+) -> StreamingQuery:
+    """Hand the clean loans of each batch of files to ``handle``, with the batch's number."""
 
+    def read(names: DataFrame, batch: int) -> None:
+        records = read_landed_files(out.spark, [path for (path,) in names.collect()])
+        if records is not None:
+            handle(clean_loans(records, read_date=date_parser(free_form_dates)), batch)
 
-def _arriving_loans(spark: SparkSession, landing_dir: str, header: str) -> DataFrame:
-    return clean_loans(stream_loan_files(spark, landing_dir, header.split(",")))
+    names = stream_file_names(out.spark, landing_dir)
+    return for_each_numbered_batch(names, "append", read, out, table, interval)
 
 
 def follow_loan_files(
@@ -28,11 +53,18 @@ def follow_loan_files(
     landing_dir: str,
     output_dir: str,
     interval: str | None = None,
-    header: str = _HEADER_LINE,
+    free_form_dates: bool = False,
 ) -> StreamingQuery:
     """Clean loan CSVs as they land, and append them to the stored loan table exactly once."""
-    loans = _arriving_loans(spark, landing_dir, header)
-    return append_to(loans, Outputs(spark, output_dir), outputs.LOANS, interval)
+    out = Outputs(spark, output_dir)
+    path = out.table(outputs.LOANS)
+    if complete_versions(spark, path):
+        raise JobError(f"a batch job owns {path}; stream to another output folder")
+
+    def append(loans: DataFrame, batch: int) -> None:
+        append_batch(loans, path, batch)
+
+    return _follow(landing_dir, append, out, outputs.LOANS, interval, free_form_dates)
 
 
 def follow_scorecard(
@@ -41,17 +73,26 @@ def follow_scorecard(
     data_dir: str,
     output_dir: str,
     interval: str | None = None,
-    header: str = _HEADER_LINE,
+    free_form_dates: bool = False,
 ) -> StreamingQuery:
     """Keep the scorecard of all loan CSVs landed so far, scored with the portfolio's live model.
 
-    The state is one row of totals per segment. Every batch decides all actions afresh, because
-    the loss threshold moves even for segments that the batch did not touch. Loans keep the
-    score they got on arrival, so start on a new output folder when the live model changes.
+    The state is a table of totals per segment, marked with the last batch that it holds. Every
+    batch decides all actions afresh, because the loss threshold moves even for segments that the
+    batch did not touch. Loans keep the score they got on arrival, so start on a new output folder
+    when the live model changes.
     """
-    portfolio = open_portfolio(spark, data_dir)
-    scored = with_scores(_arriving_loans(spark, landing_dir, header), portfolio.model)
-    report = partial(build_scorecard, policy=portfolio.policy)
-    out = Outputs(spark, output_dir)
-    with small_state(spark):
-        return republish(segment_totals(scored), report, out, outputs.SCORECARD, interval)
+    portfolio, out = open_portfolio(spark, data_dir), Outputs(spark, output_dir)
+    model, policy = portfolio.model, portfolio.policy
+    state, report = (RollingWriter(out.table(name)) for name in (RUNNING_TOTALS, outputs.SCORECARD))
+
+    def update(loans: DataFrame, batch: int) -> None:
+        totals = segment_totals(with_scores(loans, model))
+        if complete_versions(spark, out.table(RUNNING_TOTALS)):
+            held = out.read(RUNNING_TOTALS)
+            is_new = held.where(F.col("batch") == batch).isEmpty()
+            totals = held.drop("batch").unionByName(totals.where(F.lit(is_new)))
+        stored = state.write(roll_up(totals, *SEGMENT).withColumn("batch", F.lit(batch)))
+        report.write(build_scorecard(stored, policy))
+
+    return _follow(landing_dir, update, out, outputs.SCORECARD, interval, free_form_dates)

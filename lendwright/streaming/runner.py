@@ -20,8 +20,6 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Each state partition is committed in every batch, so a small state should have only a few.
-SMALL_STATE_PARTITIONS = 4
 
 
 @contextmanager
@@ -46,11 +44,6 @@ def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     return query_settings(spark, unset)
 
 
-def small_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """For state with a row per segment."""
-    return query_settings(spark, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
-
-
 def _start(
     writer: DataStreamWriter, out: Outputs, table: str, interval: str | None
 ) -> StreamingQuery:
@@ -66,6 +59,18 @@ def append_to(rows: DataFrame, out: Outputs, table: str, interval: str | None) -
     return _start(writer, out, table, interval)
 
 
+def for_each_numbered_batch(
+    rows: DataFrame,
+    mode: str,
+    handle: Callable[[DataFrame, int], object],
+    out: Outputs,
+    table: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Maintain a table with ``handle``, which may see a batch and number twice after a crash."""
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), out, table, interval)
+
+
 def for_each_batch(
     rows: DataFrame,
     mode: str,
@@ -74,9 +79,8 @@ def for_each_batch(
     table: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Maintain a table with ``handle``, which may see a batch twice after a crash."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-    return _start(writer, out, table, interval)
+    """Like ``for_each_numbered_batch``, for a ``handle`` that a repeated batch cannot harm."""
+    return for_each_numbered_batch(rows, mode, lambda batch, _: handle(batch), out, table, interval)
 
 
 def republish(

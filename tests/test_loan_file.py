@@ -2,23 +2,31 @@
 
 import datetime as dt
 import gzip
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from lendwright.errors import MissingColumnError, MissingInputError
+from lendwright.errors import JobError, MissingColumnError, MissingInputError
 from lendwright.plans import ingest
 from lendwright.plans.outputs import Outputs
+from lendwright.plans.portfolio import open_portfolio
 from lendwright.plans.sql import statement
 from lendwright.schemas import RAW_EXTRAS, RAW_VALUES
-from lendwright.sources.loan_file import read_loan_file
+from lendwright.sources import csv_records
+from lendwright.sources.exports import CSV_DIALECT
+from lendwright.sources.loan_file import read_loan_file, read_loan_records
+from lendwright.streaming.runner import query_settings
 from tests.builders import loan, record, table_rows, write_loan_csv, write_portfolio
 from tests.comparison import assert_same_rows, run_sql
 
 NAMES = [" padded\t", 'a "b", c', "one\ntwo", "one\r\ntwo", "back\\slash\\", '\\"', '"', "#1", "食堂"]
 
 
-@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n", "\r"])
 def test_text_comes_back_unchanged(spark, tmp_path, line_ending):
     names = [*NAMES, "007", "x" * 100_000]
     records = [record(number, borrname=name) for number, name in enumerate(names)]
@@ -46,15 +54,14 @@ def test_a_file_without_ids_is_numbered_in_order(spark, tmp_path):
     assert [name for (name,) in names.collect()] == ["Firm 0", "Firm 1", "Firm 2"]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_a_folder_may_hold_compressed_empty_and_hidden_files(spark, tmp_path, line_breaks):
+def test_a_folder_may_hold_compressed_empty_and_hidden_files(spark, tmp_path):
     first = Path(write_loan_csv(tmp_path / "first.csv", [record(1)]))
     write_loan_csv(tmp_path / "in" / "c.csv", [record(2)])
     (tmp_path / "in" / "b.csv.gz").write_bytes(gzip.compress(first.read_bytes()))
     (tmp_path / "in" / "a.csv").touch()
     (tmp_path / "in" / "_notes.txt").write_text("not a loan file")
     for path in (tmp_path / "in", tmp_path / "in" / "*"):
-        read = read_loan_file(spark, str(path), line_breaks)
+        read = read_loan_file(spark, str(path))
         assert sorted(row.loan_id for row in read.collect()) == [1, 2]
 
 
@@ -66,11 +73,91 @@ def test_an_absent_file_or_column_is_named(spark, tmp_path):
         read_loan_file(spark, path)
 
 
-def test_a_file_laid_out_differently_is_never_misread(spark, tmp_path):
-    write_loan_csv(tmp_path / "a.csv", [record(1)], RAW_VALUES)
-    write_loan_csv(tmp_path / "b.csv", [record(2)], RAW_VALUES[::-1])
-    with pytest.raises(Exception, match="b.csv"):
-        read_loan_file(spark, str(tmp_path)).collect()
+def test_every_file_of_a_tree_is_read_by_its_own_layout(spark, tmp_path):
+    header = ["loan_id", *RAW_VALUES]
+    records = [record(number, borrname="Two\r\nLines\n") for number in range(5)]
+    write_loan_csv(tmp_path / "a.csv", records[:1], [*header, "", ""])
+    write_loan_csv(tmp_path / "2024" / "b [1]%20+.csv", records[1:2], [*header[::-1], "", ""])
+    write_loan_csv(tmp_path / "2024" / "x=1" / "c.csv", records[2:3], line_ending="\r\n")
+    write_loan_csv(tmp_path / "d.csv", records[3:4], ["A\nNote", *header], line_ending="\r")
+    write_loan_csv(tmp_path / "e.csv", records[4:], header, encoding="utf-8-sig")
+    read = read_loan_file(spark, str(tmp_path)).orderBy("loan_id")
+    assert [row.asDict() for row in read.collect()] == records
+
+
+def test_a_bad_file_leaves_the_stored_table_as_it_was(spark, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    write_loan_csv(folder / "2023" / "a.csv", [record(1)])
+    assert ingest.load_lender_files(spark, str(folder), out).rows_kept == 1
+    write_loan_csv(folder / "2024" / "b.csv", [record(2)], RAW_VALUES[1:])
+    with pytest.raises(MissingColumnError, match="b.csv lacks the column.s. borrname"):
+        ingest.load_lender_files(spark, str(folder), out)
+    assert open_portfolio(spark, out).loans().count() == 1
+
+
+def small_splits(spark, size):
+    """Have Spark cut files every ``size`` bytes, and pass their lines on a few at a time."""
+    return query_settings(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": str(size),
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.files.maxPartitionNum": "12",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+        },
+    )
+
+
+@pytest.mark.parametrize("split_bytes", [17, 300])
+def test_one_file_is_read_by_many_tasks_as_by_one(spark, tmp_path, split_bytes):
+    chance = random.Random(split_bytes)
+    fields = ["a", "", '""', '"a,b"', '"\n"', '"a\n\n""b"",\r\n"', '",""\n""\n,"', '"a""b"']
+    fields += ['6" pipe', 'a"', '"a"b', '"a"b"c', ' "a', '"' + "long,\n" * 80 + '"']
+    lines = [",".join([str(n), *chance.choices(fields, k=8)]) + "\n" * (n % 2) for n in range(60)]
+    header = ("loan_id", *RAW_VALUES)
+    path = tmp_path / "loans.csv"
+    path.write_text("\n".join(["", ",".join(header), *lines, "60,short", '61,"left\nopen']))
+    schema = ", ".join(f"{name} string" for name in header)
+    whole = spark.read.options(**CSV_DIALECT).csv(str(path), schema, multiLine=True, lineSep="\n")
+    expected = [(int(row[0]), *(value or None for value in row[1:])) for row in whole.collect()]
+    with small_splits(spark, split_bytes):
+        rows, count = read_loan_records(spark, str(path))
+        assert rows.rdd.getNumPartitions() >= 8 and count == len(expected) == 62
+        assert sorted(rows.select(*header).collect()) == expected
+    assert rows.where("record_number = loan_id + 1").count() == count
+
+
+def test_a_quote_that_swallows_a_large_file_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_HANDED_BYTES", 1000)
+    (tmp_path / "a.csv").write_text(",".join(RAW_VALUES) + '\n"open\n' + "more,text\n" * 400)
+    with small_splits(spark, 500), pytest.raises(JobError, match="never to be closed"):
+        read_loan_file(spark, str(tmp_path))
+
+
+def test_assigned_ids_depend_on_nothing_but_the_files(spark, tmp_path):
+    def load(place, **options):
+        for name, size in (("b/large.csv", 90), ("a.csv", 2)):
+            records = [record(0, borrname=f"{name}\n{number}") for number in range(1, size + 1)]
+            write_loan_csv(tmp_path / place / name, records, RAW_VALUES)
+        job = ingest.load_loan_file if options else ingest.load_lender_files
+        loans = job(spark, str(tmp_path / place), str(tmp_path / "out"), **options).loans
+        return loans.orderBy("loan_id").collect()
+
+    loans = load("here")
+    origins = [(row.source_file, row.record_number) for row in loans]
+    assert origins == sorted(origins) and len(set(origins)) == 92
+    assert [row.borr_name for row in loans] == [f"{name}\n{number}" for name, number in origins]
+    with small_splits(spark, 200):
+        assert load("moved/elsewhere") == loans
+        assert load("here", max_records=3) == [row[2:] for row in loans[:3]]
+
+
+def test_a_load_leaves_the_session_fit_for_mllib(spark, tmp_path):
+    path = write_loan_csv(tmp_path / "in.csv", [record(0), record(1), record(2, approvaldate="")])
+    loans, *counts = ingest.load_loan_file(spark, path, str(tmp_path))
+    rows = loans.select("loan_id", array_to_vector(F.array("loan_id")).alias("features"))
+    fitted = LogisticRegression(labelCol="loan_id", maxIter=2).fit(rows)
+    assert (counts, len(fitted.transform(rows).collect())) == ([3, 2], 2)
 
 
 @pytest.mark.parametrize("portfolio", ["small_dir", "awkward_dir"])

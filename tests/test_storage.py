@@ -42,12 +42,31 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert ids(tables.read_table(spark, path)) == [0]
 
 
+def test_other_tools_can_find_the_current_version_and_the_expired_ones(spark, tmp_path):
+    for size in (1, 2, 3):
+        tables.write_table(spark.range(size), str(tmp_path))
+    current = tmp_path / (tmp_path / tables.POINTER).read_text()
+    assert ids(spark.read.parquet(str(current))) == [0, 1, 2]
+    assert tables.expired_versions(spark, str(tmp_path), 2) == [f"file:{tmp_path}/v000001"]
+    with pytest.raises(JobError, match="at least 1"):
+        tables.expired_versions(spark, str(tmp_path), 0)
+
+
+def test_a_batch_is_appended_once_however_often_it_is_tried(spark, tmp_path):
+    tables.append_batch(spark.range(5, 6), str(tmp_path), 0)
+    with pytest.raises(Exception, match="broken on purpose"):
+        tables.append_batch(failing(spark), str(tmp_path), 1)
+    for _ in range(2):
+        tables.append_batch(spark.range(2), str(tmp_path), 1)
+    assert ids(tables.read_table(spark, str(tmp_path))) == [0, 1, 5]
+
+
 def test_a_rolling_writer_removes_only_its_own_versions(spark, tmp_path):
     tables.write_table(spark.range(1), str(tmp_path))
     writer = tables.RollingWriter(str(tmp_path), keep=1)
     for size in (2, 3, 4):
         writer.write(spark.range(size))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000004"]
+    assert sorted(path.name for path in tmp_path.glob("v*")) == ["v000001", "v000004"]
 
 
 def test_small_changes_wait_and_large_ones_are_folded_in(spark, tmp_path):
