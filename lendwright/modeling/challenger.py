@@ -11,9 +11,9 @@ from lendwright.modeling.features import labelled
 from lendwright.modeling.splitting import balancing_weight
 from lendwright.modeling.training import Training
 from lendwright.operators.scoring import with_explained_scores
-from lendwright.operators.skew import spread
 
 _INPUTS = ("predicted_pd", "loan_amount", "term_months", "sector_coefficient", "state_coefficient")
+_ROWS_PER_PARTITION, _MIN_PARTITIONS = 2_000_000, 8
 
 
 def challenger_scores(
@@ -25,10 +25,20 @@ def challenger_scores(
     ordered by the baseline's coefficients, and the baseline's own score. It thus starts from all
     that the linear model knows and spends its depth on curves and interactions. A forest grows all
     its trees in the same few passes, where boosting would need those passes for every tree.
+
+    Its random draws go by a row's partition and place, so the train rows are laid out by their ids
+    and their number alone. The same loans then give the same forest from any files or cluster.
     """
-    explained = with_explained_scores(baseline.with_split(spread(labelled(loans))), baseline.model)
+    explained = with_explained_scores(baseline.with_split(labelled(loans)), baseline.model)
     inputs = explained.withColumn("features", array_to_vector(F.array(*_INPUTS)))
     weight = balancing_weight(baseline.holdout.train_sizes)
+    partitions = max(sum(baseline.holdout.train_sizes) // _ROWS_PER_PARTITION, _MIN_PARTITIONS)
+    train_rows = (
+        inputs.where("split = 'train'")
+        .select("loan_id", "target", "features", weight.alias("weight"))
+        .repartition(partitions, "loan_id")
+        .sortWithinPartitions("loan_id")
+    )
     # A regression leaf holds the weighted share of defaults, which is the probability wanted.
     forest = RandomForestRegressor(
         labelCol="target",
@@ -37,10 +47,9 @@ def challenger_scores(
         maxDepth=depth,
         maxBins=64,
         featureSubsetStrategy=str(len(_INPUTS) - 1),
-        subsamplingRate=0.5,
         minInstancesPerNode=25,
         seed=baseline.holdout.seed,
-    ).fit(inputs.where("split = 'train'").withColumn("weight", weight))
+    ).fit(train_rows)
     return forest.transform(inputs).select(
         "loan_id",
         "target",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,16 @@ def labelled(loans: DataFrame) -> DataFrame:
     return loans.where(is_resolved()).withColumn("target", is_defaulted().cast("int"))
 
 
-def _feature_statistics(loans: DataFrame) -> DataFrame:
-    """One row per feature. The two halves read different columns, so no data is read twice."""
+class BookProfile(NamedTuple):
+    """What training needs to know of the loans beforehand: features, size and class sizes."""
+
+    space: FeatureSpace
+    loans: int
+    class_sizes: tuple[int, int]
+
+
+def _statistics(loans: DataFrame) -> DataFrame:
+    """From one scan, a row for each sector, one for each state, and one for all loans."""
 
     def scaling(name: str) -> Column:
         spread = F.when(F.min(name) < F.max(name), F.nullifzero(F.stddev_pop(name)))
@@ -34,13 +44,13 @@ def _feature_statistics(loans: DataFrame) -> DataFrame:
             F.lit(name).alias("source"),
             F.avg(name).alias("mean"),
             F.coalesce(spread, F.lit(1.0)).alias("scale"),
-            F.count("*").alias("loans"),
         )
 
-    numerics = loans.agg(F.array(*map(scaling, NUMERIC_FEATURES)).alias("numerics"))
-    codes = loans.unpivot([], list(SEGMENT), "source", "code").groupBy("source", "code")
-    return numerics.select(F.inline("numerics")).unionByName(
-        codes.agg(F.count("*").alias("loans")), allowMissingColumns=True
+    return loans.groupingSets([*([name] for name in SEGMENT), []], *SEGMENT).agg(
+        F.count("*").alias("loans"),
+        F.count_if(is_resolved()).alias("resolved"),
+        F.count_if(is_defaulted()).alias("defaults"),
+        F.array(*map(scaling, NUMERIC_FEATURES)).alias("numerics"),
     )
 
 
@@ -49,25 +59,36 @@ def feature_dictionary(loans: DataFrame) -> DataFrame:
 
     The scale is the population standard deviation, or 1 for a constant column.
     """
-    vector_order = Window.orderBy(F.isnotnull("code"), "source", "code")
-    return _feature_statistics(loans).select(
-        (F.row_number().over(vector_order) - 1).alias("position"),
-        F.concat_ws("_", "source", "code").alias("feature"),
+    indicator = F.coalesce(*(F.concat(F.lit(f"{name}_"), name) for name in SEGMENT))
+    features = _statistics(loans).select(
+        indicator.alias("indicator"),
+        F.inline_outer(F.when(F.isnull(indicator), F.col("numerics"))),
+        "loans",
+    )
+    return features.select(
+        (F.row_number().over(Window.orderBy("indicator", "source")) - 1).alias("position"),
+        F.coalesce("indicator", "source").alias("feature"),
         "mean",
         "scale",
         "loans",
     )
 
 
+def profile_book(loans: DataFrame) -> BookProfile:
+    """The features of ``feature_dictionary`` as a value, and the counts. Open loans count too."""
+    rows = collect_bounded(_statistics(loans), "model features")
+    codes = (tuple(sorted({row[name] for row in rows} - {None})) for name in SEGMENT)
+    if not rows:
+        return BookProfile(FeatureSpace(*codes, (0.0, 0.0), (1.0, 1.0)), 0, (0, 0))
+    (book,) = (row for row in rows if row.naics_sector is None and row.state is None)
+    _, means, scales = zip(*book.numerics)
+    sizes = (book.resolved - book.defaults, book.defaults)
+    return BookProfile(FeatureSpace(*codes, means, scales), book.loans, sizes)
+
+
 def fit_feature_space(loans: DataFrame) -> FeatureSpace:
-    """The features of ``feature_dictionary`` as a value. Open loans count too."""
-    rows = collect_bounded(_feature_statistics(loans), "model features")
-    sectors, states = (
-        tuple(sorted(row.code for row in rows if row.source == source)) for source in SEGMENT
-    )
-    numerics = [row for name in NUMERIC_FEATURES for row in rows if row.source == name]
-    means = tuple(row.mean or 0.0 for row in numerics)
-    return FeatureSpace(sectors, states, means, tuple(row.scale for row in numerics))
+    """The ``space`` of ``profile_book``."""
+    return profile_book(loans).space
 
 
 def encode(loans: DataFrame, space: FeatureSpace) -> DataFrame:

@@ -5,34 +5,33 @@ a row weighs ``rows / (2 * rows of its class)``.
 
 All loans of a segment share their indicators, so a few sums per segment give the exact gradient
 and Hessian. Newton's method then needs about ten passes where L-BFGS needs hundreds, is as exact
-for rare codes as for common ones, and fits many models (folds, states) in the same passes. With
-so many codes that the sums or the Hessian could outgrow memory, MLlib's L-BFGS takes over.
+for rare codes as for common ones, and fits many models (folds, states) in the same passes.
+
+A task turns each model's sums into its next step, so only one vector per model is fetched. It
+never writes the Hessian out, and the same solver therefore serves any number of codes.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendwright.actions import cached
 from lendwright.errors import TrainingError
 from lendwright.functions.literals import constant
-from lendwright.modeling.features import encode, indicator_blocks, with_feature_vectors
+from lendwright.modeling.features import encode, indicator_blocks
 from lendwright.modeling.model import DefaultModel, FeatureSpace
-from lendwright.modeling.newton import Point, Slope, minimize
-from lendwright.modeling.splitting import balancing_weight, class_sizes
+from lendwright.modeling.newton import Point, Step, conjugate_gradients, minimize
+from lendwright.workers import ship_library
 
 MAX_ITERATIONS = 1000
-MAX_NEWTON_WIDTH = 4000
-MAX_NEWTON_SEGMENTS = 3_000_000
 
 _NUMERICS = ("scaled_amount", "scaled_term")
 # What a coefficient multiplies: a numeric feature, or 1 for the indicators and the intercept.
@@ -40,6 +39,9 @@ _FACTORS = (*_NUMERICS, "1")
 _FACTOR_PAIRS = tuple(itertools.combinations_with_replacement(range(len(_FACTORS)), 2))
 # None of n values lies more than sqrt(n) standard deviations from their mean; here n is 1e12.
 _LARGEST_SCALED_VALUE = 1e6
+_STEPS = pa.schema(
+    {"model": "int32", "value": "double", "direction": pa.list_(pa.float64()), "change": "double"}
+)
 
 
 class Fit(NamedTuple):
@@ -63,25 +65,18 @@ def fit_default_model(labelled: DataFrame, space: FeatureSpace, c: float = 1.0)
 
 
 def fit_default_models(
-    labelled: DataFrame,
-    space: FeatureSpace,
-    memberships: Column,
-    strengths: Mapping[int, float],
-    max_newton_width: int = MAX_NEWTON_WIDTH,
+    labelled: DataFrame, space: FeatureSpace, memberships: Column, strengths: Mapping[int, float]
 ) -> dict[int, Fit]:
     """Fit several models at once, numbered from 0, each with its own C in ``strengths``.
 
     ``memberships`` is the array of the models that a loan trains. A model whose loans lack either
-    class is left out.
+    class is left out, and one that does not converge is an error.
     """
     columns = ["target", *_NUMERICS, *indicator_blocks(space)]
     encoded = encode(labelled, space).select(*columns, memberships.alias("models"))
-    segments = len(strengths) * math.prod(map(len, indicator_blocks(space).values()))
-    is_small = space.width <= max_newton_width and segments <= MAX_NEWTON_SEGMENTS
-    solve = _by_newton if is_small else _by_lbfgs
     with cached(encoded):
         rows = encoded.select(*columns, F.explode("models").alias("model"))
-        minima = solve(rows, space, strengths)
+        minima = _minima(rows, space, strengths)
 
     fits = {}
     for number, (parameters, objective) in minima.items():
@@ -111,19 +106,27 @@ def _penalty(parameters: np.ndarray) -> float:
     return parameters[:-1] @ parameters[:-1] / 2
 
 
-def _by_newton(
+def _minima(
     rows: DataFrame, space: FeatureSpace, strengths: Mapping[int, float]
 ) -> dict[int, Point]:
     """The minimum of each model with both classes, as its coefficients and then its intercept."""
+    ship_library(rows.sparkSession)
     solvable = set()
 
-    def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Slope]]:
-        # At most two rows for each of at most MAX_NEWTON_SEGMENTS pairs of model and segment.
-        sums = _segment_sums(rows, space, trials).toArrow().to_pandas()
-        for number, cells in sums.groupby("model"):
-            if cells["target"].nunique() == 2:
-                solvable.add(number)
-                yield number, _slope(cells, space, trials[number], strengths[number])
+    def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Step]]:
+        def solve(cells: pa.Table) -> pa.Table:
+            sums = {name: cells[name].to_numpy() for name in cells.column_names}
+            number, steps = int(sums["model"][0]), []
+            if np.ptp(sums["target"]):
+                step = _step(sums, space, trials[number], strengths[number])
+                steps.append({"model": number, **step._asdict()})
+            return pa.Table.from_pylist(steps, _STEPS)
+
+        by_model = _segment_sums(rows, space, trials).groupBy("model")
+        steps = by_model.applyInArrow(solve, from_arrow_schema(_STEPS))
+        for number, value, direction, change in steps.collect():
+            solvable.add(number)
+            yield number, Step(value, np.array(direction), change)
 
     resolution = np.ones(space.width + 1)
     resolution[: len(_NUMERICS)] = 1 / _LARGEST_SCALED_VALUE
@@ -156,56 +159,30 @@ def _segment_sums(
     return losses.groupBy("model", "target", *indicator_blocks(space)).agg(*map(F.expr, sums))
 
 
-def _slope(cells: pd.DataFrame, space: FeatureSpace, parameters: np.ndarray, c: float) -> Slope:
-    """Weigh one model's ``_segment_sums`` and add them up by parameter, with the penalty."""
-    class_rows = cells.groupby("target")["loans"].transform("sum")
-    weight = (c * cells["loans"].sum() / (2 * class_rows)).to_numpy()
-
-    # The parameters that a cell touches, each with the factor that it multiplies.
-    one = len(_NUMERICS)
-    touched = [(np.full(len(cells), factor), factor) for factor in range(one)]
-    touched += [(cells[column].to_numpy(), one) for column in indicator_blocks(space)]
-    touched += [(np.full(len(cells), space.width), one)]
-
-    # A code without loans keeps its coefficient of 0, so it is left out of the matrix.
-    free = np.unique([positions for positions, _ in touched])
-    touched = [(free.searchsorted(positions), factor) for positions, factor in touched]
+def _step(
+    cells: Mapping[str, np.ndarray], space: FeatureSpace, parameters: np.ndarray, c: float
+) -> Step:
+    """Weigh one model's ``_segment_sums``, add the penalty, and solve for the Newton step."""
+    targets, loans = cells["target"], cells["loans"]
+    weight = c * loans.sum() / (2 * np.bincount(targets, loans)[targets])
+
+    # The parameters that each cell touches, and the factor that each of those multiplies.
+    one, blocks = len(_NUMERICS), [cells[column] for column in indicator_blocks(space)]
+    places = np.stack(np.broadcast_arrays(*range(one), *blocks, np.full(len(loans), space.width)))
+    factors = [*range(one), *[one] * (len(blocks) + 1)]
+    first = weight * np.stack([cells[f"first_{i}"] for i in factors])
+    second = weight * np.array(
+        [[cells[f"second_{min(i, j)}{max(i, j)}"] for j in factors] for i in factors]
+    )
 
-    penalised = (free != space.width).astype(float)
-    gradient, hessian = penalised * parameters[free], np.diag(penalised)
-    for places, i in touched:
-        np.add.at(gradient, places, weight * cells[f"first_{i}"].to_numpy())
-        for others, j in touched:
-            second = cells[f"second_{min(i, j)}{max(i, j)}"].to_numpy()
-            np.add.at(hessian, (places, others), weight * second)
-    return Slope(weight @ cells["loss"].to_numpy() + _penalty(parameters), gradient, hessian, free)
+    def by_parameter(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places.ravel(), values.ravel(), len(parameters))
 
+    def times_hessian(vector: np.ndarray) -> np.ndarray:
+        return by_parameter(np.einsum("ijc,jc->ic", second, vector[places])) + penalised * vector
 
-def _by_lbfgs(
-    rows: DataFrame, space: FeatureSpace, strengths: Mapping[int, float]
-) -> dict[int, Point]:
-    """The same minima from MLlib, whose objective is this one divided by ``C * rows``."""
-    minima = {}
-    for number, c in strengths.items():
-        own = rows.where(F.col("model") == number)
-        sizes = class_sizes(own)
-        if min(sizes) == 0:
-            continue
-        fitted = LogisticRegression(
-            labelCol="target",
-            weightCol="weight",
-            regParam=1 / (c * sum(sizes)),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-12,
-        ).fit(with_feature_vectors(own, space).withColumn("weight", balancing_weight(sizes)))
-        parameters = np.append(fitted.coefficients.toArray(), fitted.intercept)
-        loss = fitted.summary.objectiveHistory[-1] * c * sum(sizes) - _penalty(parameters)
-        # Moving a block's mean into the intercept changes no score and lowers the penalty. L-BFGS
-        # is slowest in just that direction, so it is done by hand.
-        for positions in indicator_blocks(space).values():
-            mean = parameters[positions].mean()
-            parameters[positions] -= mean
-            parameters[-1] += mean
-        minima[number] = Point(parameters, loss + _penalty(parameters))
-    return minima
+    penalised = np.arange(len(parameters)) != space.width
+    gradient = by_parameter(first) + penalised * parameters
+    diagonal = by_parameter(np.einsum("iic->ic", second)) + 1
+    direction = conjugate_gradients(times_hessian, diagonal, -gradient)
+    return Step(weight @ cells["loss"] + _penalty(parameters), direction, gradient @ direction / 2)

@@ -1,7 +1,7 @@
 """Newton's method for convex objectives whose sums Spark computes.
 
 Several problems advance in lockstep, so that one pass over the loans serves them all. Only
-model-sized vectors and matrices are handled here.
+model-sized vectors are handled here.
 """
 
 from __future__ import annotations
@@ -15,18 +15,17 @@ import numpy as np
 STEP_TOLERANCE = 1e-4
 # How far an objective may rise by rounding alone, relative to its size.
 _ROUNDING = 1e-9
+# A linear system counts as solved once its squared residual has fallen to this share.
+_SOLVED = 1e-26
+_ITERATIONS_PER_UNKNOWN = 10
 
 
-class Slope(NamedTuple):
-    """An objective at one point, with its first and second derivatives.
-
-    They are taken by the ``free`` parameters; any others are at their best already.
-    """
+class Step(NamedTuple):
+    """An objective at one point, the Newton step from there, and the change that it promises."""
 
     value: float
-    gradient: np.ndarray
-    hessian: np.ndarray
-    free: np.ndarray | slice = slice(None)
+    direction: np.ndarray
+    change: float
 
 
 class Point(NamedTuple):
@@ -36,7 +35,32 @@ class Point(NamedTuple):
     value: float
 
 
-Evaluate = Callable[[Mapping[int, np.ndarray]], Iterable[tuple[int, Slope]]]
+Evaluate = Callable[[Mapping[int, np.ndarray]], Iterable[tuple[int, Step]]]
+
+
+def newton_step(value: float, gradient: np.ndarray, hessian: np.ndarray) -> Step:
+    """The step for a small problem, whose Hessian can be written out and is not singular."""
+    direction = np.linalg.solve(hessian, -gradient)
+    return Step(value, direction, gradient @ direction / 2)
+
+
+def conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system that is known only by its products and its diagonal."""
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = residual / diagonal
+    first_size = size = residual @ direction
+    for _ in range(_ITERATIONS_PER_UNKNOWN * len(target)):
+        if not size > _SOLVED * first_size:
+            break
+        product = times(direction)
+        length = size / (direction @ product)
+        solution += length * direction
+        residual -= length * product
+        last_size, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / last_size * direction
+    return solution
 
 
 def minimize(
@@ -44,10 +68,10 @@ def minimize(
 ) -> dict[int, Point]:
     """The minimum of each problem, starting from zero and halving steps that overshoot.
 
-    ``evaluate`` takes the trial parameters of the unfinished problems and yields their slopes; it
+    ``evaluate`` takes the trial parameters of the unfinished problems and yields their steps; it
     gives a problem up by leaving it out. ``resolution`` is, per parameter, the change that moves
-    the most extreme loan's score by one. Problems with a singular Hessian, or that do not settle
-    within ``max_passes``, are absent from the result.
+    the most extreme loan's score by one. Problems that do not settle within ``max_passes`` are
+    absent from the result.
     """
     trials = {problem: np.zeros(len(resolution)) for problem in problems}
     best: dict[int, Point] = {}
@@ -56,20 +80,13 @@ def minimize(
         if not trials:
             break
         tried, trials = trials, {}
-        for problem, slope in evaluate(tried):
+        for problem, (value, step, change) in evaluate(tried):
             here, last = tried[problem], best.get(problem)
-            if last and not slope.value <= last.value + _ROUNDING * abs(last.value):
+            if last and not value <= last.value + _ROUNDING * abs(last.value):
                 trials[problem] = (here + last.parameters) / 2
-                continue
-            step = np.zeros_like(here)
-            try:
-                step[slope.free] = np.linalg.solve(slope.hessian, -slope.gradient)
-            except np.linalg.LinAlgError:
-                continue
-            if np.all(np.abs(step) <= STEP_TOLERANCE * (np.abs(here) + resolution)):
-                gain = slope.gradient @ step[slope.free] / 2
-                minima[problem] = Point(here + step, slope.value + gain)
+            elif np.all(np.abs(step) <= STEP_TOLERANCE * (np.abs(here) + resolution)):
+                minima[problem] = Point(here + step, value + change)
             elif np.isfinite(step).all():
-                best[problem] = Point(here, slope.value)
+                best[problem] = Point(here, value)
                 trials[problem] = here + step
     return minima

@@ -6,6 +6,7 @@ expression, so the loans are never shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from lendwright.errors import TrainingError
 from lendwright.functions.literals import constant
-from lendwright.operators.sampling import SEED, ticket, tickets_at
+from lendwright.operators.sampling import SEED, ticket
 
 CLASSES = (0, 1)
+# How far from its expected value a cutoff is first looked for, in standard deviations or more.
+_SEARCH_REACH = 6
 
 
 def _by_class(values: Sequence[object], data_type: str) -> Column:
@@ -35,11 +38,33 @@ def balancing_weight(sizes: Sequence[int]) -> Column:
 
 
 def _class_cutoffs(
-    labelled: DataFrame, places: Sequence[Sequence[int]], seed: int
+    labelled: DataFrame, sizes: Sequence[int], places: Sequence[Sequence[int]], seed: int
 ) -> Mapping[tuple[int, int], int]:
-    """The ticket at each of the given places of each class, by class and place."""
-    found = tickets_at(labelled, ["target"], _by_class(places, "array<bigint>"), seed)
-    return {(row.target, row.place): row.cutoff for row in found.collect()}
+    """The ticket at each of the given places of each class, by class and place.
+
+    Tickets are spread evenly, so the k-th lowest of n lies near k / n of their range. One scan
+    counts the tickets below a narrow band there and sorts only the few times sqrt(n) inside it.
+    Should a band miss, it is widened.
+    """
+    tickets = labelled.select("target", ticket(seed).alias("ticket"))
+
+    def search(target: int, place: int, reach: float) -> Column:
+        share, margin = place / sizes[target], reach / (2 * math.sqrt(sizes[target]))
+        low, high = (
+            min(max(int((share + side * margin) * 2**64), 0), 2**64 - 1) - 2**63 for side in (-1, 1)
+        )
+        own = F.when(F.col("target") == target, F.col("ticket"))
+        band = F.sort_array(F.collect_list(F.when(own.between(low, high), own)))
+        return F.get(band, (place - 1 - F.count_if(own < low)).try_cast("int"))
+
+    wanted = [(target, place) for target in CLASSES for place in places[target] if place]
+    cutoffs, reach = {}, _SEARCH_REACH
+    while missing := [key for key in wanted if cutoffs.get(key) is None]:
+        if reach > 8 * math.sqrt(max(sizes)):
+            raise TrainingError("the loans changed while they were being split")
+        cutoffs.update(zip(missing, tickets.agg(*(search(*key, reach) for key in missing)).first()))
+        reach *= 4
+    return cutoffs
 
 
 @dataclass(frozen=True)
@@ -57,14 +82,19 @@ class HoldoutSplit:
         return F.when(F.isnull("target"), "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def plan_holdout(labelled: DataFrame, test_one_in: int = 5, seed: int = SEED) -> HoldoutSplit:
-    """Hold out one loan in ``test_one_in``, rounded up, with the default share of the whole."""
-    paid, defaults = class_sizes(labelled)
+def plan_holdout(
+    labelled: DataFrame, test_one_in: int = 5, seed: int = SEED, sizes: Sequence[int] = ()
+) -> HoldoutSplit:
+    """Hold out one loan in ``test_one_in``, rounded up, with the default share of the whole.
+
+    Pass the classes' ``sizes``, if they are known, to spare a scan.
+    """
+    paid, defaults = sizes = sizes or class_sizes(labelled)
     loans = paid + defaults
     tested = -(-loans // test_one_in)
     tested_defaults = (2 * tested * defaults + loans) // (2 * loans) if loans else 0
     test_sizes = (tested - tested_defaults, tested_defaults)
-    cutoffs = _class_cutoffs(labelled, [[size] for size in test_sizes], seed)
+    cutoffs = _class_cutoffs(labelled, sizes, [[size] for size in test_sizes], seed)
     return HoldoutSplit(
         train_sizes=(paid - test_sizes[0], defaults - test_sizes[1]),
         test_sizes=test_sizes,
@@ -82,7 +112,7 @@ def plan_folds(labelled: DataFrame, folds: int, seed: int = SEED) -> Column:
             f"there are {sizes[0]} and {sizes[1]}"
         )
     places = [[size * fold // folds for fold in range(1, folds)] for size in sizes]
-    cutoffs = _class_cutoffs(labelled, places, seed)
+    cutoffs = _class_cutoffs(labelled, sizes, places, seed)
     fold = F.lit(0)
     for boundary in zip(*places):
         last_tickets = [cutoffs[place] for place in zip(CLASSES, boundary)]

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lendwright.actions import run_together
 from lendwright.modeling.evaluation import FLAG_ABOVE, classification_metrics, roc_auc
-from lendwright.modeling.features import fit_feature_space, labelled, with_target
+from lendwright.modeling.features import labelled, profile_book, with_target
 from lendwright.modeling.logistic import fit_default_model
 from lendwright.modeling.model import DefaultModel
 from lendwright.modeling.splitting import HoldoutSplit, plan_holdout
 from lendwright.operators.scoring import with_probability
 
+log = logging.getLogger(__name__)
+
 METRICS = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
 
 
@@ -54,8 +56,10 @@ def train(loans: DataFrame) -> Training:
     The feature list and scaling come from all loans, so that every loan can be scored; no outcome
     of a held-out loan enters the fit.
     """
-    resolved = labelled(loans)
-    space, holdout = run_together(
-        loans.sparkSession, lambda: fit_feature_space(loans), lambda: plan_holdout(resolved)
-    )
-    return Training(fit_default_model(resolved.where(holdout.side() == "train"), space), holdout)
+    book, resolved = profile_book(loans), labelled(loans)
+    known, defaults = sum(book.class_sizes), book.class_sizes[1]
+    rate = 100 * defaults / max(known, 1)
+    log.info("%d loans, %d resolved, %.2f%% defaulted", book.loans, known, rate)
+    holdout = plan_holdout(resolved, sizes=book.class_sizes)
+    model = fit_default_model(resolved.where(holdout.side() == "train"), book.space)
+    return Training(model, holdout)

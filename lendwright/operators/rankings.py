@@ -13,13 +13,18 @@ from lendwright.schemas import SEGMENT
 
 
 def risk_ranking(loans: DataFrame, dimension: str) -> DataFrame:
-    """Sectors or states ranked by default rate, riskiest first.
+    """Sectors or states ranked by default rate, riskiest first."""
+    return ranked(loan_totals(loans, dimension), dimension)
+
+
+def ranked(totals: DataFrame, dimension: str) -> DataFrame:
+    """``risk_ranking`` from the totals of each sector or state.
 
     Ranks come from the unrounded rates; equal rates share a rank and none is skipped. The figures
     are then rounded, halves away from zero. The window sees one row per code.
     """
     rate = default_rate_pct()
-    return loan_totals(loans, dimension).select(
+    return totals.select(
         dimension,
         "total_loans",
         "defaulted_loans",

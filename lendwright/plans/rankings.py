@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.actions import run_together
 from lendwright.operators import rankings
+from lendwright.operators.totals import loan_totals, roll_up
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio, read_loans
+from lendwright.plans.progress import running
+from lendwright.schemas import SEGMENT
 from lendwright.sources.exports import export_csv
-from lendwright.sources.scratch import materialize
+from lendwright.sources.scratch import materialize, materialized
 
 _RANKINGS = {"naics_sector": outputs.INDUSTRY_RANKING, "state": outputs.STATE_RANKING}
 
@@ -28,10 +31,12 @@ def _publish(loans: DataFrame, dimension: str, out: Outputs) -> DataFrame:
 
 
 def publish_rankings(spark: SparkSession, loan_table: str, output_dir: str) -> None:
-    """Export the sector ranking and the state ranking of a loan table."""
+    """Export the sector ranking and the state ranking of a loan table, from one scan of it."""
     loans, out = read_loans(spark, loan_table), Outputs(spark, output_dir)
-    exports = [partial(_export, rankings.risk_ranking(loans, by), by, out) for by in _RANKINGS]
-    run_together(spark, *exports)
+    with running(out, "rankings"), materialized(loan_totals(loans, *SEGMENT)) as segments:
+        # With one row per segment, one task can do the rest and no shuffle is needed.
+        ranked = {by: rankings.ranked(roll_up(segments.coalesce(1), by), by) for by in _RANKINGS}
+        run_together(spark, *(partial(_export, ranking, by, out) for by, ranking in ranked.items()))
 
 
 def industry_risk_ranking(

@@ -16,12 +16,14 @@ from lendwright.operators.scoring import with_probability, with_scores
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio, read_loans
+from lendwright.plans.progress import running
 from lendwright.sources import model_store
 from lendwright.sources.exports import export_csv, export_json
-from lendwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_SPLIT_SCORES = ("loan_id", "target", "split", "predicted_pd")
+
 
 def _fit_on_all(loans: DataFrame) -> DefaultModel:
     return fit_default_model(features.labelled(loans), features.fit_feature_space(loans))
@@ -29,11 +31,12 @@ def _fit_on_all(loans: DataFrame) -> DefaultModel:
 
 def _publish_metrics(training: Training, loans: DataFrame, out: Outputs) -> DataFrame:
     with cached(training.predictions(loans)) as predictions:
-        metrics = materialize(holdout_summary(predictions))
-    document = metrics.select(*METRICS).first().asDict()
+        summary = holdout_summary(predictions)
+        (metrics,) = summary.collect()
+    document = {name: metrics[name] for name in METRICS}
     export_json(out.spark, document, out.json(outputs.MODEL_METRICS))
     log.info("on held-out loans: %s", document)
-    return metrics
+    return out.spark.createDataFrame([metrics], summary.schema)
 
 
 def _publish_importance(model_file: DataFrame, out: Outputs) -> DataFrame:
@@ -43,33 +46,32 @@ def _publish_importance(model_file: DataFrame, out: Outputs) -> DataFrame:
     return ranked
 
 
-def _train_and_publish(loans: DataFrame, out: Outputs) -> DataFrame:
-    """Write all of the model stage's outputs, and return each loan's split and probability."""
+def train_and_publish(loans: DataFrame, out: Outputs) -> DataFrame:
+    """Write all of the model stage's outputs, and return the scored loans with their split."""
     training = train(loans)
-    model_store.save_model(out.spark, training.model, out.json(outputs.MODEL_PARAMS))
-    scored, total, *_ = run_together(
-        out.spark,
-        lambda: out.store(outputs.SCORED_LOANS, with_scores(loans, training.model)),
-        loans.count,
-        lambda: _publish_metrics(training, loans, out),
-        lambda: _publish_importance(model_store.as_model_file(out.spark, training.model), out),
-    )
-    paid, defaults = map(sum, zip(training.holdout.train_sizes, training.holdout.test_sizes))
-    resolved = paid + defaults
-    log.info("%d loans, %d resolved, %.2f%% defaulted", total, resolved, 100 * defaults / resolved)
-    return training.with_split(scored).select("loan_id", "target", "split", "predicted_pd")
+    with running(out, "model"):
+        model_store.save_model(out.spark, training.model, out.json(outputs.MODEL_PARAMS))
+        scored, *_ = run_together(
+            out.spark,
+            lambda: out.store(outputs.SCORED_LOANS, with_scores(loans, training.model)),
+            lambda: _publish_metrics(training, loans, out),
+            lambda: _publish_importance(model_store.as_model_file(out.spark, training.model), out),
+        )
+    return training.with_split(scored)
 
 
 def publish_model(spark: SparkSession, loan_table: str, output_dir: str) -> DataFrame:
     """Train on a loan table; export the model, metrics and importance; store the scored loans."""
-    return _train_and_publish(read_loans(spark, loan_table), Outputs(spark, output_dir))
+    scored = train_and_publish(read_loans(spark, loan_table), Outputs(spark, output_dir))
+    return scored.select(*_SPLIT_SCORES)
 
 
 def train_default_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train, evaluate and export the default model, and score every loan of the book with it."""
-    return _train_and_publish(open_portfolio(spark, data_dir).loans(), Outputs(spark, output_dir))
+    scored = train_and_publish(open_portfolio(spark, data_dir).loans(), Outputs(spark, output_dir))
+    return scored.select(*_SPLIT_SCORES)
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """The full run, its restart, and the command line on its outputs."""
 
 import json
+import os
+import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -11,6 +13,8 @@ from lendwright.errors import MissingInputError, TrainingError
 from lendwright.plans import full_run, rankings, reports, scorecard, training
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.sql import statement
+from lendwright.schemas import RAW_VALUES
+from lendwright.streaming.runner import query_settings
 from tests.builders import record, table_rows, write_loan_csv, write_portfolio
 from tests.comparison import assert_same_rows, run_sql
 
@@ -84,13 +88,13 @@ def test_a_restart_redoes_only_what_did_not_finish(
         patch.setattr(training, "export_json", lose_the_cluster)
         full_run.run_risk_analysis(spark, loan_file, str(tmp_path))
     assert set(attempts(spark, tmp_path)) == FIRST_TWO_STAGES
-    with pytest.raises(MissingInputError, match="segment_scorecard"):
+    with pytest.raises(MissingInputError, match="model stage has not finished"):
         reports.executive_summary(spark, str(tmp_path))
 
     full_run.run_risk_analysis(spark, loan_file, str(tmp_path), resume=True)
     written = attempts(spark, tmp_path)
     assert written == {name: 1 if name in FIRST_TWO_STAGES else 2 for name in written}
-    assert [path.name for path in (tmp_path / "tables" / "loans").iterdir()] == ["v000001"]
+    assert [path.name for path in (tmp_path / "tables" / "loans").glob("v*")] == ["v000001"]
     inventories = (full_run.run_inventory(spark, str(run)) for run in (tmp_path, finished.folder))
     assert_same_rows(*(inventory.drop("attempt") for inventory in inventories))
 
@@ -113,6 +117,42 @@ def test_a_restart_redoes_a_stage_whose_output_is_lost_or_whose_input_differs(sp
     assert start(max_records=1) == (1, 1, 1)
 
 
+def test_a_restart_loads_a_corrected_file_of_the_same_size(spark, tmp_path):
+    for second, state in enumerate(["CA", "TX"]):
+        path = write_loan_csv(tmp_path / "loans.csv", [record(1, borrstate=state)])
+        os.utime(path, (second, second))
+        full_run.run_risk_analysis(spark, path, str(tmp_path), resume=True, stop_after="ingest")
+        assert Outputs(spark, str(tmp_path)).read("loans").first().state == state
+
+
+def test_reports_never_mix_a_failed_rerun_with_the_run_before(spark, finished, tmp_path):
+    folder = shutil.copytree(finished.folder, str(tmp_path / "run"))
+    path = write_loan_csv(tmp_path / "loans.csv", [record(1), record(2)])
+    with pytest.raises(TrainingError):
+        full_run.run_risk_analysis(spark, path, folder)
+    assert rankings.yearly_trends(spark, folder).first().total_loans == 2
+    for job in (reports.executive_summary, reports.scorecard_report, training.feature_importance):
+        with pytest.raises(MissingInputError, match="out of date"):
+            job(spark, folder)
+    (expired,) = full_run.expired_tables(spark, folder, keep_versions=1).collect()
+    assert expired.folder.endswith("loans/v000001") and expired.bytes > 0
+
+
+def test_files_without_ids_always_give_the_same_split_and_model(spark, small_dir, tmp_path):
+    records = table_rows(small_dir, "raw_loans")
+
+    def trained(place):
+        folder = tmp_path / place / "in"
+        write_loan_csv(folder / "a.csv", records[:200], RAW_VALUES)
+        write_loan_csv(folder / "b" / "c.csv", records[200:], RAW_VALUES[::-1])
+        return full_run.train_on_lender_files(spark, str(folder), str(folder.parent))
+
+    first = trained("one")
+    with query_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert_same_rows(trained("two"), first)
+    assert first.where("split = 'test'").select("source_file").distinct().count() == 2
+
+
 def test_the_run_stops_at_the_first_failed_stage(spark, tmp_path):
     path = write_loan_csv(tmp_path / "loans.csv", [record(1), record(2)])
     with pytest.raises(TrainingError):

@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from lendwright.errors import TrainingError
 from lendwright.modeling import features, logistic, newton, splitting
@@ -20,6 +19,9 @@ from lendwright.plans.portfolio import open_portfolio
 from lendwright.sources.model_store import load_model
 from tests import brute_force
 from tests.builders import loan, table_rows, write_portfolio
+from tests.comparison import assert_same_rows
+
+OUTCOMES = ("paid-in-full", "default")
 
 
 def book_of(data_dir):
@@ -43,21 +45,57 @@ def test_coefficients_are_the_optimum(spark, request, portfolio):
     np.testing.assert_allclose(fitted.odds_ratio, np.exp(fitted.coefficient))
 
 
-def test_the_solver_for_wide_models_finds_the_same_optimum(spark, awkward_dir):
-    loans = open_portfolio(spark, awkward_dir).loans()
-    space = features.fit_feature_space(loans)
-    problem = features.labelled(loans), space, F.array(F.lit(0)), {0: 0.5}
-    by_newton = logistic.fit_default_models(*problem)[0]
-    by_mllib = logistic.fit_default_models(*problem, max_newton_width=0)[0]
-    np.testing.assert_allclose(by_mllib.parameters, by_newton.parameters, atol=1e-4)
-    assert by_mllib.total_log_loss == pytest.approx(by_newton.total_log_loss, rel=1e-5)
+def test_a_model_with_thousands_of_codes_reaches_its_optimum(spark, tmp_path):
+    draws, codes = np.random.default_rng(0), [f"{chr(0x4E00 + n)}x" for n in range(3000)]
+    rows = zip(*draws.choice(codes, (2, 9000)).tolist(), draws.integers(12, 300, 9000).tolist())
+    book = [
+        loan(n, naics_sector=sector, state=state, term_months=term, status=OUTCOMES[n % 7 == 0])
+        for n, (sector, state, term) in enumerate(rows)
+    ]
+    data_dir = write_portfolio(tmp_path, loan_book=book)
+    known = features.labelled(open_portfolio(spark, data_dir).loans())
+    model = logistic.fit_default_model(known, features.fit_feature_space(known))
+    assert len(model.coefficients) > 5000
+
+    scored = with_probability(known, model).toPandas()
+    weights = brute_force.balanced_weights(scored.target.to_numpy())
+    pulls = weights * (scored.target - scored.predicted_pd)
+    assert pulls.sum() == pytest.approx(0, abs=1e-5)
+    for name in ("naics_sector", "state"):
+        balance = pulls.groupby(scored[name]).sum().to_dict()
+        assert model.effects(f"{name}_") == pytest.approx(balance, abs=1e-6)
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(TrainingError, match="did not converge"):
+        training.fit_default_coefficients(spark, awkward_dir)
+
+
+def test_a_split_is_the_same_when_its_first_search_misses(spark, small_dir, monkeypatch):
+    known = features.labelled(open_portfolio(spark, small_dir).loans())
+    expected = splitting.plan_holdout(known)
+    monkeypatch.setattr(splitting, "_SEARCH_REACH", 0.001)
+    assert splitting.plan_holdout(known) == expected
+
+
+def test_training_reads_the_book_five_times(spark, small_dir, tmp_path):
+    book, rows_read = open_portfolio(spark, small_dir).loans(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    training.train_and_publish(book.mapInArrow(counted, book.schema), Outputs(spark, str(tmp_path)))
+    assert rows_read.value == 5 * book.count()
 
 
 def test_newton_backs_off_from_a_step_that_overshoots():
     def evaluate(trials):
         distance = trials[0] - 5
         value = np.sqrt(1 + distance @ distance)
-        yield 0, newton.Slope(value, distance / value, np.array([[value**-3]]))
+        yield 0, newton.newton_step(value, distance / value, np.array([[value**-3]]))
 
     (minimum,) = newton.minimize(evaluate, [0], np.ones(1), max_passes=100).values()
     assert minimum.parameters == pytest.approx([5]) and minimum.value == pytest.approx(1)
@@ -190,3 +228,10 @@ def test_the_challenger_holds_its_own_on_held_out_loans(spark, medium_dir, tmp_p
     assert areas["challenger_roc_auc"] > areas["baseline_roc_auc"] - 0.02
     reported = json.loads((tmp_path / "exports" / "challenger_metrics.json").read_text())
     assert reported == pytest.approx(areas)
+
+
+def test_the_challenger_is_the_same_from_one_file_as_from_four(spark, small_dir, tmp_path):
+    loans = open_portfolio(spark, small_dir).loans()
+    loans.repartition(4).write.parquet(str(tmp_path / "loan_book.parquet"))
+    folders = (small_dir, str(tmp_path))
+    assert_same_rows(*(validation.challenger_default_model(spark, folder) for folder in folders))
