@@ -5,21 +5,23 @@ Loans are first totalled by sector and age, so the calendar bounds every later s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lendwright.actions import cached, collect_bounded
+from lendwright.actions import cached
 from lendwright.functions.dates import parse_date
-from lendwright.functions.measures import is_defaulted
-from lendwright.modeling.newton import Slope, minimize
+from lendwright.functions.literals import constant
+from lendwright.functions.measures import is_defaulted, is_open
+from lendwright.modeling.newton import Step, minimize, newton_step
 from lendwright.operators.cleaning import clean_loans
 from lendwright.operators.projection import with_columns_once
+from lendwright.sources.scratch import materialize
 
 DAYS_PER_MONTH = 30
 HAZARD_FEATURES = {"amount_millions": "loan_amount / 1000000", "term_years": "term_months / 12"}
@@ -67,13 +69,10 @@ class HazardModel(NamedTuple):
 
 def fit_hazard_model(lifetimes: DataFrame) -> HazardModel:
     """A Cox model of ``HAZARD_FEATURES`` with a baseline per sector and Breslow's rule for ties."""
-    features = [f"{value} AS x{index}" for index, value in enumerate(HAZARD_FEATURES.values())]
-    rows = lifetimes.selectExpr("naics_sector", "age_months", "int(defaulted) AS event", *features)
+    rows = _with_features(lifetimes).select("naics_sector", "age_months", "event", "x0", "x1")
 
-    def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Slope]]:
-        sums = _age_sums(rows, trials[0])
-        cells = pd.DataFrame(collect_bounded(sums, "sector and age pairs"), columns=sums.columns)
-        yield 0, _slope(cells, trials[0])
+    def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Step]]:
+        yield 0, _step(_risk_sets(rows, trials[0]), trials[0])
 
     with cached(rows):
         summary = rows.selectExpr("count(*)", "count_if(event = 1)", "max(abs(x0))", "max(abs(x1))")
@@ -85,48 +84,107 @@ def fit_hazard_model(lifetimes: DataFrame) -> HazardModel:
     return HazardModel(dict(zip(HAZARD_FEATURES, coefficients)), loans, defaults)
 
 
-def _age_sums(rows: DataFrame, coefficients: np.ndarray) -> DataFrame:
-    """Per sector, age and score level: the defaults' moments, then the hazard-weighted moments."""
-    score = F.col("x0") * float(coefficients[0]) + F.col("x1") * float(coefficients[1])
-    level = F.rint(score / _LEVEL_WIDTH) * _LEVEL_WIDTH
-    weighted = rows.withColumns({"level": level, "hazard": F.exp(score - level)})
-    events = [f"sum(event * {moment}) AS event_{i}" for i, moment in enumerate(_MOMENTS[:3])]
-    hazards = [f"sum(hazard * {moment}) AS hazard_{i}" for i, moment in enumerate(_MOMENTS)]
-    by_age = weighted.groupBy("naics_sector", "age_months", "level")
-    return by_age.agg(*map(F.expr, events + hazards))
+def forecast_defaults(lifetimes: DataFrame, model: HazardModel) -> DataFrame:
+    """Each open loan's chance and expected loss of a default within a year and within its term.
+
+    They follow from its sector's baseline between its age and that horizon, and are null if the
+    model has no coefficients. ``lifetimes`` is read twice, so it should be a stored table.
+    """
+    loans = _with_features(lifetimes)
+    horizons = {"next_year": "least(age_months + 12, term_months)", "lifetime": "term_months"}
+    chances = dict.fromkeys(horizons, F.expr("double(NULL)"))
+    if model.coefficients:
+        coefficients = np.array(list(model.coefficients.values()))
+        loans = loans.join(materialize(_baselines(loans, coefficients)), "naics_sector", "left")
+
+        def log_baseline(age: str) -> Column:
+            held = F.expr(f"get(log_baseline, least({age}, array_size(log_baseline) - 1))")
+            return F.coalesce(held, F.lit(-math.inf))
+
+        for name, horizon in horizons.items():
+            now, then = log_baseline("age_months"), log_baseline(horizon)
+            hazard = F.exp(then + _score(coefficients)) * -F.expm1(now - then)
+            chances[name] = F.when(then > now, -F.expm1(-hazard)).otherwise(0.0)
+    return loans.where(is_open()).select(
+        "loan_id",
+        "naics_sector",
+        "age_months",
+        *(chance.alias(f"{name}_pd") for name, chance in chances.items()),
+        *(F.expr(f"{name}_pd * loan_amount AS {name}_loss") for name in chances),
+    )
+
+
+def _with_features(lifetimes: DataFrame) -> DataFrame:
+    features = [f"{value} AS x{index}" for index, value in enumerate(HAZARD_FEATURES.values())]
+    return lifetimes.selectExpr("*", "int(defaulted) AS event", *features)
+
 
+def _score(coefficients: np.ndarray) -> Column:
+    """The coefficients are looked up, not inlined, so that every pass reuses one compiled plan."""
+    table = constant([coefficients.tolist()] * 2, "array<array<double>>")
+    own = F.get(table, "event")
+    return F.col("x0") * own[0] + F.col("x1") * own[1]
 
-def _risk_sets(sector: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each cell of a sector, oldest first, the hazard sums over all loans at least as old.
 
-    Returns the levels that the sums are relative to, and the sums.
+def _risk_sets(rows: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    """For the defaults of each sector and age: their moments, and those of all loans as old.
+
+    The latter are weighted by hazard, relative to ``peak``, the highest score level among those
+    loans. Only that level and the one below it count; lower ones vanish beside them.
     """
-    levels, hazards = sector["level"].to_numpy(), sector.filter(like="hazard_").to_numpy()
-    peaks = np.maximum.accumulate(levels)
-    running = np.empty_like(hazards)
-    for peak in np.unique(peaks):
-        rescaled = hazards * np.exp(np.minimum(levels - peak, 0))[:, None]
-        running[peaks == peak] = rescaled.cumsum(axis=0)[peaks == peak]
-    ages = -sector["age_months"].to_numpy()
-    last_of_age = np.searchsorted(ages, ages, "right") - 1
-    return peaks[last_of_age], running[last_of_age]
-
-
-def _slope(cells: pd.DataFrame, coefficients: np.ndarray) -> Slope:
-    """The negative partial log likelihood, with a zero Hessian where it has gone flat."""
-    cells = cells.sort_values(["naics_sector", "age_months"], ascending=[True, False])
-    by_sector = [_risk_sets(sector) for _, sector in cells.groupby("naics_sector", sort=False)]
-    peaks, sums = map(np.concatenate, zip(*by_sector))
-    events = cells.filter(like="event_").to_numpy(dtype=float)
-    defaults, observed = events[:, 0], events[:, 1:].sum(axis=0)
-
-    moments = sums / sums[:, :1]
-    means = moments[:, 1:3]
-    squares = (defaults @ moments[:, [3, 4, 4, 5]]).reshape(2, 2)
-    information = squares - (defaults * means.T) @ means
-    is_flat = np.linalg.eigvalsh(information - _FLAT * np.diag(np.diag(squares))).min() <= 0
-    return Slope(
-        value=defaults @ (peaks + np.log(sums[:, 0])) - observed @ coefficients,
-        gradient=defaults @ means - observed,
-        hessian=np.zeros((2, 2)) if is_flat else information,
+    score = _score(coefficients)
+    level = F.rint(score / _LEVEL_WIDTH) * _LEVEL_WIDTH
+    events = {f"event_{i}": f"sum(event * {moment})" for i, moment in enumerate(_MOMENTS[:3])}
+    hazards = {f"hazard_{i}": f"sum(hazard * {moment})" for i, moment in enumerate(_MOMENTS)}
+    cells = (
+        rows.withColumns({"level": level, "hazard": F.exp(score - level)})
+        .groupBy("naics_sector", "age_months", "level")
+        .agg(*(F.expr(total).alias(name) for name, total in (events | hazards).items()))
+    )
+    oldest_first = Window.orderBy(F.desc("age_months"))
+    highest = F.max("level").over(oldest_first.partitionBy("naics_sector"))
+    # A cell adds to the running sums of two peaks, and reads off those of its own.
+    roles = f"level, 1D, level + {_LEVEL_WIDTH}, exp(-{_LEVEL_WIDTH}), highest, 0D"
+    running = oldest_first.partitionBy("naics_sector", "peak")
+    return (
+        cells.withColumn("highest", highest)
+        .selectExpr("*", f"stack(3, {roles}) AS (peak, share)")
+        .withColumns({name: F.sum(F.col(name) * F.col("share")).over(running) for name in hazards})
+        .where("share = 0 AND event_0 > 0")
+    )
+
+
+def _step(risk_sets: DataFrame, coefficients: np.ndarray) -> Step:
+    """The step on the negative partial log likelihood; not finite where that has gone flat."""
+    mean = [f"try_divide(hazard_{i}, hazard_0)" for i in range(len(_MOMENTS))]
+    pairs = ((1, 1, 3), (1, 2, 4), (2, 1, 4), (2, 2, 5))
+    terms = ["event_0 * (peak + ln(hazard_0))", "event_1", "event_2"]
+    terms += [f"event_0 * {mean[i]} - event_{i}" for i in (1, 2)]
+    terms += [f"event_0 * {mean[i]}" for i in (3, 5)]
+    terms += [f"event_0 * ({mean[both]} - {mean[i]} * {mean[j]})" for i, j, both in pairs]
+    (sums,) = risk_sets.selectExpr(*(f"sum({term})" for term in terms)).collect()
+    (exposure,), observed, gradient, squares, rest = np.split(np.array(sums, float), [1, 3, 5, 7])
+
+    value, information = exposure - observed @ coefficients, rest.reshape(2, 2)
+    beyond_rounding = information - _FLAT * np.diag(squares)
+    if not (beyond_rounding[0, 0] > 0 and np.linalg.det(beyond_rounding) > 0):
+        return Step(value, np.full(2, math.nan), 0.0)
+    return newton_step(value, gradient, information)
+
+
+def _baselines(rows: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    """Per sector, the log of Breslow's cumulative hazard at every age up to its last default."""
+    rises = _risk_sets(rows, coefficients).groupBy("naics_sector", "age_months")
+    rises = rises.agg(F.expr("ln(sum(event_0)) - max(peak + ln(hazard_0)) AS rise"))
+    sectors = rises.groupBy("naics_sector").agg(
+        F.expr("map_from_entries(collect_list(struct(age_months, rise))) AS rises"),
+        F.expr("sequence(0, max(age_months)) AS ages"),
     )
+
+    def extended(so_far: Column, age: Column) -> Column:
+        last, rise = F.try_element_at(so_far, F.lit(-1)), F.try_element_at("rises", age)
+        added = F.zeroifnull(F.log1p(F.exp(-F.abs(last - rise))))
+        return F.array_append(so_far, F.greatest(last, rise) + added)
+
+    curve = F.aggregate("ages", constant([], "array<double>"), extended)
+    return sectors.select("naics_sector", curve.alias("log_baseline"))

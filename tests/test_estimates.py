@@ -163,3 +163,20 @@ def test_one_vast_loan_does_not_overflow_the_hazard_fit(spark):
 def test_no_hazard_ratios_without_a_unique_finite_maximum(spark, rows):
     lifetimes = frame(spark, [("72", *row) for row in rows], LIFETIMES).coalesce(1)
     assert survival.fit_hazard_model(lifetimes) == ({}, len(rows), sum(row[1] for row in rows))
+
+
+def test_the_hazard_fit_takes_any_number_of_sectors_and_ages(spark):
+    def lifetimes(sectors):
+        return spark.range(sectors * 660).selectExpr(
+            "string(id div 660) AS naics_sector",
+            "int(id % 660) AS age_months",
+            "age_months % 3 = 0 AS defaulted",
+            "double(pmod(hash(age_months), 2000000) + age_months * 1000) AS loan_amount",
+            "pmod(hash(age_months, 1), 300) AS term_months",
+        )
+
+    model = survival.fit_hazard_model(lifetimes(330))
+    assert (model.loans, model.defaults) == (217_800, 72_600)
+    coefficients = np.array(list(model.coefficients.values()))
+    gradient = brute_force.cox_gradient(lifetimes(1).toPandas(), coefficients)
+    assert gradient == pytest.approx([0, 0], abs=1e-5)
