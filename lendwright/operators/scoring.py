@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.errors import MissingColumnError
+from lendwright.functions.literals import constant
 from lendwright.functions.measures import sigmoid
 from lendwright.modeling.model import (
     NUMERIC_FEATURES,
@@ -17,6 +18,7 @@ from lendwright.modeling.model import (
     FeatureSpace,
 )
 from lendwright.operators.lookups import with_lookup
+from lendwright.schemas import SEGMENT
 
 
 def scaled_numerics(space: FeatureSpace) -> list[Column]:
@@ -31,11 +33,23 @@ def with_effects(frame: DataFrame, model: DefaultModel) -> DataFrame:
     return with_lookup(frame, "state", model.effects(STATE_PREFIX), "state_coefficient")
 
 
-def _probability(model: DefaultModel) -> Column:
-    log_odds = F.lit(model.intercept)
-    for name, value in zip(NUMERIC_FEATURES, scaled_numerics(model.features)):
+def probability(model: DefaultModel, **inputs: Column) -> Column:
+    """The default probability of a row of ``with_effects``; ``inputs`` replace its own values."""
+    return _probability(_numbers(model), inputs)
+
+
+def _numbers(model: DefaultModel) -> list[float]:
+    """The intercept, and then the numeric features' means, scales and coefficients."""
+    slopes = [model.coefficients.get(name, 0.0) for name in NUMERIC_FEATURES]
+    return [model.intercept, *model.features.means, *model.features.scales, *slopes]
+
+
+def _probability(numbers: Sequence[Column | float], inputs: Mapping[str, Column]) -> Column:
+    log_odds = F.lit(numbers[0])
+    for position, name in enumerate(NUMERIC_FEATURES, 1):
+        mean, scale, slope = numbers[position :: len(NUMERIC_FEATURES)]
         # A value that overflows when scaled still has no effect under a zero coefficient.
-        log_odds += F.nanvl(value * model.coefficients.get(name, 0.0), F.lit(0.0))
+        log_odds += F.nanvl((inputs.get(name, F.col(name)) - mean) / scale * slope, F.lit(0.0))
     return sigmoid(log_odds + F.col("sector_coefficient") + F.col("state_coefficient"))
 
 
@@ -43,7 +57,7 @@ def with_probability(
     frame: DataFrame, model: DefaultModel, name: str = "predicted_pd"
 ) -> DataFrame:
     """Add the model's default probability; null only where the amount or the term is null."""
-    explained = with_effects(frame, model).withColumn(name, _probability(model))
+    explained = with_effects(frame, model).withColumn(name, probability(model))
     return explained.drop("sector_coefficient", "state_coefficient")
 
 
@@ -61,15 +75,33 @@ def with_scores(frame: DataFrame, model: DefaultModel) -> DataFrame:
 
 def with_explained_scores(frame: DataFrame, model: DefaultModel) -> DataFrame:
     """Like ``with_scores``, keeping the columns of ``with_effects``."""
-    explained = with_effects(frame, model).withColumn("predicted_pd", _probability(model))
+    explained = with_effects(frame, model).withColumn("predicted_pd", probability(model))
     return with_expected_loss(explained)
 
 
 def scored_by_each(frame: DataFrame, models: Mapping[int, DefaultModel]) -> DataFrame:
-    """Each row once per ``model_version`` with that model's scores, from a single scan."""
-    wide = frame
-    scores = []
-    for index, (version, model) in enumerate(models.items()):
-        wide = with_probability(wide, model, f"_pd_{index}")
-        scores.append(F.expr(f"struct({version}L AS model_version, _pd_{index} AS predicted_pd)"))
-    return with_expected_loss(wide.select(*frame.columns, F.inline(F.array(*scores))))
+    """Each row once per ``model_version`` with that model's scores, from a single scan.
+
+    The models are one table of numbers that each row looks up, so the plan has the same shape for
+    any number of them.
+    """
+    table, placed = [_numbers(model) for model in models.values()], frame
+    numbers = [F.col("_numbers")[position] for position in range(len(table[0]))]
+    effects = {}
+    for kind, key, prefix in zip(("sector", "state"), SEGMENT, (SECTOR_PREFIX, STATE_PREFIX)):
+        by_model = [model.effects(prefix) for model in models.values()]
+        # Place 0 is that of a code which no model knows.
+        places = {code: place for place, code in enumerate(sorted(set().union(*by_model)), 1)}
+        placed = with_lookup(placed, key, places, f"_{kind}", "int")
+        effects[f"{kind}_coefficient"] = F.expr(f"_numbers[{len(table[0])} + _{kind}]")
+        for row, own in zip(table, by_model):
+            row += [0.0, *(own.get(code, 0.0) for code in places)]
+
+    versions = F.posexplode(constant(list(models), "array<bigint>"))
+    scored = (
+        placed.select("*", versions.alias("_model", "model_version"))
+        .withColumn("_numbers", F.get(constant(table, "array<array<double>>"), "_model"))
+        .withColumns(effects)
+        .select(*frame.columns, "model_version", _probability(numbers, {}).alias("predicted_pd"))
+    )
+    return with_expected_loss(scored)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendwright.functions.literals import constant
 from lendwright.modeling.model import DefaultModel
 from lendwright.operators.reasons import reason_codes
-from lendwright.operators.scoring import with_explained_scores
+from lendwright.operators.scoring import probability, with_effects, with_explained_scores
 from lendwright.operators.skew import with_row_numbers
 from lendwright.policy import GROW, MAINTAIN, STANDARD_POLICY, TIGHTEN, Policy
 from lendwright.schemas import SEGMENT, UNKNOWN_CODE
@@ -83,18 +83,21 @@ def accepted_requests(
     return with_checks(requests, segments, policy).where("accepted").select(*requests.columns)
 
 
-def refused_requests(
-    requests: DataFrame, segments: DataFrame, policy: Policy = STANDARD_POLICY
-) -> DataFrame:
-    """The other requests, with their ``failed_checks``, like ``'amount,state'``."""
+def refusals(checked: DataFrame) -> DataFrame:
+    """The rows of ``with_checks`` that fail, with ``failed_checks`` like ``'amount,state'``."""
     failed = [F.when(~F.col(check), check.removesuffix("_ok")) for check in CHECKS]
-    refused = with_checks(requests, segments, policy).where("NOT accepted")
-    return refused.select(*requests.columns, F.concat_ws(",", *failed).alias("failed_checks"))
+    refused = checked.where("NOT accepted").withColumn("failed_checks", F.concat_ws(",", *failed))
+    return refused.drop(*CHECKS, "accepted")
+
 
+def decision(
+    segment_action: Column, policy: Policy = STANDARD_POLICY, chance: Column | None = None
+) -> Column:
+    """Tighten if the application or its segment calls for it, Grow if both do, else Maintain.
 
-def decision(segment_action: Column, policy: Policy = STANDARD_POLICY) -> Column:
-    """Tighten if the application or its segment calls for it, Grow if both do, else Maintain."""
-    pd_pct = F.expr("predicted_pd * 100")
+    The application goes by its ``predicted_pd``, or by another ``chance`` of default.
+    """
+    pd_pct = (F.col("predicted_pd") if chance is None else chance) * 100
     return (
         F.when((pd_pct > policy.tighten_above_pct) | (segment_action == TIGHTEN), TIGHTEN)
         .when((pd_pct < policy.grow_below_pct) & (segment_action == GROW), GROW)
@@ -126,6 +129,39 @@ def with_decisions(
     )
 
 
+def counteroffers(
+    decided: DataFrame, model: DefaultModel, policy: Policy = STANDARD_POLICY, step: int = 12
+) -> DataFrame:
+    """For each declined application, the nearest term at which it would pass; ties go shorter.
+
+    All allowed terms, ``step`` months apart, are tried within the application's own row.
+    """
+
+    def trial(term: Column) -> Column:
+        chance = probability(model, term_months=term)
+        distance = F.abs(term - F.col("term_months"))
+        return F.struct(distance.alias("distance"), term.alias("term"), chance.alias("pd"))
+
+    def verdict(offer: Column) -> Column:
+        return decision(F.col("segment_action"), policy, offer["pd"])
+
+    terms = constant(list(range(policy.min_term, policy.max_term + 1, step)), "array<int>")
+    passing = F.filter(F.transform(terms, trial), lambda offer: verdict(offer) != TIGHTEN)
+    is_blocked, has_offer = F.col("segment_action") == TIGHTEN, F.isnotnull("offer")
+    outcome = F.when(has_offer, "offered").when(is_blocked, "segment_blocked").otherwise("no_term")
+    declined = with_effects(decided.where(F.col("decision") == TIGHTEN), model)
+    return declined.withColumn("offer", F.when(~is_blocked, F.array_min(passing))).select(
+        "application_id",
+        F.col("term_months").alias("requested_term"),
+        F.col("predicted_pd").alias("requested_pd"),
+        outcome.alias("outcome"),
+        F.col("offer.term").alias("offered_term"),
+        F.col("offer.pd").alias("offered_pd"),
+        F.expr("offer.pd * loan_amount AS offered_expected_loss"),
+        F.when(has_offer, verdict(F.col("offer"))).alias("offered_decision"),
+    )
+
+
 def review_queue(decided: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Large applications in Tighten segments, queued per state in order of submission."""
     shown = ["application_id", "state", "naics_sector", "loan_amount", "expected_loss"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.actions import run_together
+from lendwright.actions import cached
 from lendwright.errors import JobError
 from lendwright.operators import monitoring, reasons, underwriting, views
 from lendwright.operators.scoring import with_effects, with_explained_scores, with_probability
@@ -13,6 +13,7 @@ from lendwright.plans.portfolio import Portfolio, open_portfolio
 from lendwright.schemas import APPLICATIONS
 from lendwright.sources.model_store import all_models
 from lendwright.sources.scratch import materialize
+from lendwright.sources.tables import read_table
 
 
 def _decide(portfolio: Portfolio, requests: DataFrame, scorecard: DataFrame) -> DataFrame:
@@ -29,22 +30,23 @@ def underwrite_applications(
     data_dir: str,
     output_dir: str | None = None,
     applications: str | None = None,
+    scorecard_table: str | None = None,
 ) -> DataFrame:
     """Validate, score and decide applications, with reasons; store the decisions.
 
     Invalid applications are stored apart with their failed checks. ``applications`` names a table
-    to underwrite in place of the portfolio's own.
+    to underwrite in place of the portfolio's own. ``scorecard_table`` names a stored scorecard,
+    which spares a scan of the book.
     """
     portfolio, out = open_portfolio(spark, data_dir), Outputs(spark, output_dir)
-    feed = portfolio.applications(applications)
-    scorecard = materialize(portfolio.scorecard())
-    decided = _decide(portfolio, underwriting.distinct_requests(feed), scorecard)
-    refused = underwriting.refused_requests(feed, scorecard, portfolio.policy).distinct()
-    decisions, _ = run_together(
-        spark,
-        lambda: out.store("decisions", decided.select(*underwriting.DECISION)),
-        lambda: out.store("invalid_applications", refused),
-    )
+    policy, requests = portfolio.policy, portfolio.requests(applications)
+    stored = read_table(spark, scorecard_table) if scorecard_table else None
+    scorecard = materialize(portfolio.scorecard()) if stored is None else stored
+    with cached(underwriting.with_checks(requests, scorecard, policy)) as checked:
+        accepted = checked.where("accepted")
+        decided = underwriting.with_decisions(accepted, portfolio.model, scorecard, policy)
+        decisions = out.store("decisions", decided.select(*underwriting.DECISION))
+        out.store("invalid_applications", underwriting.refusals(checked))
     return decisions
 
 
@@ -56,7 +58,8 @@ def assess_application(
     row = (0, None, None, float(amount), term_months, sector, state)
     request = spark.createDataFrame([row], APPLICATIONS)
     scorecard = materialize(portfolio.scorecard())
-    if refused := underwriting.refused_requests(request, scorecard, portfolio.policy).first():
+    checked = underwriting.with_checks(request, scorecard, portfolio.policy)
+    if refused := underwriting.refusals(checked).first():
         raise JobError(f"the application fails the checks of its {refused.failed_checks}")
     effects = with_effects(request, portfolio.model)
     given = reasons.explain(effects, portfolio.industry_names(), portfolio.policy)
@@ -101,6 +104,12 @@ def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return underwriting.review_queue(_decide_all(portfolio), portfolio.policy)
 
 
+def counteroffer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every declined application, the nearest term at which it would pass, if there is one."""
+    portfolio = open_portfolio(spark, data_dir)
+    return underwriting.counteroffers(_decide_all(portfolio), portfolio.model, portfolio.policy)
+
+
 def monthly_decision_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month and sector, how applications, dollars and expected loss divide among decisions."""
     return monitoring.decision_mix(_decide_all(open_portfolio(spark, data_dir)))

@@ -7,14 +7,12 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.errors import JobError, MissingInputError
+from lendwright.errors import MissingInputError
 from lendwright.modeling.model import DefaultModel
 from lendwright.schemas import MODEL_DOCUMENT
 from lendwright.sources import files
 from lendwright.sources.exports import export_json
 
-MAX_COMPARED_MODELS = 1000
-
 
 def save_model(spark: SparkSession, model: DefaultModel, path: str) -> None:
     """Write a model as one JSON document, in place of the last."""
@@ -45,28 +43,24 @@ def parse_models(model_files: DataFrame) -> DataFrame:
     return model_files.withColumn("parsed", _parsed()).select("model_version", "parsed.*")
 
 
-def newest(models: DataFrame, count: int = 1) -> DataFrame:
-    """The saved models with the highest versions."""
-    return models.orderBy(F.desc("model_version")).limit(count)
+def newest(models: DataFrame) -> DataFrame:
+    """The row of the saved model with the highest version."""
+    return models.orderBy(F.desc("model_version")).limit(1)
 
 
 def live_model(model_files: DataFrame) -> DefaultModel:
     """The saved model with the highest version."""
-    (model,) = _fetch_newest(model_files, 1).values()
+    (model,) = _fetch(newest(model_files.select("model_version", _parsed()))).values()
     return model
 
 
 def all_models(model_files: DataFrame) -> dict[int, DefaultModel]:
-    """Every saved model, by version."""
-    models = _fetch_newest(model_files, MAX_COMPARED_MODELS + 1)
-    if len(models) > MAX_COMPARED_MODELS:
-        raise JobError(f"cannot compare more than {MAX_COMPARED_MODELS} saved models at once")
-    return models
+    """Every saved model, by version. Their number does not depend on that of the loans."""
+    return _fetch(model_files.select("model_version", _parsed()))
 
 
-def _fetch_newest(model_files: DataFrame, count: int) -> dict[int, DefaultModel]:
-    rows = newest(model_files.select("model_version", _parsed()), count).collect()
-    if not rows:
+def _fetch(parsed: DataFrame) -> dict[int, DefaultModel]:
+    if not (rows := parsed.collect()):
         raise MissingInputError("there is no saved model; train one first")
     return {version: DefaultModel.from_document(fields.asDict()) for version, fields in rows}
 
