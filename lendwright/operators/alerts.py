@@ -9,14 +9,19 @@ from lendwright.functions.measures import is_defaulted
 from lendwright.operators.updates import newest
 from lendwright.schemas import DEFAULTED
 
+# A batch is narrowed to at most so many stretches of ids, which the scan of the book then obeys.
+_ID_STRETCHES = 200
+
 
 def default_reports(usable: DataFrame) -> DataFrame:
     """One row per loan ever reported as defaulted; on a stream, a running aggregate.
 
-    ``updates_seen`` rises with every change to a row, so it tells a newer row from an older.
+    ``updates_seen`` rises with every change to a row, so it tells a newer row from an older. Only
+    default reports are counted, so only their ids are remembered.
     """
     updates = usable.select("loan_id", "update_id", "as_of_date", "status")
-    by_loan = updates.dropDuplicates(["update_id"]).groupBy("loan_id")
+    reports = updates.where(is_defaulted()).dropDuplicates(["update_id"])
+    by_loan = reports.union(updates.where(~is_defaulted())).groupBy("loan_id")
     return by_loan.agg(
         F.min(F.when(is_defaulted(), F.col("as_of_date"))).alias("first_default_date"),
         F.count_if(is_defaulted()).alias("default_reports"),
@@ -25,15 +30,33 @@ def default_reports(usable: DataFrame) -> DataFrame:
     ).where("default_reports > 0")
 
 
-def new_defaults(reports: DataFrame, scored_loans: DataFrame) -> DataFrame:
+def book_lookup(scored_loans: DataFrame) -> DataFrame:
+    """What alerts need to know of each booked loan, in order of ``loan_id``.
+
+    Stored like that, its row groups and pages each hold one stretch of ids, and can be skipped.
+    """
+    narrow = scored_loans.select("loan_id", "predicted_pd", is_defaulted().alias("known"))
+    return narrow.orderBy("loan_id")
+
+
+def new_defaults(reports: DataFrame, booked: DataFrame) -> DataFrame:
     """The reports on loans not already defaulted in the book, with the book's ``predicted_pd``.
 
-    The semi join comes first because, unlike the outer join, it can broadcast a small batch of
-    reports and so leave the book unshuffled.
+    Both should be stored tables, the second made by ``book_lookup``. The semi join comes first
+    because, unlike the outer join, it can broadcast a small batch of reports.
     """
-    reported = scored_loans.join(reports, "loan_id", "left_semi")
-    booked = reported.select("loan_id", "predicted_pd", is_defaulted().alias("known"))
-    return reports.join(booked, "loan_id", "left").where("known IS NOT TRUE").drop("known")
+    reported = booked.where(_near_ids_of(reports)).join(reports, "loan_id", "left_semi")
+    return reports.join(reported, "loan_id", "left").where("known IS NOT TRUE").drop("known")
+
+
+def _near_ids_of(rows: DataFrame) -> str:
+    """A filter that every ``loan_id`` of the rows passes, and few others if the rows are few."""
+    low, high = rows.agg(F.min("loan_id"), F.max("loan_id")).first()
+    if low is None:
+        return "false"
+    stretches = rows.groupBy(F.expr(f"loan_id div {(high - low) // _ID_STRETCHES + 1}"))
+    bounds = stretches.agg(F.min("loan_id"), F.max("loan_id")).collect()
+    return " OR ".join(f"loan_id >= {first}L AND loan_id <= {last}L" for _, first, last in bounds)
 
 
 def latest_alerts(stored: DataFrame, changed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions import names
 from lendwright.functions.measures import is_defaulted, is_open, total
+from lendwright.operators.joins import look_up
 from lendwright.operators.projection import with_columns_once
 from lendwright.operators.skew import for_sketching, with_group_totals
 from lendwright.schemas import ALL, SEGMENT
@@ -89,10 +90,12 @@ def link_firms(loans: DataFrame) -> DataFrame:
     )
 
     name = F.coalesce("owner", "name")
-    keyed = (
-        parsed.join(materialize(_trade_name_owners(parsed)), "name", "left")
+    named = parsed.drop("has_legal_form", "trade_names")
+    keyed = materialize(
+        look_up(named, materialize(_trade_name_owners(parsed)), "name", "loan_id", "left")
         .withColumn("known_as", F.when(~name.isin(*names.NAMELESS), name))
         .withColumn("firm", F.expr("coalesce(replace(known_as, ' '), concat('#', loan_id))"))
+        .drop("name", "owner")
     )
     totals = {
         "firm_id": F.min("loan_id"),

@@ -9,6 +9,7 @@ from lendwright.operators.skew import shuffle_width
 
 MAX_BROADCAST_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 32
+_SALTS_PER_TASK = 8
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -35,6 +36,7 @@ def look_up(
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
+    salts = F.lit(_SALTS_PER_TASK * shuffle_width(rows))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(key, "_salt").distinct().join(stored, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from lendwright.functions.dates import quarter_end
 from lendwright.modeling.model import DefaultModel
-from lendwright.operators.cleaning import clean_loans
+from lendwright.operators.cleaning import clean_loans, date_parser
 from lendwright.operators.scoring import with_scores
 from lendwright.operators.totals import loan_totals, roll_up
 from lendwright.schemas import LOAN_VALUES, SEGMENT
@@ -27,9 +27,9 @@ UNCHANGED = "unchanged"
 _RISK_VALUES = ("loan_amount", "term_months", *SEGMENT, "status")
 
 
-def usable_updates(updates: DataFrame) -> DataFrame:
+def usable_updates(updates: DataFrame, free_form_dates: bool = False) -> DataFrame:
     """The feed cleaned like the loan file, without the records that ingest would drop."""
-    return clean_loans(updates, carry=["update_id", "as_of_date"])
+    return clean_loans(updates, ["update_id", "as_of_date"], date_parser(free_form_dates))
 
 
 def newest(*values: str) -> Column:
@@ -159,13 +159,15 @@ def status_transitions(spells: DataFrame) -> DataFrame:
     )
 
 
-def quarter_end_totals(book: DataFrame, updates: DataFrame, model: DefaultModel) -> DataFrame:
+def quarter_end_totals(
+    book: DataFrame, updates: DataFrame, model: DefaultModel, free_form_dates: bool = False
+) -> DataFrame:
     """Exposure and expected loss per sector and status at each quarter end that the feed touches.
 
     Each record holds from one quarter end until the loan's next. Records are totalled by that span
     and only the totals are spread over quarters, so the book is not copied once per quarter.
     """
-    dated = usable_updates(updates).withColumn("since", quarter_end("as_of_date"))
+    dated = usable_updates(updates, free_form_dates).withColumn("since", quarter_end("as_of_date"))
     columns = ["loan_id", *_RISK_VALUES, "since"]
     reissued = latest_updates(dated, _RISK_VALUES, per=["since"]).select(columns)
     records = book.withColumn("since", F.expr("date(NULL)")).select(columns).union(reissued)

@@ -1,4 +1,7 @@
-"""Keep the book and its scorecard current from the feed of reissued loan records."""
+"""Keep the book and its scorecard current from the feed of reissued loan records.
+
+With ``free_form_dates``, updates dated like '3rd of May 2022' count as usable too.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.actions import run_together
 from lendwright.operators import updates
-from lendwright.operators.cleaning import rejected_records
+from lendwright.operators.cleaning import date_parser, rejected_records
 from lendwright.operators.scorecard import build_scorecard, compare_scorecards
 from lendwright.operators.skew import spread
 from lendwright.operators.totals import roll_up
@@ -24,13 +27,18 @@ def _feed(portfolio: Portfolio) -> DataFrame:
     return spread(portfolio.loan_updates(), "update_id")
 
 
+def _spells(portfolio: Portfolio, free_form_dates: bool) -> DataFrame:
+    usable = updates.usable_updates(_feed(portfolio), free_form_dates)
+    return updates.status_spells(portfolio.loans(), usable)
+
+
 def updated_loans_table(out: Outputs) -> MergedTable:
     """The stored copy of the book that batch and streaming updates are merged into."""
     return MergedTable(out.spark, out.table(UPDATED_LOANS), updates.apply_updates)
 
 
 def upsert_loan_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, free_form_dates: bool = False
 ) -> DataFrame:
     """Merge the update feed into a stored copy of the book, and set unusable updates aside.
 
@@ -38,21 +46,22 @@ def upsert_loan_updates(
     """
     portfolio, out = open_portfolio(spark, data_dir), Outputs(spark, output_dir)
     feed, table = _feed(portfolio), updated_loans_table(out)
+    unusable = rejected_records(feed, date_parser(free_form_dates)).distinct()
     usable, *_ = run_together(
         spark,
-        lambda: materialize(updates.usable_updates(feed)),
+        lambda: materialize(updates.usable_updates(feed, free_form_dates)),
         lambda: table.create_if_absent(updates.start_tracking(portfolio.loans())),
-        lambda: out.store("unusable_updates", rejected_records(feed).distinct()),
+        lambda: out.store(outputs.UNUSABLE_UPDATES, unusable),
     )
     return table.rewrite(usable).select("loan_id", *LOAN_VALUES, "last_update_id", "change_type")
 
 
 def refresh_scorecard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, free_form_dates: bool = False
 ) -> DataFrame:
     """Replace the stored scorecard after loan updates, and show which segments changed action."""
     portfolio = open_portfolio(spark, data_dir)
-    usable = updates.usable_updates(_feed(portfolio))
+    usable = updates.usable_updates(_feed(portfolio), free_form_dates)
     movements = materialize(updates.segment_movements(portfolio.loans(), usable, portfolio.model))
     old, new = (
         build_scorecard(roll_up(movements.where(side), *SEGMENT), portfolio.policy)
@@ -62,22 +71,25 @@ def refresh_scorecard(
 
 
 def loan_status_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, free_form_dates: bool = False
 ) -> DataFrame:
     """Store each updated loan's status over time as dated spells, which a merge would forget."""
-    portfolio = open_portfolio(spark, data_dir)
-    spells = updates.status_spells(portfolio.loans(), updates.usable_updates(_feed(portfolio)))
+    spells = _spells(open_portfolio(spark, data_dir), free_form_dates)
     return Outputs(spark, output_dir).store("loan_status_history", spells)
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(
+    spark: SparkSession, data_dir: str, free_form_dates: bool = False
+) -> DataFrame:
     """Count each quarter's new defaults, pay-offs, cures and reopenings."""
-    portfolio = open_portfolio(spark, data_dir)
-    spells = updates.status_spells(portfolio.loans(), updates.usable_updates(_feed(portfolio)))
+    spells = _spells(open_portfolio(spark, data_dir), free_form_dates)
     return updates.status_transitions(spells)
 
 
-def quarter_end_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_end_portfolio(
+    spark: SparkSession, data_dir: str, free_form_dates: bool = False
+) -> DataFrame:
     """Restate exposure and expected loss as they stood at each quarter end, late updates too."""
     portfolio = open_portfolio(spark, data_dir)
-    return updates.quarter_end_totals(portfolio.loans(), _feed(portfolio), portfolio.model)
+    book, feed = portfolio.loans(), _feed(portfolio)
+    return updates.quarter_end_totals(book, feed, portfolio.model, free_form_dates)

@@ -14,9 +14,11 @@ from lendwright.schemas import LOAN_VALUES
 from lendwright.sources.feeds import stream_loan_updates
 from lendwright.sources.merged_table import MergedTable
 from lendwright.sources.scratch import materialized
+from lendwright.sources.tables import complete_versions
 from lendwright.streaming.runner import for_each_batch, large_state
 
 DEFAULT_ALERTS = "default_alerts"
+BOOK_LOOKUP = "booked_loan_scores"
 
 
 def _alerts_table(out: Outputs) -> MergedTable:
@@ -29,6 +31,7 @@ def follow_loan_updates(
     data_dir: str,
     output_dir: str,
     interval: str | None = None,
+    free_form_dates: bool = False,
 ) -> StreamingQuery:
     """Merge updates into a stored copy of the book as they land; late ones never beat newer ones.
 
@@ -37,7 +40,7 @@ def follow_loan_updates(
     out = Outputs(spark, output_dir)
     table = updated_loans_table(out)
     table.create_if_absent(start_tracking(open_portfolio(spark, data_dir).loans()))
-    usable = usable_updates(stream_loan_updates(spark, landing_dir))
+    usable = usable_updates(stream_loan_updates(spark, landing_dir), free_form_dates)
     return for_each_batch(usable, "append", table.merge, out, UPDATED_LOANS, interval)
 
 
@@ -53,10 +56,17 @@ def follow_defaults(
     data_dir: str,
     output_dir: str,
     interval: str | None = None,
+    free_form_dates: bool = False,
 ) -> StreamingQuery:
-    """Keep one alert per newly defaulted loan, with the probability the model had given it."""
+    """Keep one alert per newly defaulted loan, with the probability the model had given it.
+
+    The book is scored once, at the first start. Each batch then reads only the parts of that
+    narrow table which can hold its loans.
+    """
     out = Outputs(spark, output_dir)
-    table, book = _alerts_table(out), open_portfolio(spark, data_dir).scored_loans()
+    if not complete_versions(spark, out.table(BOOK_LOOKUP)):
+        out.store(BOOK_LOOKUP, alerts.book_lookup(open_portfolio(spark, data_dir).scored_loans()))
+    table, book = _alerts_table(out), out.read(BOOK_LOOKUP)
 
     def update_alerts(batch: DataFrame) -> None:
         with materialized(batch) as changed:
@@ -64,7 +74,8 @@ def follow_defaults(
             if not table.create_if_absent(raised):
                 table.merge(raised)
 
-    reports = alerts.default_reports(usable_updates(stream_loan_updates(spark, landing_dir)))
+    usable = usable_updates(stream_loan_updates(spark, landing_dir), free_form_dates)
+    reports = alerts.default_reports(usable)
     with large_state(spark):
         return for_each_batch(reports, "update", update_alerts, out, DEFAULT_ALERTS, interval)
 

@@ -9,7 +9,7 @@ from lendwright.functions.dates import parse_any_date
 from lendwright.modeling.evaluation import roc_auc
 from lendwright.modeling.features import labelled
 from lendwright.modeling.survival import loan_lifetimes
-from lendwright.operators import cleaning, quality, underwriting, updates
+from lendwright.operators import alerts, cleaning, joins, quality, underwriting, updates
 from lendwright.operators.sampling import first_records
 from lendwright.plans import exposure, reports, training
 from lendwright.plans.portfolio import open_portfolio
@@ -112,3 +112,26 @@ def test_the_exact_area_shuffles_loans_only_by_range(portfolio, plan_of):
     scored = labelled(portfolio.scored_loans()).withColumn("year", F.year("approval_date"))
     *of_totals, of_loans = shuffles(plan_of(roc_auc(scored, "year")))
     assert (of_totals, of_loans) == (["hashpartitioning(year"] * 2, "rangepartitioning(year")
+
+
+def test_a_small_batch_of_reports_reads_little_of_the_book(spark):
+    loans = spark.range(800_000).selectExpr("hash(id) * 1L AS loan_id", "0.5D AS predicted_pd")
+    booked = materialize(alerts.book_lookup(loans.withColumn("status", F.lit("current"))))
+    reports = materialize(loans.limit(3).select("loan_id"))
+    with query_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        raised = alerts.new_defaults(reports, booked)
+        assert [row.predicted_pd for row in raised.collect()] == [0.5] * 3
+    scans = raised._jdf.queryExecution().executedPlan().collectLeaves()
+    rows = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    assert sum(rows) < 80_000
+
+
+def test_a_hot_key_stays_spread_when_its_lookup_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    rows = spark.range(9000).selectExpr("id", "array('hot', NULL, string(id))[id % 3] AS name")
+    owners = materialize(rows.select("name", F.length("name").alias("owner")).distinct())
+    with query_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.look_up(rows, owners, "name", "id", "left")
+        right = joined.withColumn("task", F.spark_partition_id()).where("owner <=> length(name)")
+        sizes = [size for _, size in right.groupBy("task").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 2000
