@@ -19,6 +19,7 @@ from lendwright.plans import (
     full_run,
     ingest,
     rankings,
+    recovery,
     reports,
     scorecard,
     training,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     reports,
     underwriting,
     updates,
+    recovery,
     validation,
     exposure,
     loan_files,

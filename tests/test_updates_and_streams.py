@@ -11,13 +11,13 @@ from lendwright.errors import JobError
 from lendwright.operators.cleaning import clean_loans
 from lendwright.operators.scorecard import build_scorecard, segment_totals
 from lendwright.operators.scoring import with_scores
-from lendwright.plans import scorecard, updates
+from lendwright.plans import ingest, recovery, scorecard, updates
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio
 from lendwright.plans.sql import statement
 from lendwright.streaming import applications, loan_files, loan_updates
 from tests import builders
-from tests.builders import application, loan, table_rows, update, write_portfolio
+from tests.builders import application, loan, record, table_rows, update, write_portfolio
 from tests.comparison import assert_same_rows, run_sql
 
 MODELS = [builders.model_file(1, builders.model(0.0))]
@@ -92,20 +92,63 @@ def test_landed_loan_files_are_loaded_exactly_once(spark, awkward_dir, tmp_path)
     assert_same_rows(feed.out.read("loans"), run_sql(statement("clean_loans"), awkward_dir))
 
 
-def test_landed_files_may_differ_in_line_endings(spark, tmp_path):
-    feed = Feed(spark, tmp_path, loan_files.follow_loan_files)
-    from_windows = tmp_path / "landing" / "windows.csv"
-    builders.write_loan_csv(from_windows, [builders.record(1)], line_ending="\r\n")
-    feed.deliver([builders.record(2, borrname="Two\r\nLines")])
-    names = feed.out.read("loans").select("loan_id", "borr_name")
-    assert dict(names.collect()) == {1: "Firm", 2: "Two\r\nLines"}
+def test_landed_files_may_differ_in_layout_and_date_forms(spark, tmp_path):
+    feed = Feed(spark, tmp_path, loan_files.follow_loan_files, free_form_dates=True)
+    other = record(1, approvaldate="5th of January 2020")
+    path, header = tmp_path / "landing" / "from windows.csv", [*other][::-1]
+    builders.write_loan_csv(path, [other], header, line_ending="\r\n")
+    feed.deliver([record(2, borrname="Two\r\nLines")])
+    loans = [row.asDict() for row in feed.out.read("loans").orderBy("loan_id").collect()]
+    assert loans == [loan(1), loan(2, borr_name="Two\r\nLines")]
+
+
+def test_a_replay_ends_as_if_free_form_dates_had_always_been_read(spark, tmp_path):
+    wordy = {"approvaldate": "3rd of May 2022"}
+    records = [record(1), record(2, **wordy), record(3, approvaldate="?")]
+    records += [record(4, grossapproval="$nan", **wordy)]
+    feed = [update(n, loan_id, "2025-02-01", **wordy) for n, loan_id in enumerate([7, 8, 9, 9], 10)]
+    feed += [feed[0], update(14, 8, "2025-03-01"), update(15, 7, "2025-09-01", approvaldate="N/A")]
+    data_dir = write_portfolio(tmp_path / "data", loan_book=[loan(7), loan(8)], loan_updates=feed)
+    path = builders.write_loan_csv(tmp_path / "loans.csv", records)
+
+    def loaded(name, free_form_dates):
+        out = Outputs(spark, str(tmp_path / name))
+        ingest.load_loan_file(spark, path, out.folder, None, free_form_dates, quarantine=True)
+        updates.upsert_loan_updates(spark, data_dir, out.folder, free_form_dates)
+        return out
+
+    replayed, direct = loaded("replayed", False), loaded("direct", True)
+    report = recovery.replay_rejected_records(spark, replayed.folder).orderBy("record_id")
+    may, january = dt.date(2022, 5, 3), dt.date(2020, 1, 5)
+    assert report.select("record_id", "outcome", "stored_approval_date").collect() == [
+        (2, "inserted", may),
+        (3, "bad_date", None),
+        (4, "nan_amount", None),
+        (10, "replaced", may),
+        (11, "superseded", january),
+        (12, "superseded", may),
+        (13, "inserted", may),
+        (15, "missing_date", may),
+    ]
+    for name in ("loans", "quarantined_loans", "updated_loans", "unusable_updates"):
+        assert sorted(replayed.read(name).collect()) == sorted(direct.read(name).collect())
+
+    written = sorted(tmp_path.glob("replayed/tables/*/v*"))
+    assert recovery.replay_rejected_records(spark, replayed.folder).count() == 3
+    assert sorted(tmp_path.glob("replayed/tables/*/v*")) == written
+
+    job, options = loan_updates.follow_loan_updates, {"data_dir": data_dir, "free_form_dates": True}
+    stream = Feed(spark, tmp_path, job, schemas.LOAN_UPDATES, **options)
+    stream.deliver(feed)
+    tables = (loan_updates.read_updated_loans(spark, out.folder) for out in (stream.out, replayed))
+    assert_same_rows(*tables)
 
 
 def test_a_stream_refuses_a_table_that_a_batch_load_replaces(spark, tmp_path):
     feed = Feed(spark, tmp_path, loan_files.follow_loan_files)
     feed.out.store("loans", builders.loans_frame(spark, [loan(1)]))
     with pytest.raises(JobError, match="another output folder"):
-        feed.deliver([builders.record(2)])
+        feed.deliver([record(2)])
 
 
 def test_the_streamed_scorecard_equals_a_rebuild(spark, small_dir, tmp_path):
