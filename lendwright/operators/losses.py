@@ -107,21 +107,26 @@ def loan_quantiles(
     )
 
 
-def loss_given_default(records: DataFrame) -> DataFrame:
-    """Per sector, the share of defaulted dollars that was written off.
+def realized_loss() -> Column:
+    """What a default wrote off, from 0 up to its positive amount; null for any other loan.
 
-    A default without a readable write-off is left unmeasured rather than taken as no loss.
+    A default without a readable ``chargeoffamount`` is left unmeasured, not taken as no loss.
     """
+    written_off, amount = parse_amount(F.col("chargeoffamount")), F.col("loan_amount")
+    measured = is_defaulted() & (amount > 0) & written_off.isNotNull()
+    return F.when(measured, F.greatest(F.least(written_off, amount), F.lit(0.0)))
+
+
+def loss_given_default(records: DataFrame) -> DataFrame:
+    """Per sector, the share of the measured defaults' dollars that was written off."""
     loans = clean_loans(records, carry=["chargeoffamount"])
     defaults = loans.where(is_defaulted() & (F.col("loan_amount") > 0))
-    defaults = defaults.withColumn("written_off", parse_amount(F.col("chargeoffamount")))
-    measured = F.isnotnull("written_off")
-    loss = F.greatest(F.least("written_off", "loan_amount"), F.lit(0.0))
-    sectors = defaults.groupBy("naics_sector").agg(
+    by_sector = defaults.withColumn("loss", realized_loss()).groupBy("naics_sector")
+    sectors = by_sector.agg(
         F.count("*").alias("defaulted_loans"),
-        F.count("written_off").alias("measured_loans"),
-        total(F.when(measured, F.col("loan_amount"))).alias("measured_amount"),
-        total(F.when(measured, loss)).alias("realized_loss"),
+        F.count("loss").alias("measured_loans"),
+        total(F.when(F.isnotnull("loss"), F.col("loan_amount"))).alias("measured_amount"),
+        total("loss").alias("realized_loss"),
     )
     share = F.try_divide("realized_loss", "measured_amount") * 100
     return sectors.withColumn("loss_given_default_pct", share)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.literals import constant
-from lendwright.modeling import survival
+from lendwright.modeling import severity, survival
+from lendwright.modeling.tail_loss import tail_losses
 from lendwright.operators import borrowers, losses
 from lendwright.operators.cleaning import clean_loans
 from lendwright.operators.lenders import lender_performance
@@ -14,6 +15,7 @@ from lendwright.operators.sampling import segment_sample
 from lendwright.operators.scoring import with_scores
 from lendwright.operators.skew import spread
 from lendwright.plans.portfolio import open_portfolio
+from lendwright.sources.scratch import materialize
 
 
 def _lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,11 @@ def stressed_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.stressed_losses(portfolio.scored_loans(), portfolio.policy)
 
 
+def portfolio_tail_loss(spark: SparkSession, data_dir: str, correlation: float = 0.12) -> DataFrame:
+    """The open book's loss in bad years, when defaults come together, and each state's part."""
+    return tail_losses(open_portfolio(spark, data_dir).scored_loans(), correlation)
+
+
 def approx_loan_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of amount, probability and expected loss, per sector and overall."""
     return losses.loan_quantiles(spread(open_portfolio(spark, data_dir).scored_loans()))
@@ -74,6 +81,22 @@ def realized_loss_given_default(spark: SparkSession, data_dir: str) -> DataFrame
     return losses.loss_given_default(open_portfolio(spark, data_dir).raw_loans())
 
 
+def train_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what share of each loan a default would lose, and restate its expected loss by that."""
+    portfolio = open_portfolio(spark, data_dir)
+    loans = clean_loans(spread(portfolio.raw_loans()), carry=["chargeoffamount"])
+    observed = materialize(severity.with_observed_share(loans).drop("borr_name", "program"))
+    predicted = severity.with_predicted_share(observed, portfolio.policy)
+    return with_scores(predicted, portfolio.model).selectExpr(
+        "loan_id",
+        "split",
+        "observed_share",
+        "predicted_share",
+        "expected_loss",
+        "expected_loss * predicted_share AS adjusted_loss",
+    )
+
+
 def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector, the share of loans that reach each age without defaulting."""
     return survival.survival_curve(_lifetimes(spark, data_dir), "naics_sector")
@@ -96,3 +119,9 @@ def fit_default_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{model.loans}L AS loans",
         f"{model.defaults}L AS defaults",
     )
+
+
+def forecast_open_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open loan's chance and expected loss of default, next year and over its whole term."""
+    lifetimes = materialize(_lifetimes(spark, data_dir).drop("borr_name", "program"))
+    return survival.forecast_defaults(lifetimes, survival.fit_hazard_model(lifetimes))

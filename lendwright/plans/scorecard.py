@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.actions import run_together
 from lendwright.operators import scorecard
-from lendwright.operators.scoring import with_expected_loss
+from lendwright.operators.backtest import policy_backtest
+from lendwright.operators.cleaning import clean_loans
+from lendwright.operators.scoring import with_expected_loss, with_scores
+from lendwright.operators.skew import spread
 from lendwright.operators.totals import loan_totals
 from lendwright.plans import outputs
 from lendwright.plans.outputs import Outputs
 from lendwright.plans.portfolio import open_portfolio, read_loans
+from lendwright.plans.progress import running
 from lendwright.policy import Policy
 from lendwright.schemas import SEGMENT
 from lendwright.sources.exports import export_csv
@@ -23,14 +27,16 @@ def _export_loss_summary(summary: DataFrame, out: Outputs) -> None:
 
 def _publish(scored_loans: DataFrame, policy: Policy, out: Outputs) -> DataFrame:
     """Store the scorecard and export it with the loss summary, all from one scan of the loans."""
-    totals = materialize(scorecard.segment_totals(scored_loans))
+    # With one row per segment, one task can do the rest and no shuffle is needed.
+    totals = materialize(scorecard.segment_totals(scored_loans)).coalesce(1)
     card = scorecard.build_scorecard(totals, policy)
-    stored, *_ = run_together(
-        out.spark,
-        lambda: out.store(outputs.SCORECARD, card),
-        lambda: export_csv(card, out.csv(outputs.SCORECARD), SEGMENT, places=2),
-        lambda: _export_loss_summary(scorecard.loss_summary(totals), out),
-    )
+    with running(out, "scorecard"):
+        stored, *_ = run_together(
+            out.spark,
+            lambda: out.store(outputs.SCORECARD, card),
+            lambda: export_csv(card, out.csv(outputs.SCORECARD), SEGMENT, places=2),
+            lambda: _export_loss_summary(scorecard.loss_summary(totals), out),
+        )
     return stored
 
 
@@ -93,3 +99,10 @@ def policy_cutoff_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the book each action would cover under other policy limits."""
     portfolio = open_portfolio(spark, data_dir)
     return scorecard.policy_grid(portfolio.segment_totals(), portfolio.policy)
+
+
+def backtest_segment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's new loans fared under the action known for their segment when it began."""
+    portfolio = open_portfolio(spark, data_dir)
+    loans = clean_loans(spread(portfolio.raw_loans()), carry=["statusdate"])
+    return policy_backtest(with_scores(loans, portfolio.model), portfolio.policy)
