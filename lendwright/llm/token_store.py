@@ -8,7 +8,7 @@ The array is spread over shard files in ascending order of document id. Each sha
     footer        the byte lengths of those three parts, the id width, the index's CRC-32, a magic
 
 A Parquet manifest beside them gives each shard's place in the whole. It is written last, so a
-store without one is unfinished. Boundaries take about 12 bits a document instead of 64.
+store without one is unfinished. Boundaries take about 13 bits a document instead of 64.
 """
 
 from __future__ import annotations
