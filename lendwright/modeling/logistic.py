@@ -28,7 +28,8 @@ from lendwright.errors import TrainingError
 from lendwright.functions.literals import constant
 from lendwright.modeling.features import encode, indicator_blocks
 from lendwright.modeling.model import DefaultModel, FeatureSpace
-from lendwright.modeling.newton import Point, Step, conjugate_gradients, minimize
+from lendwright.modeling.newton import Point, Step, minimize
+from lendwright.modeling.segment_steps import STEPS, penalty, solve_model
 from lendwright.workers import ship_library
 
 MAX_ITERATIONS = 1000
@@ -39,9 +40,6 @@ _FACTORS = (*_NUMERICS, "1")
 _FACTOR_PAIRS = tuple(itertools.combinations_with_replacement(range(len(_FACTORS)), 2))
 # None of n values lies more than sqrt(n) standard deviations from their mean; here n is 1e12.
 _LARGEST_SCALED_VALUE = 1e6
-_STEPS = pa.schema(
-    {"model": "int32", "value": "double", "direction": pa.list_(pa.float64()), "change": "double"}
-)
 
 
 class Fit(NamedTuple):
@@ -82,7 +80,7 @@ def fit_default_models(
     for number, (parameters, objective) in minima.items():
         *coefficients, intercept = parameters.tolist()
         model = DefaultModel(intercept, dict(zip(space.names, coefficients)), space)
-        fits[number] = Fit(model, float(objective - _penalty(parameters)) / strengths[number])
+        fits[number] = Fit(model, float(objective - penalty(parameters)) / strengths[number])
     return fits
 
 
@@ -102,28 +100,19 @@ def with_log_odds(
     return rows.where("beta IS NOT NULL").withColumn("log_odds", F.expr(" + ".join(terms)))
 
 
-def _penalty(parameters: np.ndarray) -> float:
-    return parameters[:-1] @ parameters[:-1] / 2
-
-
 def _minima(
     rows: DataFrame, space: FeatureSpace, strengths: Mapping[int, float]
 ) -> dict[int, Point]:
     """The minimum of each model with both classes, as its coefficients and then its intercept."""
     ship_library(rows.sparkSession)
-    solvable = set()
+    blocks, solvable = list(indicator_blocks(space)), set()
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> Iterator[tuple[int, Step]]:
         def solve(cells: pa.Table) -> pa.Table:
-            sums = {name: cells[name].to_numpy() for name in cells.column_names}
-            number, steps = int(sums["model"][0]), []
-            if np.ptp(sums["target"]):
-                step = _step(sums, space, trials[number], strengths[number])
-                steps.append({"model": number, **step._asdict()})
-            return pa.Table.from_pylist(steps, _STEPS)
+            return solve_model(cells, blocks, trials, strengths)
 
         by_model = _segment_sums(rows, space, trials).groupBy("model")
-        steps = by_model.applyInArrow(solve, from_arrow_schema(_STEPS))
+        steps = by_model.applyInArrow(solve, from_arrow_schema(STEPS))
         for number, value, direction, change in steps.collect():
             solvable.add(number)
             yield number, Step(value, np.array(direction), change)
@@ -157,32 +146,3 @@ def _segment_sums(
         f"sum(curvature * {_FACTORS[i]} * {_FACTORS[j]}) AS second_{i}{j}" for i, j in _FACTOR_PAIRS
     ]
     return losses.groupBy("model", "target", *indicator_blocks(space)).agg(*map(F.expr, sums))
-
-
-def _step(
-    cells: Mapping[str, np.ndarray], space: FeatureSpace, parameters: np.ndarray, c: float
-) -> Step:
-    """Weigh one model's ``_segment_sums``, add the penalty, and solve for the Newton step."""
-    targets, loans = cells["target"], cells["loans"]
-    weight = c * loans.sum() / (2 * np.bincount(targets, loans)[targets])
-
-    # The parameters that each cell touches, and the factor that each of those multiplies.
-    one, blocks = len(_NUMERICS), [cells[column] for column in indicator_blocks(space)]
-    places = np.stack(np.broadcast_arrays(*range(one), *blocks, np.full(len(loans), space.width)))
-    factors = [*range(one), *[one] * (len(blocks) + 1)]
-    first = weight * np.stack([cells[f"first_{i}"] for i in factors])
-    second = weight * np.array(
-        [[cells[f"second_{min(i, j)}{max(i, j)}"] for j in factors] for i in factors]
-    )
-
-    def by_parameter(values: np.ndarray) -> np.ndarray:
-        return np.bincount(places.ravel(), values.ravel(), len(parameters))
-
-    def times_hessian(vector: np.ndarray) -> np.ndarray:
-        return by_parameter(np.einsum("ijc,jc->ic", second, vector[places])) + penalised * vector
-
-    penalised = np.arange(len(parameters)) != space.width
-    gradient = by_parameter(first) + penalised * parameters
-    diagonal = by_parameter(np.einsum("iic->ic", second)) + 1
-    direction = conjugate_gradients(times_hessian, diagonal, -gradient)
-    return Step(weight @ cells["loss"] + _penalty(parameters), direction, gradient @ direction / 2)
