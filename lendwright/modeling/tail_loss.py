@@ -26,8 +26,10 @@ from lendwright.workers import Columns, map_partitions
 SINGLED_OUT_LOANS = 300
 # Z takes one value in each of so many equally likely ranges, with so many scenarios at each.
 STRATA, SCENARIOS_PER_STRATUM = 2000, 400
-# Pooled loans are totalled by their log-odds, rounded to this step and held within this limit.
-_LOG_ODDS_STEP, _LOG_ODDS_LIMIT = 0.01, 20
+# Pooled loans are totalled by their log-odds, rounded to this step.
+_LOG_ODDS_STEP = 0.01
+# Certain outcomes have no log-odds, so they count as this far from 0 or from 1.
+_NEXT_TO_ZERO, _NEXT_TO_ONE = 1e-100, 1e-15
 _NORMAL = NormalDist()
 _normal_cdf = np.vectorize(lambda x: math.erfc(-x / math.sqrt(2)) / 2, otypes=[float])
 
@@ -120,9 +122,8 @@ def _condense(exposed: DataFrame, correlation: float) -> _Book:
     largest = exposed.orderBy(sway.desc(), "loan_id").select("loan_id").limit(SINGLED_OUT_LOANS)
     single = F.when(F.col("loan_id").isin([row[0] for row in largest.collect()]), F.col("loan_id"))
 
-    floor = math.exp(-_LOG_ODDS_LIMIT)
-    log_odds = F.log(F.greatest(chance, F.lit(floor)) / F.greatest(1 - chance, F.lit(floor)))
-    rounded = sigmoid(F.rint(log_odds / _LOG_ODDS_STEP) * _LOG_ODDS_STEP)
+    odds = F.greatest(chance, F.lit(_NEXT_TO_ZERO)) / F.greatest(1 - chance, F.lit(_NEXT_TO_ONE))
+    rounded = sigmoid(F.rint(F.log(odds) / _LOG_ODDS_STEP) * _LOG_ODDS_STEP)
     rows = exposed.groupBy("state", single.alias("single"), rounded.alias("chance")).agg(
         F.sum("loan_amount").alias("amount"), F.expr("sum(loan_amount * loan_amount) AS squared")
     )
