@@ -8,6 +8,7 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +50,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., Any]]:
-    """Every job by name: the public functions of ``JOB_MODULES`` that take a session first."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., Any]]:
+    """Every job by name: the public functions of ``modules`` that take a session first."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -76,11 +77,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., Any]) -
             command.add_argument(option, type=kind, default=default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("lendwright", description="Credit-risk jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -91,9 +92,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the chosen job and show its result. A stream runs until it ends."""
-    job = jobs()[options.job]
+def run(spark: SparkSession, job: Callable[..., Any], options: argparse.Namespace) -> None:
+    """Run a job and show its result. A stream runs until it ends."""
     names = list(inspect.signature(job).parameters)[1:]
     result = job(spark, **{name: getattr(options, name) for name in names})
     if isinstance(result, ingest.Load):
@@ -105,13 +105,15 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         shown.show(options.rows, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command line and return its exit status."""
-    options = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> int:
+    """Run the command line for the jobs of ``modules`` and return its exit status."""
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lendwright").setLevel(logging.INFO)
     try:
-        run(build_session(options.master), options)
+        run(build_session(options.master), jobs(modules)[options.job], options)
     except JobError as error:
         print(f"lendwright: {error}", file=sys.stderr)
         return 1
