@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.llm.near_duplicates import drop_near_duplicates
-from lendwright.llm.queries import packing_index, quality_model
+from lendwright.llm.queries import packing_index
 from lendwright.llm.repetition import drop_repetitive
-from lendwright.llm.rule_ensemble import drop_low_quality
+from lendwright.llm.rule_ensemble import drop_low_quality, fit_rule_ensemble
 from lendwright.operators.skew import spread
 from lendwright.sources.scratch import materialize
 from lendwright.sources.tables import read_table
@@ -23,7 +23,8 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are judged one by one, a null text as an empty one, so repeated rows share their fate.
     """
-    return drop_low_quality(spread(docs, "doc_id"), quality_model(spark, sf_dir))
+    labelled = (read_table(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return drop_low_quality(spread(docs, "doc_id"), fit_rule_ensemble(*labelled))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
