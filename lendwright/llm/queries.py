@@ -20,7 +20,7 @@ from lendwright.llm.minhash import MinHash
 from lendwright.llm.near_duplicates import near_duplicate_groups
 from lendwright.llm.packing import pack_documents
 from lendwright.llm.repetition import with_repetition_verdicts
-from lendwright.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, with_quality
+from lendwright.llm.rule_ensemble import fit_rule_ensemble, with_quality
 from lendwright.llm.segmentation import sample_segmentations
 from lendwright.llm.token_store import read_token_store, write_token_store
 from lendwright.llm.top_k import quantized, top_inner_products
@@ -73,12 +73,10 @@ def token_store_index(
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document repeats itself, and whether the rules keep it."""
-    documents = spread(_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
-    return with_repetition_verdicts(documents).selectExpr(
-        "doc_id",
-        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        *("kept", "covered_fraction", "longest_repeat", "n_maximal_repeats"),
-    )
+    judged = with_repetition_verdicts(spread(_table(spark, data_dir, "documents"), "doc_id"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    repeats = ("covered_fraction", "longest_repeat", "n_maximal_repeats")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *repeats)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +99,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality rules from the labels that are not held out, and score every document."""
-    documents = spread(_table(spark, data_dir, "documents"), "doc_id")
-    scored = with_quality(documents, quality_model(spark, data_dir))
+    documents = _table(spark, data_dir, "documents")
+    model = fit_rule_ensemble(documents, _table(spark, data_dir, "labels"))
+    scored = with_quality(spread(documents, "doc_id"), model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -112,11 +111,6 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_segmentations(documents, tokenizer_path("piece_bpe_32k.model"))
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
-    """The quality classifier that a folder's documents and labels give."""
-    return fit_rule_ensemble(*(_table(spark, data_dir, name) for name in ("documents", "labels")))
-
-
 def packing_index(documents: DataFrame) -> DataFrame:
     """The pieces that packing makes of some documents, each with a checksum for its ids."""
     pieces = pack_documents(documents, tokenizer_path("word_bpe_49k.json"), end_id=2)

@@ -1,11 +1,14 @@
 """The corpus queries on the sample tables, and the pipeline on a made-up corpus."""
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lendwright import cli
 from lendwright.llm import queries, statements
+from lendwright.sources.tables import read_table
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, prose
@@ -35,6 +38,16 @@ def test_a_classifier_is_accurate_on_held_out_labels(spark, medium_dir, query, l
     assert tested.agg(F.expr(f"avg(int(predicted = {label}))")).first()[0] >= 0.95
 
 
+@pytest.mark.parametrize("query", ["quality_scores", "toxicity_scores"])
+def test_the_command_line_scores_a_corpus_without_labels(spark, small_dir, tmp_path, query):
+    for table, rows in (("documents", 3), ("labels", 0)):
+        name = f"{table}.parquet"
+        pq.write_table(pq.read_table(f"{small_dir}/{name}")[:rows], tmp_path / name)
+    assert cli.main([query, str(tmp_path), "--save", f"{tmp_path}/out"], [queries]) == 0
+    (constant,) = read_table(spark, f"{tmp_path}/out").groupBy("score").count().collect()
+    assert 0 < constant.score <= 0.5 and constant["count"] == 3
+
+
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     """Sixty clean texts, thirty junk ones, and then one or two for each later stage to drop."""
