@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """For each node of some undirected edges, the smallest node that it can reach.
 
     Both are ``EDGE_SCHEMA``, and ``edges`` should be a stored table. The smallest node of a
-    component gets no row. Tasks first merge what they can among their own edges. Then rounds of
-    Kiveris et al.'s large-star and small-star steps join those parts, in a number of rounds
-    that is about logarithmic in the size of a component. Every round is stored.
+    component gets no row. Tasks first merge what they can among their own edges. Then Kiveris et
+    al.'s large-star and small-star steps join those parts. Their number is about logarithmic in
+    the size of a component, and each one's result is stored.
     """
     forest = _merge_locally(edges, edges_per_task)
     while not _is_stars(forest):

@@ -3,7 +3,7 @@
 A task flood-fills one *tile* of a group and returns a spanning forest: one edge per member at
 most. A group that fits a block is one tile. A larger one is handled exactly, in two steps:
 
-1. Each of its blocks is filled together with a few *anchors* drawn from the whole group. Members
+1. Small shares of it are each filled together with a few *anchors* from the whole group. Members
    that reach the most popular anchor are *settled*: they are connected, and need not be compared
    with each other. For a family of near copies that is almost everyone, at linear cost.
 2. Every block of unsettled members is filled together with every other block.
@@ -31,6 +31,8 @@ LinkTest = Callable[[int, np.ndarray], np.ndarray]
 LinkRule = Callable[[np.ndarray, np.ndarray], LinkTest]
 
 _ANCHORS = 12
+# Step 1 copies only the anchors, so its tiles can be smaller than blocks and spread more evenly.
+_SHARES_PER_BLOCK = 4
 
 
 def link_within_groups(members: DataFrame, rule: LinkRule, block_weight: int) -> DataFrame:
@@ -43,9 +45,9 @@ def link_within_groups(members: DataFrame, rule: LinkRule, block_weight: int) ->
     large = materialize(loads.where(F.col("load") > block_weight))
     sized = look_up(members, large, "group", "id", "left")
 
-    blocks = F.coalesce(F.ceil(F.col("load") / block_weight), F.lit(1))
+    shares = F.coalesce(F.ceil(F.col("load") / block_weight * _SHARES_PER_BLOCK), F.lit(1))
     is_anchor = F.pmod(F.xxhash64("group", "id"), F.col("size")) < _ANCHORS
-    tiles = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    tiles = F.when(is_anchor, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(_block(shares)))
     anchored = sized.withColumns({"tile": F.explode(tiles), "leads": is_anchor.eqNullSafe(True)})
     edges = _fill_tiles(anchored, rule)
     if not large.isEmpty():

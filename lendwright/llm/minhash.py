@@ -30,35 +30,34 @@ class MinHash:
     is at least ``threshold``. A signature keeps ``bits`` low bits of each of ``minima`` minimal
     hashes. Bands and the cut on the estimate are derived so that each loses a pair that is exactly
     on the threshold with a chance of at most ``miss_rate``, and closer pairs far more rarely.
+    That holds even if every text passes up ``spare_bands`` of its bands.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    minima: int = 192
+    minima: int = 256
     bits: int = 2
+    spare_bands: int = 2
     miss_rate: float = 1e-6
 
     def __post_init__(self) -> None:
-        if self.minima % 64 or not 0 < self.bits <= 32 or not 0 < self.threshold <= 1:
-            raise ValueError("need minima in multiples of 64, 1 to 32 bits, a threshold in (0, 1]")
-        if (1 - self.threshold) ** self.minima > self.miss_rate:
+        if self.minima not in range(64, 1025, 64):
+            raise ValueError("the minima must fill whole 64-bit words, and be at most 1,024")
+        if not (0 < self.bits <= 32 and 0 < self.threshold <= 1):
+            raise ValueError("need 1 to 32 bits, and a threshold above 0 and at most 1")
+        if not self._bands_suffice(1):
             raise ValueError(f"{self.minima} minima are too few for this threshold and miss rate")
 
     @cached_property
     def band_rows(self) -> int:
         """The minima in a band: the most for which the bands still find linked pairs."""
-        return max(
-            rows
-            for rows in range(1, self.minima + 1)
-            if (1 - self.threshold**rows) ** (self.minima // rows) <= self.miss_rate
-        )
+        return max(filter(self._bands_suffice, range(1, self.minima + 1)))
 
     @cached_property
     def least_estimate(self) -> float:
-        """The estimate below which a pair is not worth confirming: a binomial quantile."""
-        size, agree = self.minima, self.threshold + (1 - self.threshold) / 2**self.bits
-        chances = (math.comb(size, n) * agree**n * (1 - agree) ** (size - n) for n in range(size))
-        return self._corrected(sum(total <= self.miss_rate for total in accumulate(chances)))
+        """The estimate below which a pair is not worth confirming."""
+        agree = self.threshold + (1 - self.threshold) / 2**self.bits
+        return self._corrected(self._fewest_successes(self.minima, agree))
 
     def sketch(self, texts: pa.Array) -> Columns:
         """``SKETCH_SCHEMA`` for a batch of texts. Equal sets have equal fingerprints.
@@ -100,6 +99,16 @@ class MinHash:
 
         return is_linked
 
+    def _bands_suffice(self, rows: int) -> bool:
+        return self._fewest_successes(self.minima // rows, self.threshold**rows) > self.spare_bands
+
+    def _fewest_successes(self, trials: int, chance: float) -> int:
+        """The count that a binomial draw falls short of no more often than ``miss_rate``."""
+        masses = (
+            math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials)
+        )
+        return sum(total <= self.miss_rate for total in accumulate(masses))
+
     def _corrected(self, agreeing: np.ndarray | int) -> np.ndarray | float:
         """Unequal minima agree in their low bits by chance; take that share out."""
         chance = 0.5**self.bits

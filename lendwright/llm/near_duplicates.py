@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lendwright.llm import tasks
 from lendwright.llm.arrays import to_binary
@@ -55,7 +56,8 @@ def near_duplicate_groups(
     sketches = materialize(sketched.drop("text"))
 
     originals, copies = _split_copies(sketches.where("id IS NOT NULL AND n_shingles > 0"))
-    likely = link_within_groups(_bucket_members(originals), minhash.likely_links, block_documents)
+    candidates = _bucket_members(originals, minhash.spare_bands)
+    likely = link_within_groups(candidates, minhash.likely_links, block_documents)
     neighbours = _full_sets(texts, connected_components(likely), minhash)
     block_weight = block_documents * _SHINGLES_PER_PLACE
     confirmed = link_within_groups(neighbours, minhash.exact_links, block_weight)
@@ -104,18 +106,26 @@ def _split_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("first IS NULL OR id = first"), materialize(copies)
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
+def _bucket_members(sketches: DataFrame, spare_bands: int) -> DataFrame:
     """The signatures in each band bucket that holds several documents.
 
     Near copies meet in most bands, so of buckets with the very same members only one is taken.
+    Each document also stays out of its ``spare_bands`` most crowded buckets, which is where a
+    common passage puts unrelated texts. A linked pair still meets in its least crowded one.
     """
     entries = sketches.select(F.explode("bands").alias("group"), "id", "signature")
     id_hash = F.xxhash64("id")
     roster = F.struct(F.min("id"), F.bit_xor(id_hash), F.sum(F.shiftright(id_hash, 40)))
     buckets = entries.groupBy("group").agg(F.count("*").alias("size"), roster.alias("roster"))
-    taken = buckets.where("size > 1").groupBy("size", "roster").agg(F.min("group").alias("group"))
-    members = look_up(entries, materialize(taken.select("group")), "group", "id")
-    return materialize(members.selectExpr("group", "id", "1L AS weight", "signature AS payload"))
+    alike = buckets.where("size > 1").groupBy("size", "roster")
+    taken = alike.agg(F.min("group").alias("group"), F.count("*").alias("bands")).drop("roster")
+    bands_so_far = F.sum("bands").over(Window.partitionBy("id").orderBy(F.desc("size"), "group"))
+    return materialize(
+        look_up(entries, materialize(taken), "group", "id")
+        .withColumn("joins", bands_so_far > spare_bands)
+        .where("joins")
+        .selectExpr("group", "id", "1L AS weight", "signature AS payload")
+    )
 
 
 def _full_sets(texts: DataFrame, neighbourhoods: DataFrame, minhash: MinHash) -> DataFrame:

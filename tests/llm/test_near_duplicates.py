@@ -75,7 +75,7 @@ def test_both_tests_of_a_link_hold_for_every_pair(texts):
         linked = np.array([is_linked(sets[one], other) for other in sets])
         assert exact(one, everyone).tolist() == linked.tolist()
         assert likely(one, everyone[linked]).all()
-        assert all(bands[one] & bands[other] for other in everyone[linked])
+        assert all(len(bands[one] & bands[n]) > MINHASH.spare_bands for n in everyone[linked])
 
 
 @pytest.mark.parametrize("bits", [1, 2, 8])
@@ -85,7 +85,7 @@ def test_the_corrected_estimate_is_unbiased(bits, changes):
     for seed in range(60):
         pair = [prose(200, seed), edited(prose(200, seed), changes, seed)]
         words, _ = from_binary(minhash.sketch(pa.array(pair))["signature"], np.uint64)
-        signatures, (one, other) = words.reshape(2, 3 * bits), map(shingles_of, pair)
+        signatures, (one, other) = words.reshape(2, 4 * bits), map(shingles_of, pair)
         estimate = minhash.estimate(signatures[0], signatures[1:])
         errors.append(estimate - len(one & other) / len(one | other))
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.09
