@@ -50,8 +50,8 @@ def fit_lexicon(
     sample = training_sample(documents, labels, label_col, max_training_rows)
     described = tasks.with_text_measures(sample, "text", _describe, "text string, family long")
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    families = described.repartition(cores, "family").groupBy("family", "label")
-    with materialized(families.agg(F.min("text").alias("text"))) as folded:
+    families = described.groupBy("family", "label").agg(F.min("text").alias("text"))
+    with materialized(families.repartition(cores, "family")) as folded:
         lexicon = Lexicon(dict.fromkeys(_terms(folded, max_terms), 1.0), tuple(exceptions))
         if not lexicon.weights:
             return lexicon
