@@ -99,6 +99,8 @@ def _word_bounds(
     cuts = np.zeros(len(content) + 1, bool)
     blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
     cuts[blanks[opens_word[after[blanks]]]] = True
+    # A text's last blank leads no word, whatever the next text begins with.
+    cuts[text_bounds - 1] = False
     marks = np.flatnonzero((after > ord(" ")) & (after <= ord("?")))
     cuts[marks[_PUNCTUATION[after[marks]] & _LETTER[before[marks]]] + 1] = True
     cuts[text_bounds] = True
