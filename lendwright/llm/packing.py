@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm import tasks
 from lendwright.llm.arrays import bounds_of, owners, to_binary
 from lendwright.llm.tokenization import ID_TYPE, encoder_for
+from lendwright.operators.skew import shuffle_width
 from lendwright.workers import Columns, map_partitions
 
 WINDOW = 4096
@@ -79,7 +80,8 @@ def pack_documents(
 
     A hash deals the documents into streams of about ``stream_documents``, each packed by one task
     in a fixed order. So sources are mixed, a hot one is spread, and neither the input's layout nor
-    a repeated task changes the result. Longer streams leave less padding.
+    a repeated task changes the result. Longer streams leave less padding. The documents are counted
+    first, so they should be a stored table.
 
     Repeated rows and rows with a null id are packed like any other. Other columns are ignored,
     and no rows give no rows.
@@ -87,7 +89,10 @@ def pack_documents(
     tokenizer_file = tasks.share_model_file(documents.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packer = SumOfSquaresPacker(window, TaskContext.get().partitionId() << 32)
+        @lru_cache(maxsize=1)
+        def packer(stream: int) -> SumOfSquaresPacker:
+            return SumOfSquaresPacker(window, first_window=stream << 32)
+
         for batch in tasks.sliced(batches):
             ids, bounds = encoder_for(tokenizer_file.value).encode(batch["text"], end_id)
             tokens = np.diff(bounds)
@@ -95,7 +100,8 @@ def pack_documents(
             document = owners(piece_bounds)
             starts = (np.arange(len(document)) - piece_bounds[document]) * window
             lengths = np.minimum(tokens[document] - starts, window)
-            sequences, offsets = np.array([packer.place(size) for size in lengths.tolist()]).T
+            pieces = zip(batch["stream"].take(document).to_pylist(), lengths.tolist())
+            sequences, offsets = np.array([packer(stream).place(size) for stream, size in pieces]).T
             yield {
                 "doc_id": batch["doc_id"].take(document),
                 "start": starts,
@@ -111,8 +117,9 @@ def pack_documents(
     dealt = (
         documents.select(F.col(id_col).cast("long"), tasks.text_of(text_col))
         .toDF("doc_id", "text")
-        .repartitionById(streams, F.pmod(draw, F.lit(streams)).cast("int"))
-        .sortWithinPartitions(draw, "doc_id", "text")
+        .withColumn("stream", F.pmod(draw, F.lit(streams)).cast("int"))
+        .repartitionById(min(streams, shuffle_width(documents)), "stream")
+        .sortWithinPartitions("stream", draw, "doc_id", "text")
     )
     return map_partitions(dealt, pack, PIECE_SCHEMA)
 

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from lendwright.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from lendwright.llm.queries import tokenizer_path
+from lendwright.streaming.runner import query_settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unpacked
 
@@ -40,7 +41,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     texts = ODD_TEXTS + [prose(n % 50, n) for n in range(900)] + ["a " * 127, prose(60_000, 1)]
     table = documents(spark, texts).withColumn("offset", F.lit("clash"))
     pieces = pack_documents(table, TOKENIZER, end_id=2, window=128, stream_documents=400)
-    again = pack_documents(table.coalesce(1), TOKENIZER, 2, window=128, stream_documents=400)
+    with query_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        again = pack_documents(table.coalesce(1), TOKENIZER, 2, window=128, stream_documents=400)
     assert_same_rows(pieces, again)
 
     tokenizer, rows = Tokenizer.from_file(TOKENIZER), pieces.collect()
