@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.actions import cached
+from lendwright.actions import cached, run_together
 from lendwright.errors import JobError
 from lendwright.operators import monitoring, reasons, underwriting, views
 from lendwright.operators.scoring import with_effects, with_explained_scores, with_probability
@@ -45,8 +45,11 @@ def underwrite_applications(
     with cached(underwriting.with_checks(requests, scorecard, policy)) as checked:
         accepted = checked.where("accepted")
         decided = underwriting.with_decisions(accepted, portfolio.model, scorecard, policy)
-        decisions = out.store("decisions", decided.select(*underwriting.DECISION))
-        out.store("invalid_applications", underwriting.refusals(checked))
+        decisions, _ = run_together(
+            spark,
+            lambda: out.store("decisions", decided.select(*underwriting.DECISION)),
+            lambda: out.store("invalid_applications", underwriting.refusals(checked)),
+        )
     return decisions
 
 
