@@ -29,7 +29,7 @@ from lendwright.operators.joins import broadcast_if_small, look_up
 from lendwright.sources.scratch import materialize
 from lendwright.workers import Columns
 
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 256
 # In a block of full sets, a document takes one place and another for so many shingles.
 _SHINGLES_PER_PLACE = 512
 
