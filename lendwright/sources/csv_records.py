@@ -4,8 +4,8 @@ Spark's CSV source must read such a file in one task, since a split cannot know
 inside quotes. Here Spark's text source splits the files anywhere. A first pass tells for every
 split how it would end, and how many records it would start, in either case. Chaining these small
 summaries settles each split's case and its first record's number. A second pass then rejoins the
-broken records where they lie. No text is shuffled. Only the end of a record that crosses into the
-next split is fetched, and handed to the split where the record starts.
+broken records where they lie. Only a record that crosses into the next split is shuffled, so that
+its pieces meet, and no text is fetched.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lendwright.errors import JobError
 from lendwright.workers import Columns, map_partitions
@@ -35,18 +37,23 @@ _ENDS_INSIDE = (rf"^{_LEFT_OPEN}$", rf'^{_IN_QUOTES}(?:"{_PLAIN},{_LEFT_OPEN})?$
 _SUMMARY = (
     "path string, start long, ends_inside array<boolean>, records array<long>, leading_bytes long"
 )
-# Ends of records that add up to more than this can only come from a quote that was left open.
-MAX_HANDED_BYTES = 256 << 20
+_PIECE = "file int, record_number long, start long, record string"
+# One record that runs on for longer than this can only come from a quote that was left open.
+MAX_RECORD_BYTES = 256 << 20
 
 Split = tuple[str, int]
 
 
 class _Entry(NamedTuple):
-    """How a split begins: in which file, inside quotes or not, and after how many records."""
+    """How a split begins: in which file, inside quotes or not, and after how many records.
+
+    ``shared`` numbers the records, two at most, that lie partly in other splits.
+    """
 
     file: int
     inside: bool
     records_before: int
+    shared: list[int]
 
 
 class Records(NamedTuple):
@@ -60,28 +67,21 @@ def read_records(spark: SparkSession, numbers: Mapping[str, int], line_end: str)
     """The ``file``, ``record_number`` and ``record`` text of some files, each known by a number.
 
     Records count from 1 after each file's header, and empty lines are skipped. They come without
-    their ending, which is ``line_end``: CR, or LF with or without a CR before it.
+    their ending, which is ``line_end``: CR, or LF with or without a CR before it. The rows are in
+    no particular order.
     """
     lines = _lines(spark, list(numbers), line_end)
     # One row per split, of which Spark itself holds a list.
     summaries = sorted(map_partitions(lines, _summarize, _SUMMARY).collect())
     entries, count = _chain(summaries, {_bare(path): number for path, number in numbers.items()})
-    plan = spark.sparkContext.broadcast((entries, _handed_back(lines, summaries, entries)))
-
-    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        entries, handed = plan.value
-        for split, parts in _splits(batches):
-            file, inside, number = entries[split]
-            for records in _whole_records(parts, inside, handed.get(split, []), line_end):
-                body = records if number else records[1:]
-                number += len(records)
-                yield {
-                    "file": np.full(len(body), file, np.int32),
-                    "record_number": np.arange(number - len(body), number),
-                    "record": body,
-                }
-
-    rows = map_partitions(lines, rejoin, "file int, record_number long, record string")
+    plan = spark.sparkContext.broadcast(entries)
+
+    rows = _pieces(lines, plan, line_end, shared=False).drop("start")
+    if starts := {start for (_, start), entry in entries.items() if entry.shared}:
+        pieces = _pieces(lines.where(lines.start.isin(starts)), plan, line_end, shared=True)
+        in_order = F.sort_array(F.collect_list(F.struct("start", "record")))["record"]
+        record = F.rtrim(F.array_join(in_order, line_end), F.lit("\r"))
+        rows = rows.union(pieces.groupBy("file", "record_number").agg(record))
     return Records(rows, count)
 
 
@@ -162,68 +162,56 @@ def _chain(summaries: list[Row], numbers: Mapping[str, int]) -> tuple[dict[Split
     """Each split's entry, and the number of all records without the headers."""
     entries, count = {}, 0
     for path, splits in groupby(summaries, itemgetter("path")):
-        inside, records = False, 0
+        file, inside, records = numbers[_bare(unquote(path))], False, 0
+        entry, run_on = None, 0
         for split in splits:
-            entries[path, split.start] = _Entry(numbers[_bare(unquote(path))], inside, records)
-            inside, records = split.ends_inside[inside], records + split.records[inside]
+            if inside:
+                entry.shared.append(records - 1)
+                if (run_on := run_on + split.leading_bytes) > MAX_RECORD_BYTES:
+                    place = f"before byte {split.start:,} of {path}"
+                    raise JobError(f"a quote {place} seems never to be closed")
+            entry = _Entry(file, inside, records, [records - 1] if inside else [])
+            entries[path, split.start] = entry
+            if started := split.records[inside]:
+                records, run_on = records + started, 0
+            inside = split.ends_inside[inside]
         count += max(records - 1, 0)
     return entries, count
 
 
-def _handed_back(
-    lines: DataFrame, summaries: list[Row], entries: Mapping[Split, _Entry]
-) -> dict[Split, list[str]]:
-    """For each split that ends inside a record, the lines that finish it."""
-    sizes = {row[:2]: row.leading_bytes for row in summaries if entries[row[:2]].inside}
-    if not sizes:
-        return {}
-    if sum(sizes.values()) > MAX_HANDED_BYTES:
-        path, start = max(sizes, key=sizes.get)
-        raise JobError(f"a quote before byte {start:,} of {path} seems never to be closed")
+def _pieces(
+    lines: DataFrame, plan: Broadcast[dict[Split, _Entry]], line_end: str, shared: bool
+) -> DataFrame:
+    """The records that lie in one split, or else each split's piece of those that are shared."""
 
-    def leading_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for (path, start), parts in _splits(batches):
-            for part in parts if (path, start) in sizes else ():
-                inside = _quote_states(part)[1]
-                some_lines = part[: _leading(inside)].to_pylist()
-                yield {"path": [path], "start": [start], "lines": [some_lines]}
-                if not inside.all():
-                    break
-
-    wanted = lines.where(lines.start.isin({start for _, start in sizes}))
-    found = map_partitions(wanted, leading_lines, "path string, start long, lines array<string>")
-    leading = {split: [] for split in sizes}
-    for path, start, some_lines in found.collect():
-        leading[path, start] += some_lines
-
-    handed, owner = {}, None
-    for summary in summaries:
-        split = summary[:2]
-        if split in leading:
-            handed.setdefault(owner, []).extend(leading[split])
-        if summary.records[entries[split].inside]:
-            owner = split
-    return handed
-
-
-def _whole_records(
-    parts: Iterator[pa.Array], inside: bool, handed: list[str], line_end: str
-) -> Iterator[pa.Array]:
-    """The records that start in a split. The last may be finished by lines ``handed`` to it."""
+            entry = plan.value[path, start]
+            for numbers, own_lines in _lines_by_record(parts, entry):
+                wanted = (numbers > 0) & (np.isin(numbers, entry.shared) == shared)
+                texts = pc.binary_join(own_lines, line_end).filter(wanted)
+                yield {
+                    "file": np.full(len(texts), entry.file, np.int32),
+                    "record_number": numbers[wanted],
+                    "start": np.full(len(texts), start),
+                    "record": texts if shared else pc.ascii_rtrim(texts, "\r"),
+                }
+
+    return map_partitions(lines, rejoin, _PIECE)
+
+
+def _lines_by_record(
+    parts: Iterator[pa.Array], entry: _Entry
+) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+    """The numbers of a split's records, the header's being 0, and their lines in that split."""
+    inside, first = entry.inside, entry.records_before - entry.inside
     unfinished = pa.array([], pa.string())
     for lines in parts:
         states = _quote_states(lines)[int(inside)]
-        bounds = np.flatnonzero(~states) + len(unfinished)
-        if len(unfinished):
-            lines, bounds = pa.concat_arrays([unfinished, lines]), np.append(0, bounds)
-        if len(bounds):
-            unfinished = lines[int(bounds[-1]) :]
-            yield _joined(pa.ListArray.from_arrays(bounds, lines), line_end)
-        inside = states[-1]
+        inside, kept = states[-1], states[:-1] | _has_text(lines)
+        bounds = np.union1d(0, np.flatnonzero(~states[:-1][kept]) + len(unfinished))
+        lines = pa.concat_arrays([unfinished, lines.filter(kept)])
+        yield first + np.arange(len(bounds) - 1), pa.ListArray.from_arrays(bounds, lines)
+        first, unfinished = first + len(bounds) - 1, lines[int(bounds[-1]) :]
     if len(unfinished):
-        yield _joined(pa.array([unfinished.to_pylist() + handed]), line_end)
-
-
-def _joined(lines_by_record: pa.ListArray, line_end: str) -> pa.Array:
-    records = pc.binary_join(lines_by_record, line_end)
-    return pc.ascii_rtrim(records.filter(_has_text(records)), "\r")
+        yield np.array([first]), pa.ListArray.from_arrays([0, len(unfinished)], unfinished)

@@ -128,12 +128,23 @@ def test_one_file_is_read_by_many_tasks_as_by_one(spark, tmp_path, split_bytes):
 
 
 def test_a_quote_that_swallows_a_large_file_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_HANDED_BYTES", 1000)
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
     (tmp_path / "a.csv").write_text(",".join(RAW_VALUES) + '\n"open\n' + "more,text\n" * 400)
     with small_splits(spark, 500), pytest.raises(JobError, match="never to be closed"):
         read_loan_file(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n", "\r"])
+def test_any_number_of_records_may_cross_splits(spark, tmp_path, monkeypatch, line_ending):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1000)
+    names = [f"firm {number}{line_ending}" * 25 for number in range(100)]
+    lines = [",".join(RAW_VALUES), *(f'"{name}",,,,,,,open' for name in names), ""]
+    (tmp_path / "a.csv").write_bytes(line_ending.join(lines).encode())
+    with small_splits(spark, 500):
+        rows = read_loan_file(spark, str(tmp_path)).select("loan_id", "borrname", "loanstatus")
+        assert sorted(rows.collect()) == [(n, name, "open") for n, name in enumerate(names, 1)]
+
+
 def test_assigned_ids_depend_on_nothing_but_the_files(spark, tmp_path):
     def load(place, **options):
         for name, size in (("b/large.csv", 90), ("a.csv", 2)):
