@@ -9,13 +9,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lendwright.llm.arrays import from_binary, to_binary
 
 # Token ids travel between operators as binary columns of this type.
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 500_000
+# These bound a worker's memory. Any other word is encoded anew in each batch that holds it.
+MAX_CACHED_WORDS, MAX_CACHED_WORD_BYTES = 500_000, 32
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -41,7 +43,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.large_binary())
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         # An added token is split off first, so the blank before it does not lead a word.
         self._opens_word = ~_MAYBE_BLANK & ~_byte_set(bytes(token.encode()[0] for token in added))
@@ -57,31 +60,44 @@ class Encoder:
         """The largest id in the vocabulary."""
         return max(self._tokenizer.get_vocab().values())
 
+    def cached_bytes(self) -> int:
+        """The size of the words and ids that are remembered."""
+        return self._known_words.nbytes + self._known_ids.nbytes
+
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return from_binary(pa.array(self._packed(texts.to_pylist()), pa.large_binary()), ID_TYPE)
+        return from_binary(self._packed(texts), ID_TYPE)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = from_binary(texts, np.uint8)
         word_bounds = _word_bounds(content, text_bounds, self._opens_word)
-        words = to_binary(content, word_bounds).dictionary_encode()
-        distinct = words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = from_binary(self._recall(distinct).take(words.indices), ID_TYPE)
+        words = to_binary(content, word_bounds).view(pa.string()).dictionary_encode()
+        ids, id_bounds = from_binary(self._recall(words.dictionary).take(words.indices), ID_TYPE)
         return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
 
-    def _recall(self, words: list[str]) -> pa.Array:
-        packed = list(map(self._known.get, words))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unseen, self._packed([words[place] for place in unseen])):
-            packed[place] = self._known[words[place]] = ids
-        # Frequent words turn up early, so the newest entries are the least worth keeping.
-        for _ in range(len(self._known) - MAX_CACHED_WORDS):
-            self._known.popitem()
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words, of which only those not remembered are encoded."""
+        # The cache is looked up in the batch, whose hash table is much the smaller to build.
+        places = pc.index_in(self._known_words, words)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        new_words = words.take(unseen)
+        new_ids = self._packed(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.argsort(np.concatenate([seen, unseen])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        # Frequent words are short and turn up early, so a full cache is left as it is.
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= MAX_CACHED_WORD_BYTES)
+        if len(added := short[: MAX_CACHED_WORDS - len(self._known_words)]):
+            self._known_words = pa.concat_arrays([self._known_words, words.take(added)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(added)])
+
+    def _packed(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        packed = [array("I", encoding.ids).tobytes() for encoding in encodings]
         return pa.array(packed, pa.large_binary())
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
 
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_file: bytes) -> Encoder:

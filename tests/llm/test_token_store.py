@@ -43,6 +43,17 @@ def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
     assert_encodes_like_the_library(tokenizer, ["", ""])
 
 
+def test_texts_without_blanks_do_not_fill_the_cache():
+    chance, tokenizer = random.Random(1), Tokenizer.from_file(TOKENIZER)
+    encoder = Encoder(tokenizer)
+    for _ in range(3):
+        texts = [f"of the {''.join(chance.choices('中文字', k=500))} end" for _ in range(20)]
+        ids, _ = encoder.encode(pa.array(texts), end_id=7)
+        encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert ids.tolist() == [token for encoding in encodings for token in (*encoding.ids, 7)]
+    assert encoder.cached_bytes() < 2000
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
