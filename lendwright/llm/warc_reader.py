@@ -11,13 +11,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendwright.errors import MissingInputError
 from lendwright.llm import tasks
-from lendwright.llm.zstd_frames import ArchiveError, Frame, read_frames
+from lendwright.llm.zstd_frames import ArchiveError, Frame, Split, plan_splits, read_frames
 from lendwright.sources import files
+from lendwright.sources.scratch import materialize
 from lendwright.workers import Columns, map_partitions
 
 SUFFIX = ".warc.zst"
@@ -27,6 +27,7 @@ RECORD_SCHEMA = (
     " payload binary, payload_bytes long, payload_digest string, error string"
 )
 BLANK_LINE = b"\r\n\r\n"
+_SPLIT_SCHEMA = "archive string, split struct<start: long, end: long, dictionary_at: long>"
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?", re.ASCII)
@@ -35,12 +36,17 @@ _STATUS = re.compile(r"HTTP/\S+ +(\d{3})\b", re.ASCII)
 
 
 def read_warc(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 29
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = 1 << 29,
+    split_bytes: int = 32 << 20,
 ) -> DataFrame:
     """The records of all ``*.warc.zst`` files at or below a path, as ``RECORD_SCHEMA``.
 
-    Each file is streamed by one task, a frame at a time, and nothing is shuffled but the file
-    names. ``offset`` and ``frame_bytes`` locate a record's frame, as an index would.
+    Files are cut between frames into splits of about ``split_bytes``, which does not change the
+    rows. A task streams its split a frame at a time, and nothing is shuffled but the splits'
+    bounds. ``offset`` and ``frame_bytes`` locate a record's frame, as an index would.
 
     A record is invalid if its frame is damaged, too large or holds more than that record, or if
     its version line, a mandatory field, its length or a digest is wrong. If ``strict``, that fails
@@ -57,19 +63,18 @@ def read_warc(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         records, held_bytes = [], 0
-        for archive in (archive for batch in batches for archive in batch["path"].to_pylist()):
-            with tasks.open_file(archive) as file:
-                for frame in read_frames(io.BufferedReader(file, 1 << 20), max_record_bytes):
-                    records.append(_row(archive, frame, strict))
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with _open(part["archive"]) as stream:
+                for frame in read_frames(stream, max_record_bytes, Split(**part["split"])):
+                    records.append(_row(part["archive"], frame, strict))
                     held_bytes += len(frame.content or frame.error or "")
                     if held_bytes >= tasks.SLICE_BYTES:
                         yield {name: [record.get(name) for record in records] for name in names}
                         records, held_bytes = [], 0
         yield {name: [record.get(name) for record in records] for name in names}
 
-    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    listing = spark.read.format("binaryFile").options(**options).load(path).select("path")
-    one_each = listing.repartitionByRange(max(len(listing.inputFiles()), 1), F.col("path"))
+    splits = _splits(spark, path, split_bytes)
+    one_each = splits.repartitionByRange(max(splits.count(), 1), "archive", "split")
     return map_partitions(one_each, read, RECORD_SCHEMA)
 
 
@@ -117,6 +122,24 @@ def parse_record(content: bytes) -> dict[str, Any]:
     }
 
 
+def _splits(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """The stored list of all archives' splits. Spark gives each large file a task of its own."""
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for archive in (archive for batch in batches for archive in batch["path"].to_pylist()):
+            with _open(archive) as stream:
+                splits = [split._asdict() for split in plan_splits(stream, split_bytes)]
+            yield {"archive": [archive] * len(splits), "split": splits}
+
+    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
+    listing = spark.read.format("binaryFile").options(**options).load(path).select("path")
+    return materialize(map_partitions(listing, plan, _SPLIT_SCHEMA))
+
+
+def _open(archive: str) -> io.BufferedReader:
+    return io.BufferedReader(tasks.open_file(archive), 1 << 20)
+
+
 def _row(archive: str, frame: Frame, strict: bool) -> dict[str, Any]:
     place = {"archive": archive, "offset": frame.offset, "frame_bytes": frame.size}
     try:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -16,6 +18,7 @@ DICTIONARY_FRAME_MAGIC = struct.pack("<I", 0x184D2A5D)
 
 _MAX_DICTIONARY_BYTES = 32 << 20
 _RUN_LENGTH_BLOCK = 1
+_CUT_SHORT = "the file ends inside a frame"
 
 
 class ArchiveError(ValueError):
@@ -31,72 +34,133 @@ class Frame(NamedTuple):
     error: str | None = None
 
 
+class Split(NamedTuple):
+    """A run of whole frames in a file, and where the last dictionary frame before it lies."""
+
+    start: int
+    end: int
+    dictionary_at: int | None = None
+
+
 def dictionary_frame(dictionary: bytes) -> bytes:
     """The skippable frame that opens an archive and carries its dictionary, compressed."""
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
     return DICTIONARY_FRAME_MAGIC + struct.pack("<I", len(packed)) + packed
 
 
-def read_frames(stream: BinaryIO, max_bytes: int) -> Iterator[Frame]:
-    """Decode the data frames of a file one by one, with the dictionary of its leading frame.
+def plan_splits(stream: BinaryIO, split_bytes: int) -> Iterator[Split]:
+    """Cut a file between frames, each time that ``split_bytes`` have gone by.
 
-    Frames are delimited by their block headers before they are decoded, so one that fails its
-    checksum or exceeds ``max_bytes`` costs no other. If the framing itself is broken, the last
-    frame says so. Other skippable frames are passed over.
+    The walk follows the lengths in the headers and decodes no record. Unlike a search for the magic
+    number, it is not misled by an archive inside a payload. If the framing is broken, the last
+    split takes the rest of the file, and reading it tells what is wrong.
     """
-    decoder, offset = zstandard.ZstdDecompressor(), 0
+    file_bytes = stream.seek(0, io.SEEK_END)
+    rest, offset, dictionary_at = Split(0, file_bytes), 0, None
+    with suppress(ArchiveError, zstandard.ZstdError):
+        while file_bytes - rest.start > split_bytes:
+            magic, size = _measure(stream, offset, file_bytes)
+            if magic == DICTIONARY_FRAME_MAGIC:
+                _decoder_at(stream, offset)
+                dictionary_at = offset
+            offset += size
+            if offset - rest.start >= split_bytes:
+                yield rest._replace(end=offset)
+                rest = Split(offset, file_bytes, dictionary_at)
+    if rest.start < rest.end:
+        yield rest
+
+
+def read_frames(stream: BinaryIO, max_bytes: int, split: Split | None = None) -> Iterator[Frame]:
+    """Decode the data frames of a file or split one by one, with the dictionary that leads them.
+
+    Frames are delimited by their block headers before they are loaded, so one that fails its
+    checksum or exceeds ``max_bytes``, stored or decoded, costs no other. If the framing itself is
+    broken, the last frame says so. Other skippable frames are passed over.
+    """
+    offset, end, dictionary_at = split or Split(0, stream.seek(0, io.SEEK_END))
     try:
-        while magic := stream.read(4):
+        decoder = _decoder_at(stream, dictionary_at)
+        while offset < end:
+            magic, size = _measure(stream, offset, end)
             if magic == FRAME_MAGIC:
-                packed = _rest_of_frame(stream)
                 try:
-                    yield Frame(offset, len(packed), _decode(decoder, packed, max_bytes))
+                    packed = _load(stream, offset, size, max_bytes)
+                    yield Frame(offset, size, _decode(decoder, packed, max_bytes))
                 except ArchiveError as error:
-                    yield Frame(offset, len(packed), None, str(error))
-                offset += len(packed)
-            elif magic in SKIPPABLE_MAGICS:
-                content = _take(stream, int.from_bytes(_take(stream, 4), "little"))
-                if magic == DICTIONARY_FRAME_MAGIC:
-                    decoder = _decoder_with(content)
-                offset += 8 + len(content)
-            else:
-                raise ArchiveError("no Zstandard frame starts here")
+                    yield Frame(offset, size, None, str(error))
+            elif magic == DICTIONARY_FRAME_MAGIC:
+                decoder = _decoder_at(stream, offset)
+            offset += size
     except (ArchiveError, zstandard.ZstdError) as error:
         yield Frame(offset, 0, None, f"{error}; the rest of the file is unreadable")
 
 
-def _take(stream: BinaryIO, size: int) -> bytes:
-    content = stream.read(size)
-    if len(content) < size:
-        raise ArchiveError("the file ends inside a frame")
-    return content
+def _measure(stream: BinaryIO, offset: int, end: int) -> tuple[bytes, int]:
+    """The magic number and the size of the frame at an offset, from its headers alone."""
+    stream.seek(offset)
+    magic = _take(stream, 4)
+    if magic == FRAME_MAGIC:
+        size = _end_of_frame(stream, end) - offset
+    elif magic in SKIPPABLE_MAGICS:
+        size = 8 + int.from_bytes(_take(stream, 4), "little")
+    else:
+        raise ArchiveError("no Zstandard frame starts here")
+    if offset + size > end:
+        raise ArchiveError(_CUT_SHORT)
+    return magic, size
 
 
-def _rest_of_frame(stream: BinaryIO) -> bytes:
-    """The whole frame whose magic number has just been read."""
+def _end_of_frame(stream: BinaryIO, limit: int) -> int:
+    """Where the frame ends whose magic number has just been read. No seek goes past ``limit``."""
     header = FRAME_MAGIC + _take(stream, 1)
     header += _take(stream, zstandard.frame_header_size(header) - len(header))
-    parts, is_last = [header], False
+    position, is_last = stream.tell(), False
     while not is_last:
-        parts.append(_take(stream, 3))
-        fields = int.from_bytes(parts[-1], "little")
+        if position >= limit:
+            raise ArchiveError(_CUT_SHORT)
+        stream.seek(position)
+        fields = int.from_bytes(_take(stream, 3), "little")
         is_last, kind, size = fields & 1, fields >> 1 & 3, fields >> 3
-        parts.append(_take(stream, 1 if kind == _RUN_LENGTH_BLOCK else size))
-    if zstandard.get_frame_parameters(header).has_checksum:
-        parts.append(_take(stream, 4))
-    return b"".join(parts)
+        position += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
+    return position + 4 * zstandard.get_frame_parameters(header).has_checksum
+
+
+def _take(stream: BinaryIO, size: int) -> bytes:
+    content = stream.read(size)
+    if len(content) < size:
+        raise ArchiveError(_CUT_SHORT)
+    return content
+
+
+def _load(stream: BinaryIO, offset: int, size: int, max_bytes: int) -> bytes:
+    _require_at_most(size, max_bytes)
+    stream.seek(offset)
+    return _take(stream, size)
+
+
+def _require_at_most(size: int, max_bytes: int) -> None:
+    if size > max_bytes:
+        raise ArchiveError(f"the frame holds more than {max_bytes:,} bytes")
 
 
 def _decode(decoder: zstandard.ZstdDecompressor, packed: bytes, max_bytes: int) -> bytes:
     try:
-        if zstandard.frame_content_size(packed) > max_bytes:
-            raise ArchiveError(f"the frame holds more than {max_bytes:,} bytes")
+        _require_at_most(zstandard.frame_content_size(packed), max_bytes)
         return decoder.decompress(packed, max_output_size=max_bytes)
     except zstandard.ZstdError as error:
-        raise ArchiveError(f"the frame cannot be decoded ({error})") from error
-
-
-def _decoder_with(content: bytes) -> zstandard.ZstdDecompressor:
+        # The decoder's own wording depends on what it decoded before, and so on the split.
+        causes = "it is damaged, too large or lacks its dictionary"
+        raise ArchiveError(f"the frame cannot be decoded: {causes}") from error
+
+
+def _decoder_at(stream: BinaryIO, offset: int | None) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary whose frame lies at an offset, or with none."""
+    if offset is None:
+        return zstandard.ZstdDecompressor()
+    stream.seek(offset + 4)
+    size = int.from_bytes(_take(stream, 4), "little")
+    content = _load(stream, offset + 8, size, _MAX_DICTIONARY_BYTES)
     if content.startswith(FRAME_MAGIC):
         content = _decode(zstandard.ZstdDecompressor(), content, _MAX_DICTIONARY_BYTES)
     if not content.startswith(DICTIONARY_MAGIC):

@@ -2,15 +2,18 @@
 
 import hashlib
 import io
+import random
 import struct
+import tracemalloc
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from lendwright.errors import JobError, MissingInputError
 from lendwright.llm.warc_reader import parse_record, read_warc
 from lendwright.llm.warc_writer import page_id_of, write_warc
-from lendwright.llm.zstd_frames import ArchiveError, read_frames
+from lendwright.llm.zstd_frames import ArchiveError, plan_splits, read_frames
 from lendwright.operators import joins
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -147,3 +150,52 @@ def test_a_bad_record_fails_the_job_or_is_reported(spark, tmp_path):
     ]
     with pytest.raises(Exception, match=f"mixed.warc.zst at byte {len(frames[0])}"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def joined_archives(dictionary):
+    """Three archives end to end: one plain, and two with different dictionaries."""
+    samples = [record(prose(60, n).upper().encode()) for n in range(200)]
+    noise = random.Random(0).randbytes(150_000)
+    # Noise does not compress, so the frame within it stands in the file as it is.
+    nested = zstandard.compress(record(b"inside a payload"))
+    content = zstandard.compress(record(noise + nested + noise[::-1]))
+    assert nested in content
+    for shared in (dictionary, zstandard.train_dictionary(2048, samples)):
+        compressor = zstandard.ZstdCompressor(dict_data=shared, write_checksum=True)
+        content += skippable(13, shared.as_bytes()) + skippable(3, b"extension")
+        content += b"".join(compressor.compress(record(prose(80, n).encode())) for n in range(20))
+    return content
+
+
+@pytest.mark.parametrize("split_bytes", [1, 700, 200_000, 1 << 30])
+def test_splits_give_the_frames_of_the_whole_file_even_if_it_is_damaged(dictionary, split_bytes):
+    sound, draws = joined_archives(dictionary), random.Random(1)
+    variants = [sound, b"", skippable(13, b"other") + sound]
+    for place in [*range(12), *draws.sample(range(300_000, len(sound)), 100)]:
+        variants += [sound[:place], sound[:place] + draws.randbytes(1) + sound[place + 1 :]]
+    for content in variants:
+        stream = io.BytesIO(content)
+        splits = list(plan_splits(stream, split_bytes))
+        frames = [found for split in splits for found in read_frames(stream, 1 << 24, split)]
+        assert frames == frames_of(content)
+
+
+def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path, dictionary):
+    (tmp_path / "large.warc.zst").write_bytes(joined_archives(dictionary))
+    whole = read_warc(spark, str(tmp_path)).collect()
+    split = read_warc(spark, str(tmp_path), split_bytes=1500)
+    assert len(whole) == 41 and split.orderBy("offset").collect() == whole
+    assert split.select(F.spark_partition_id()).distinct().count() >= 6
+
+
+def test_oversized_frames_are_passed_over_without_being_loaded():
+    noise, sound = random.Random(0).randbytes(8 << 20), zstandard.compress(record())
+    content = zstandard.compress(record(noise)) + skippable(3, noise) + sound
+    tracemalloc.start()
+    try:
+        oversized, last = frames_of(content, max_bytes=1000)
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert "more than 1,000 bytes" in oversized.error and last.content == record()
+    assert peak_bytes < 1 << 20
