@@ -59,40 +59,51 @@ def top_inner_products(
     shorter vector counts as padded with zeros. Repeated candidates are each listed, and queries
     that share an id share one ranking. An empty table gives no rows. Products must fit 64 bits.
 
-    Both sides are hashed into blocks of about ``block_rows``, and each pair of blocks is searched
-    by one task. Nothing is broadcast or collected, and equal vectors do not crowd a task.
+    Each tile of ``search_tiles`` is searched by one task. Nothing is broadcast or collected.
     """
     ship_library(queries.sparkSession)
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        vectors, ids = _matrix(tile["vector"].combine_chunks()), tile["vec_id"].to_numpy()
+        asks = tile["is_query"].to_numpy()
+        search = Search(vectors[asks], ids[asks], k, exclude_own_id)
+        search.scan(vectors[~asks], ids[~asks])
+        return pa.table(search.results())
+
+    tiles = search_tiles(queries, candidates, k, block_rows).groupBy("block", "shard")
+    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def search_tiles(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Each ``block`` of queries with each ``shard`` of candidates, both of about ``block_rows``.
+
+    Rows are dealt by a hash of id and vector together, so neither a common id nor a common vector
+    crowds a tile. Exact repeats are merged first and go on as at most ``k`` rows, which changes no
+    result: they tie in everything, and a ranking has only ``k`` places.
+    """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     query_blocks = queries.count() // block_rows + 1
     size = candidates.count()
     shards = max(size // block_rows, min(cores // query_blocks, size // BUCKET_ROWS) - 1) + 1
 
     def dealt(side: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-        whole = F.isnotnull("vec_id") & F.forall("vector", F.isnotnull)
-        return side.where(whole).select(
-            F.col("vec_id").cast("long"),
-            F.col("vector").cast("array<long>"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(own),
+        whole = side.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
+        typed = whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+        repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+        rows = typed.groupBy("vec_id", "vector").count().withColumn("repeat", repeats)
+        return rows.select(
+            "vec_id",
+            "vector",
+            F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
             F.lit(own == "block").alias("is_query"),
         )
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        vectors, ids = _matrix(tile["vector"].combine_chunks()), tile["vec_id"].to_numpy()
-        asks = tile["is_query"].to_numpy()
-        search = Search(vectors[asks], ids[asks], k, exclude_own_id)
-        search.scan(vectors[~asks], ids[~asks])
-        return pa.table(search.results())
-
-    tiles = dealt(queries, "block", query_blocks, "shard", shards).unionByName(
+    return dealt(queries, "block", query_blocks, "shard", shards).unionByName(
         dealt(candidates, "shard", shards, "block", query_blocks)
     )
-    found = tiles.groupBy("block", "shard").applyInArrow(
-        search_tile, "query_id long, vec_id long, score long"
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 class Bucket:

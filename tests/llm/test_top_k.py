@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendwright.llm.top_k import Search, quantized, top_inner_products
+from lendwright.llm.top_k import Search, quantized, search_tiles, top_inner_products
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -81,3 +81,18 @@ def test_only_finite_vectors_are_quantized(spark):
     table = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>")
     found = [row[0] for row in table.select(quantized(F.col("vector"))).collect()]
     assert found == [[128, -1, 255], [], None, None, None, None]
+
+
+def test_no_common_id_vector_or_row_crowds_a_tile(spark):
+    one_id, one_vector = [(1, [0, n]) for n in range(900)], [(n, [-3, 0]) for n in range(10, 910)]
+    candidates = spark.createDataFrame([*one_id, *one_vector, *[(2, [7, 0])] * 900], VECTORS)
+    queries = spark.createDataFrame([(-1, [0, 1]), (-2, [-1, 0]), (-3, [1, 0])], VECTORS)
+    tiles = search_tiles(queries, candidates, k=3, block_rows=100).groupBy("block", "shard").count()
+    assert max(tile["count"] for tile in tiles.collect()) < 150
+
+    found = top_inner_products(queries, candidates, 3, block_rows=100).orderBy("query_id", "rank")
+    assert [(row.vec_id, row.score) for row in found.collect()] == [
+        *[(2, 7)] * 3,
+        *[(10, 3), (11, 3), (12, 3)],
+        *[(1, 899), (1, 898), (1, 897)],
+    ]
